@@ -80,7 +80,7 @@ def composite_risk(spark, data_dir) -> DataFrame:
 
 
 def dropout_pathways(spark, data_dir) -> DataFrame:
-    cols = [c for c in ft.FEATURE_COLUMNS if c.startswith("path")]
+    cols = [c for c in ft.FEATURE_COLUMNS if c.startswith("path") and c[4].isdigit()]
     return ft.build_feature_table(_t(spark, data_dir)).select(
         "student_id", *cols, "pathway_risk_score", "num_pathways_triggered")
 
