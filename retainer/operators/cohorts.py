@@ -87,7 +87,8 @@ def risk_score_statistics(t) -> DataFrame:
     stats = latest.agg(
         F.avg("x").alias("mean_score"),
         F.stddev_samp("x").alias("stddev_score"),
-        (F.avg(col("risk_category").isin(*AT_RISK).cast("double")) * 100.0).alias("high_share"),
+        (F.avg(F.coalesce(col("risk_category").isin(*AT_RISK), F.lit(False)).cast("double")) * 100.0)
+        .alias("high_share"),
         F.count_if(col("overall_risk_score") >= 0.30).alias("needing_intervention"),
         (F.avg("academic_risk_factor") * 100.0).alias("mean_academic"),
         (F.avg("engagement_risk_factor") * 100.0).alias("mean_engagement"),
