@@ -376,3 +376,115 @@ def parameterised_sql(spark, data_dir) -> DataFrame:
              "FROM enrollments e WHERE e.status = :status GROUP BY e.term_id")
     return qa.run_sql(spark, _t(spark, data_dir), query, {"status": "Active"})
 
+
+
+# --- model training, scoring and explanation ---------------------------------------------------
+
+def _folder(spark, data_dir):
+    from retainer.plans.training import run_folder
+    return run_folder(spark, data_dir)
+
+
+def stratified_split(spark, data_dir) -> DataFrame:
+    from retainer.plans.training import labelled_splits
+    return labelled_splits(_t(spark, data_dir)).select("student_id", "dropout_label", "split")
+
+
+def class_weights(spark, data_dir) -> DataFrame:
+    from retainer.learning.prepare import class_weights as weights
+    from retainer.plans.training import labelled_splits
+    return weights(labelled_splits(_t(spark, data_dir)).where(col("split") == "train"))
+
+
+def smote_oversample(spark, data_dir) -> DataFrame:
+    from retainer.learning.train import prepare
+    from retainer.plans.training import labelled_splits
+    _, oversampled = prepare(labelled_splits(_t(spark, data_dir)))
+    return oversampled
+
+
+def standardize_features(spark, data_dir) -> DataFrame:
+    from retainer.learning.prepare import fit_scaler
+    from retainer.learning.train import prepare
+    from retainer.plans.training import Trained, labelled_splits, scaled_features
+    t = _t(spark, data_dir)
+    splits = labelled_splits(t)
+    fill, oversampled = prepare(splits)
+    means, stds = fit_scaler(oversampled)
+    fake = Trained("", splits, oversampled, fill, means, stds, None, None)
+    names = F.array(*[F.lit(c) for c in ft.FEATURE_COLUMNS])
+    z = scaled_features(fake, ft.build_feature_table(t))
+    return z.select("student_id", F.posexplode("z").alias("i", "value")).select(
+        "student_id", names[col("i")].alias("feature"), "value")
+
+
+def _trained(spark, data_dir):
+    from retainer.plans.training import train
+    return train(spark, _t(spark, data_dir), _folder(spark, data_dir))
+
+
+def train_logistic_baseline(spark, data_dir) -> DataFrame:
+    from retainer.learning.train import LABEL, score, split_metrics
+    tr_ = _trained(spark, data_dir)
+    s = score(tr_.logistic, tr_.splits, ("student_id", LABEL, "split"))
+    return split_metrics("logistic", s.where(col("split") == "train"), "train", 0.5,
+                         ("accuracy",)).unionByName(
+        split_metrics("logistic", s.where(col("split") == "validation"), "validation", 0.5))
+
+
+def train_random_forest(spark, data_dir) -> DataFrame:
+    from retainer.learning.train import LABEL, score, split_metrics, warn_on_overfit
+    tr_ = _trained(spark, data_dir)
+    s = score(tr_.forest, tr_.splits, ("student_id", LABEL, "split"))
+    out = split_metrics("forest", s.where(col("split") == "train"), "train", 0.5).unionByName(
+        split_metrics("forest", s.where(col("split") == "validation"), "validation", 0.5))
+    warn_on_overfit([r.asDict() for r in out.collect()])
+    return out
+
+
+def train_dropout_model(spark, data_dir) -> DataFrame:
+    from retainer.plans.training import train_dropout_model as run
+    return run(spark, _t(spark, data_dir), data_dir)
+
+
+def tree_shap_contributions(spark, data_dir) -> DataFrame:
+    from retainer.learning.explain import tree_shap
+    from retainer.plans.training import ensure_bundle, scaled_features, Trained
+    t = _t(spark, data_dir)
+    model, meta, path = ensure_bundle(spark, t, data_dir)
+    fake = Trained("", None, None, meta["fill"], meta["means"], meta["stds"], None, model)
+    return tree_shap(spark, f"{path}/model/stages/2_*",
+                     scaled_features(fake, ft.build_feature_table(t)))
+
+
+def sampled_shap_contributions(spark, data_dir) -> DataFrame:
+    from retainer.learning.explain import sample_background, sampled_shap
+    from retainer.plans.training import ensure_bundle, labelled_splits
+    t = _t(spark, data_dir)
+    model, _, _ = ensure_bundle(spark, t, data_dir)
+    background = sample_background(labelled_splits(t).where(col("split") == "train"))
+    return sampled_shap(model, ft.build_feature_table(t), background)
+
+
+def model_bundle_roundtrip(spark, data_dir) -> DataFrame:
+    from retainer.learning.train import load_bundle, score
+    from retainer.plans.training import ensure_bundle
+    t = _t(spark, data_dir)
+    model, meta, path = ensure_bundle(spark, t, data_dir)
+    features = ft.build_feature_table(t)
+    before = score(model, features).withColumnRenamed("score", "score_before")
+    reloaded, meta2 = load_bundle(spark, path)
+    if meta2["feature_names"] != list(ft.FEATURE_COLUMNS):
+        raise ValueError("reloaded feature order differs from the saved one")
+    after = score(reloaded, features).withColumnRenamed("score", "score_after")
+    return before.join(after, "student_id")
+
+
+def weekly_risk_scoring(spark, data_dir) -> DataFrame:
+    from retainer.plans.scoring import weekly_risk_scoring as run
+    return run(spark, data_dir)
+
+
+def high_risk_alerts(spark, data_dir) -> DataFrame:
+    from retainer.plans.scoring import weekly_alerts
+    return weekly_alerts(spark, data_dir)

@@ -92,10 +92,11 @@ class TableSet(Mapping):
     """A named set of DataFrames, read lazily from one folder or given directly."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, keep_repeats: bool = False):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.keep_repeats = keep_repeats
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -122,12 +123,17 @@ class TableSet(Mapping):
     def with_frames(self, **frames: DataFrame) -> "TableSet":
         merged = dict(self._frames)
         merged.update(frames)
-        return TableSet(self.spark, self.root, self.fmt, merged)
+        return TableSet(self.spark, self.root, self.fmt, merged, self.keep_repeats)
 
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> TableSet:
-    """The source tables under ``root``, one ``<name>.<fmt>`` each, read lazily."""
-    return TableSet(spark, root, fmt)
+def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
+                keep_repeats: bool = False) -> TableSet:
+    """The source tables under ``root``, one ``<name>.<fmt>`` each, read lazily.
+
+    With ``keep_repeats`` the feed tables are used as delivered, re-sent
+    copies included (the weekly scoring run reads them that way).
+    """
+    return TableSet(spark, root, fmt, keep_repeats=keep_repeats)
 
 
 def distinct_rows(tables: Mapping[str, DataFrame], name: str, *columns: str) -> DataFrame:
@@ -143,6 +149,6 @@ def distinct_rows(tables: Mapping[str, DataFrame], name: str, *columns: str) ->
     if columns:
         wanted = list(dict.fromkeys((key,) + columns))
         df = df.select(*wanted)
-    if name in COPY_KEYED:
+    if name in COPY_KEYED and not getattr(tables, "keep_repeats", False):
         df = df.dropDuplicates([key])
     return df
