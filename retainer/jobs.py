@@ -488,3 +488,141 @@ def weekly_risk_scoring(spark, data_dir) -> DataFrame:
 def high_risk_alerts(spark, data_dir) -> DataFrame:
     from retainer.plans.scoring import weekly_alerts
     return weekly_alerts(spark, data_dir)
+
+
+# --- table changes, notifications and outbox ----------------------------------------------------
+
+def _composite_batch(t):
+    from retainer.operators.changes import score_batch
+    f = ft.build_feature_table(t)
+    return score_batch(f.select(
+        "student_id", col("computed_overall_risk").alias("overall"),
+        col("computed_academic_risk").alias("academic"),
+        col("computed_engagement_risk").alias("engagement"),
+        col("computed_financial_risk").alias("financial"),
+        col("computed_wellness_risk").alias("wellness")))
+
+
+def record_risk_scores(spark, data_dir) -> DataFrame:
+    from retainer.operators.changes import record_risk_scores as record
+    t = _t(spark, data_dir)
+    return record(t["risk_scores"], _composite_batch(t))
+
+
+def audit_records(spark, data_dir) -> DataFrame:
+    from retainer.config import DEFAULT
+    from retainer.operators.changes import audit_records as audit
+    from retainer.operators.changes import record_risk_scores as record
+    t = _t(spark, data_dir)
+    after = record(t["risk_scores"], _composite_batch(t))
+    before = t["risk_scores"].select(*after.columns)
+    return audit(before, after, "risk_score_id", "risk_scores", DEFAULT.as_of)
+
+
+def warnings_to_interventions(spark, data_dir) -> DataFrame:
+    from retainer.config import DEFAULT
+    from retainer.operators.changes import warnings_to_interventions as store
+    t = _t(spark, data_dir)
+    return store(t, wa.student_warnings(wa.warning_profiles(t)), DEFAULT.as_of)
+
+
+def validate_student_emails(spark, data_dir) -> DataFrame:
+    from retainer.operators.changes import validate_registrations
+    t = _t(spark, data_dir)
+    students = qa.with_file_order(t["students"])
+    return validate_registrations(students, t["advisors"], "_file_order")
+
+
+def provision_accounts(spark, data_dir) -> DataFrame:
+    from retainer.operators.changes import provision_accounts as provision
+    t = _t(spark, data_dir)
+    return provision(t["students"], t["advisors"])
+
+
+def intervention_notifications(spark, data_dir) -> DataFrame:
+    from retainer.operators.outbox import intervention_notifications as notify
+    return notify(_t(spark, data_dir))
+
+
+def unread_notifications(spark, data_dir) -> DataFrame:
+    from retainer.operators.outbox import intervention_notifications as notify
+    from retainer.operators.outbox import unread_notifications as unread
+    return unread(notify(_t(spark, data_dir)))
+
+
+def build_alert_outbox(spark, data_dir) -> DataFrame:
+    from retainer.operators.outbox import build_alert_outbox as build
+    t = _t(spark, data_dir)
+    f = ft.build_feature_table(t)
+    alerts = al.rule_based_risk_alerts(t, f)
+    return build(t, alerts, f)
+
+
+def next_outbox_batch(spark, data_dir) -> DataFrame:
+    from retainer.operators.outbox import next_outbox_batch as nxt
+    return nxt(build_alert_outbox(spark, data_dir))
+
+
+def advisor_weekly_digest(spark, data_dir) -> DataFrame:
+    import datetime as dt
+
+    from retainer.config import DEFAULT
+    from retainer.operators.outbox import advisor_weekly_digest as digest
+    t = _t(spark, data_dir)
+    alerts = al.rule_based_risk_alerts(t, ft.build_feature_table(t))
+    end = DEFAULT.as_of
+    return digest(t, iv.overdue_interventions(t), alerts, end - dt.timedelta(days=7), end)
+
+
+def warning_digest(spark, data_dir) -> DataFrame:
+    from retainer.operators.outbox import warning_digest as digest
+    t = _t(spark, data_dir)
+    p = wa.warning_profiles(t)
+    return digest(t, p, wa.student_warnings(p))
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+def _stream_paths(spark, data_dir, name):
+    import hashlib
+
+    from retainer.session import scratch_path
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    root = scratch_path(spark, "streams", tag, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_login_activity(spark, data_dir) -> DataFrame:
+    from retainer.streaming import feeds as fd
+    schema = _t(spark, data_dir)["logins"].schema
+    table, ckpt = _stream_paths(spark, data_dir, "login_activity")
+    stream = fd.feed(spark, data_dir, "logins.parquet", schema, files_per_trigger=1)
+    _drain(fd.run(fd.login_activity(stream), table, ckpt))
+    return fd.read_keyed_table(spark, table, fd.LOGIN_KEYS).select(
+        "student_id", "activity_date", "sessions", "minutes", "first_login", "last_login")
+
+
+def stream_failing_grade_watch(spark, data_dir) -> DataFrame:
+    from retainer.streaming import feeds as fd
+    t = _t(spark, data_dir)
+    table, ckpt = _stream_paths(spark, data_dir, "failing_grades")
+    stream = fd.feed(spark, data_dir, "grades.parquet", t["grades"].schema, files_per_trigger=1)
+    _drain(fd.run(fd.failing_by_enrollment(stream, t["enrollments"]), table, ckpt))
+    return fd.failing_grade_summary(fd.read_keyed_table(spark, table, fd.GRADE_KEYS))
+
+
+def stream_latest_risk_scores(spark, data_dir) -> DataFrame:
+    from retainer.streaming import feeds as fd
+    schema = _t(spark, data_dir)["risk_scores"].schema
+    table, ckpt = _stream_paths(spark, data_dir, "latest_scores")
+    stream = fd.feed(spark, data_dir, "risk_scores.parquet", schema, files_per_trigger=1)
+    _drain(fd.run(fd.newest_current_scores(stream), table, ckpt))
+    return fd.read_keyed_table(spark, table, fd.SCORE_KEYS).select(
+        "student_id", "risk_score_id", "term_id", "score_calculation_date", "overall_risk_score",
+        "risk_category")
