@@ -626,3 +626,50 @@ def stream_latest_risk_scores(spark, data_dir) -> DataFrame:
     return fd.read_keyed_table(spark, table, fd.SCORE_KEYS).select(
         "student_id", "risk_score_id", "term_id", "score_calculation_date", "overall_risk_score",
         "risk_category")
+
+
+# --- whole-system runs ---------------------------------------------------------------------------
+
+def migrate_source_tables(spark, data_dir) -> DataFrame:
+    """Migrate into a fresh destination under the shared folder and report per table."""
+    import uuid
+
+    from retainer.plans.migration import migrate_tables
+    from retainer.session import scratch_path
+    dest = scratch_path(spark, "migrations", uuid.uuid4().hex)
+    return migrate_tables(spark, _t(spark, data_dir), dest)
+
+
+def build_web_sample(spark, data_dir) -> DataFrame:
+    import hashlib
+
+    from retainer.plans.web_sample import referential_subset, stratified_sample, write_sample
+    from retainer.session import scratch_path
+    t = _t(spark, data_dir)
+    sample = stratified_sample(t)
+    folder = scratch_path(spark, "web_sample", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    sample.write.mode("overwrite").parquet(f"{folder}/_sample")
+    sample = spark.read.parquet(f"{folder}/_sample")
+    write_sample(referential_subset(t, sample), folder)
+    return sample
+
+
+def student_warning_sweep(spark, data_dir) -> DataFrame:
+    """Raise warnings, store them as Pending interventions and queue the notices."""
+    import hashlib
+
+    from retainer.config import DEFAULT
+    from retainer.operators.changes import warnings_to_interventions as store
+    from retainer.operators.changes import write_snapshot
+    from retainer.operators.outbox import warning_digest as digest
+    from retainer.session import scratch_path
+    t = _t(spark, data_dir)
+    folder = scratch_path(spark, "warning_sweep", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    profiles = wa.warning_profiles(t)
+    warnings = wa.student_warnings(profiles)
+    warnings.write.mode("overwrite").parquet(f"{folder}/warnings")
+    warnings = spark.read.parquet(f"{folder}/warnings")
+    batch = DEFAULT.as_of_date.isoformat()
+    write_snapshot(store(t, warnings, DEFAULT.as_of), f"{folder}/interventions", batch)
+    write_snapshot(digest(t, profiles, warnings), f"{folder}/notices", batch)
+    return warnings
