@@ -19,6 +19,8 @@ from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import flag, ratio
 from retainer.sources.tables import distinct_rows
 
+col = F.col
+
 
 def roster(t: Mapping[str, DataFrame]) -> DataFrame:
     """One row per student id (the students table has a unique id)."""
@@ -259,19 +261,87 @@ def wellness_features(t) -> DataFrame:
 
 
 def student_aggregates(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
-    """The roster left-joined to every per-student aggregate, unfilled.
+    """The roster left-joined to every per-student aggregate, unfilled, in one aggregation.
 
-    Every aggregate is hash-partitioned on student_id by its own groupBy, so the
-    chain of joins needs only one more shuffle, of the roster.
+    Grades, attendance and logins are reduced per enrollment, tagged and
+    unioned, so the enrollments of the scoring terms are scanned and joined
+    once. Every source then contributes pre-aggregated per-student rows to a
+    single union, which is grouped by student once and joined to the roster
+    once: one shuffle of small partial aggregates instead of one per source.
     """
+    cur_t, prev_t = cfg.term, cfg.term - 1
+    g = grades_by_enrollment(t)
+    a = attendance_by_enrollment(t)
+    lg = logins_by_enrollment(t)
+    z = F.lit(None)
+    feeds = (
+        g.select("enrollment_id", F.lit("g").alias("src"), z.cast("long").alias("login_student"),
+                 "g_rows", "g_pct_sum", "g_pct_n", "g_on_time", "g_on_time_n", "g_fail",
+                 "g_mid_sum", "g_mid_n")
+        .unionByName(a.select("enrollment_id", F.lit("a").alias("src"), "a_present", "a_rows"),
+                     allowMissingColumns=True)
+        .unionByName(lg.select("enrollment_id", F.lit("l").alias("src"),
+                               col("student_id").alias("login_student"), "l_rows", "l_dur_sum",
+                               "l_dur_n", "l_last"), allowMissingColumns=True))
+    terms = _term_enrollments(t, [prev_t, cur_t])
+    f = feeds.join(terms, "enrollment_id")
+    cur = col("term_id") == cur_t
+    is_g, is_a, is_l = col("src") == "g", col("src") == "a", col("src") == "l"
+
+    def on(cond, c):
+        return F.when(cond, col(c))
+
+    per_feed = f.where(is_g | cur).select(
+        F.when(is_l, col("login_student")).otherwise(col("student_id")).alias("student_id"),
+        on(is_g & cur, "g_rows").alias("cur_rows"),
+        on(is_g & cur, "g_pct_sum").alias("cur_pct_sum"),
+        on(is_g & cur, "g_pct_n").alias("cur_pct_n"),
+        on(is_g & cur, "g_on_time").alias("cur_on_time"),
+        on(is_g & cur, "g_on_time_n").alias("cur_on_time_n"),
+        on(is_g & cur, "g_fail").alias("cur_fail"),
+        on(is_g & cur, "g_mid_sum").alias("cur_mid_sum"),
+        on(is_g & cur, "g_mid_n").alias("cur_mid_n"),
+        F.when(is_g & cur, (col("g_fail") > 0).cast("long")).alias("cur_failing_courses"),
+        on(is_g & (col("term_id") == prev_t), "g_pct_sum").alias("prev_pct_sum"),
+        on(is_g & (col("term_id") == prev_t), "g_pct_n").alias("prev_pct_n"),
+        on(is_a, "a_present").alias("att_present"), on(is_a, "a_rows").alias("att_rows"),
+        on(is_l, "l_rows").alias("login_rows"), on(is_l, "l_dur_sum").alias("login_dur_sum"),
+        on(is_l, "l_dur_n").alias("login_dur_n"), on(is_l, "l_last").alias("last_login"))
+    e = distinct_rows(t, "enrollments", "student_id", "term_id", "status")
+    withdrawn = col("status") == "Withdrawn"
+    ecur = col("term_id") == cur_t
+    per_enrollment = e.select(
+        "student_id", ecur.cast("long").alias("num_courses"),
+        (ecur & (col("status") == "Active")).cast("long").alias("enrollment_active"),
+        (ecur & (col("status") == "Completed")).cast("long").alias("enrollment_completed"),
+        (withdrawn & (col("term_id") < cur_t)).cast("long").alias("total_withdrawals"),
+        (withdrawn & ecur).cast("long").alias("current_withdrawals"),
+        withdrawn.cast("long").alias("all_withdrawals"))
+    p = (distinct_rows(t, "payments", "student_id", "term_id", "balance", "financial_aid_amount",
+                       "amount_owed", "amount_paid", "has_hold")
+         .where(col("term_id") == cur_t).select(
+             "student_id", col("balance").alias("pay_balance"),
+             col("financial_aid_amount").alias("pay_aid"), col("amount_owed").alias("pay_owed"),
+             col("amount_paid").alias("pay_paid"), col("has_hold").cast("int").alias("pay_hold"),
+             F.lit(1).alias("pay_rows")))
+    c = counseling_aggregates(t).withColumn("c_rows", F.lit(1))
+    rows = (per_feed.unionByName(per_enrollment, allowMissingColumns=True)
+            .unionByName(p, allowMissingColumns=True).unionByName(c, allowMissingColumns=True))
+    sums = ["cur_rows", "cur_pct_sum", "cur_pct_n", "cur_on_time", "cur_on_time_n", "cur_fail",
+            "cur_mid_sum", "cur_mid_n", "cur_failing_courses", "prev_pct_sum", "prev_pct_n",
+            "att_present", "att_rows", "login_rows", "login_dur_sum", "login_dur_n",
+            "num_courses", "enrollment_active", "enrollment_completed", "total_withdrawals",
+            "current_withdrawals", "all_withdrawals", "pay_rows", "visits", "concerns", "c_rows"]
+    money = ["pay_balance", "pay_aid", "pay_owed", "pay_paid"]
+    maxes = ["last_login", "pay_hold", "crisis", "max_severity"]
+    agg = rows.groupBy("student_id").agg(
+        *[F.sum(x).alias(x) for x in sums],
+        *[F.sum(x).cast("double").alias(x) for x in money],
+        *[F.max(x).alias(x) for x in maxes])
     out = t["students"].select("student_id", "gender", "classification",
                                "first_generation_student", "international_student",
                                "high_school_gpa")
-    for agg in (enrollment_aggregates(t, cfg), grade_aggregates(t, cfg),
-                attendance_aggregates(t, cfg), login_aggregates(t, cfg),
-                payment_aggregates(t, cfg), counseling_aggregates(t)):
-        out = out.join(agg, "student_id", "left")
-    return out
+    return out.join(agg, "student_id", "left")
 
 
 def interaction_columns() -> list:
