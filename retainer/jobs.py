@@ -156,7 +156,8 @@ def rule_based_risk_alerts(spark, data_dir) -> DataFrame:
 
 
 def top_risk_students(spark, data_dir) -> DataFrame:
-    return al.top_risk_students(rule_based_risk_alerts(spark, data_dir))
+    t = _t(spark, data_dir)
+    return al.top_risk_students(t, ft.build_feature_table(t))
 
 
 # --- warnings --------------------------------------------------------------------------------

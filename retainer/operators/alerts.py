@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
@@ -20,8 +20,7 @@ def recommendations(features: DataFrame, score: str = "computed_overall_risk",
         col(score), cfg.high_threshold).alias("recommendations"))
 
 
-def rule_based_risk_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
-    """This term's students at or above the high threshold of the composite score."""
+def _composite_alert_rows(t, features: DataFrame, cfg: RetentionConfig) -> DataFrame:
     high = features.where(col("computed_overall_risk") >= cfg.high_threshold).select(
         "student_id", col("computed_overall_risk").alias("_score"),
         F.array_join(rules.recommendations_column(col("computed_overall_risk"),
@@ -29,20 +28,30 @@ def rule_based_risk_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAUL
         .alias("recommendations"))
     s = t["students"].select("student_id", "banner_id", full_name().alias("student_name"),
                              "email")
-    rows = high.join(s, "student_id").select(
+    return high.join(s, "student_id").select(
         "student_id", "banner_id", "student_name", "email", "_score",
         F.round(col("_score"), 3).alias("risk_score"), "recommendations",
         F.lit(cfg.as_of_date).alias("alert_date"), F.lit("HIGH_PRIORITY").alias("alert_type"))
-    ordered = rows.orderBy(col("_score").desc(), "student_id")
-    return position_by_sort(ordered, "rank").select(
+
+
+def _alert_order() -> list:
+    return [col("_score").desc(), col("student_id").asc()]
+
+
+def rule_based_risk_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """This term's students at or above the high threshold of the composite score, ranked."""
+    rows = _composite_alert_rows(t, features, cfg)
+    return position_by_sort(rows, _alert_order(), "rank").select(
         "rank", "student_id", "banner_id", "student_name", "email", "risk_score",
         "recommendations", "alert_date", "alert_type")
 
 
-def top_risk_students(alerts: DataFrame, k: int = 5) -> DataFrame:
-    """The k highest-ranked alerts (a distributed top-k, then a k-row projection)."""
-    return alerts.where(col("rank") <= k).select("rank", "student_id", "student_name",
-                                                 "risk_score")
+def top_risk_students(t, features: DataFrame, k: int = 5,
+                      cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """The k highest composite alerts: a distributed top-k, then numbering k rows."""
+    top = _composite_alert_rows(t, features, cfg).orderBy(*_alert_order()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*_alert_order())).cast("int").alias("rank"),
+                      "student_id", "student_name", "risk_score")
 
 
 def high_risk_alerts(t, scored: DataFrame, features: DataFrame,

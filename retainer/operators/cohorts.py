@@ -161,8 +161,8 @@ def student_directory(t, search: str | None = "an", bands: tuple[str, ...] | Non
         (score >= 0.30).alias("requires_intervention"), (score >= 0.35).alias("immediate_action"),
         F.coalesce(col("open_interventions"), F.lit(0)).cast("long").alias("open_interventions"),
         F.coalesce(col("logins"), F.lit(0)).cast("long").alias("logins"), "overall_risk_score")
-    ordered = rows.orderBy(col("overall_risk_score").desc(), "student_id")
-    return position_by_sort(ordered, "position").select(
+    order = [col("overall_risk_score").desc(), col("student_id").asc()]
+    return position_by_sort(rows, order, "position").select(
         "position", "student_id", "student_name", "classification", "gpa", "score_100",
         "requires_intervention", "immediate_action", "open_interventions", "logins")
 

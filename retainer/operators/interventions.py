@@ -26,9 +26,9 @@ def pending_interventions(t) -> DataFrame:
     latest = latest_risk_score(t).select(
         "student_id", col("overall_risk_score").alias("risk_score"), "risk_category")
     rows = i.join(_names(t), "student_id").join(latest, "student_id", "left")
-    ordered = rows.orderBy(priority_rank(col("priority")), col("scheduled_date").asc_nulls_last(),
-                           "intervention_id")
-    return position_by_sort(ordered, "position").select(
+    order = [priority_rank(col("priority")), col("scheduled_date").asc_nulls_last(),
+             col("intervention_id").asc()]
+    return position_by_sort(rows, order, "position").select(
         "position", "intervention_id", "student_id", "student_name", "priority", "status",
         "scheduled_date", "risk_score", "risk_category")
 

@@ -85,7 +85,8 @@ def score_groups(scored: DataFrame, score: str = "score", label: str = "label",
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """FPR and TPR at every distinct score; scores are expected in [0, 1]."""
-    g = score_groups(scored, score, label)
+    # One row per distinct score: small, and read three times below.
+    g = score_groups(scored, score, label).persist()
     cum = cumulative_from_top(g, "threshold", ("pos", "neg"))
     p, n = g.agg(F.sum("pos")).scalar(), g.agg(F.sum("neg")).scalar()
     return cum.select("threshold", ratio(col("cum_neg"), n).alias("fpr"),
@@ -99,7 +100,8 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
     Positives above a score are counted with a per-group running sum; the
     result is NULL when a class is empty.
     """
-    g = score_groups(scored, score, label, group)
+    # One row per distinct score (and group): small, and read twice below.
+    g = score_groups(scored, score, label, group).persist()
     w = (Window.partitionBy(*group).orderBy(col("threshold").desc())
          .rowsBetween(Window.unboundedPreceding, -1))
     if not group:

@@ -30,18 +30,21 @@ def active_student_roster(t: Mapping[str, DataFrame]) -> DataFrame:
     """
     s = t["students"].where(col("enrollment_status") == "Active").select(
         "student_id", "banner_id", "first_name", "last_name", "email", "classification")
-    ordered = s.orderBy(F.col("last_name").asc(), F.col("first_name").asc(), "student_id")
-    return position_by_sort(ordered, "position").select(
+    order = [F.col("last_name").asc(), F.col("first_name").asc(), F.col("student_id").asc()]
+    return position_by_sort(s, order, "position").select(
         "position", "student_id", "banner_id", "first_name", "last_name", "email",
         "classification")
 
 
-def position_by_sort(ordered: DataFrame, out: str) -> DataFrame:
-    """Number the rows of a sorted DataFrame 1..n in sort order.
+def position_by_sort(rows: DataFrame, order: list, out: str) -> DataFrame:
+    """Sort ``rows`` by ``order`` and number them 1..n in that order.
 
     The sort range-partitions the data; each partition is numbered locally
-    and offset by the sizes of the partitions before it.
+    and offset by the sizes of the partitions before it, so no window runs in
+    a single task. The input is persisted first because the range sampler,
+    the partition sizes and the numbering all read it.
     """
+    ordered = rows.persist().orderBy(*order)
     # monotonically_increasing_id is (partition index << 33) + row index in the partition.
     indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
                              F.monotonically_increasing_id().alias("_mono"))

@@ -51,12 +51,16 @@ class Trained:
 
 
 def labelled_splits(t, cfg: RetentionConfig = DEFAULT, seed: int = 42) -> DataFrame:
-    return pr.stratified_split(features_with_label(t, cfg), seed)
+    """Features, dropout_label and split; the split is decided on (student_id, label) only."""
+    features = features_with_label(t, cfg)
+    split = pr.stratified_split(features.select("student_id", "dropout_label"), seed)
+    return features.join(split.select("student_id", "split"), "student_id")
 
 
 def train(spark: SparkSession, t, folder: str, cfg: RetentionConfig = DEFAULT,
           seed: int = 42) -> Trained:
-    splits = _materialize(labelled_splits(t, cfg, seed), f"{folder}/splits")
+    features = _materialize(features_with_label(t, cfg), f"{folder}/features")
+    splits = _materialize(pr.stratified_split(features, seed), f"{folder}/splits")
     fill, oversampled = tr.prepare(splits, seed=seed)
     oversampled = _materialize(oversampled, f"{folder}/oversampled")
     means, stds = pr.fit_scaler(oversampled)
