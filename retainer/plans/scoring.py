@@ -18,6 +18,7 @@ from retainer.operators import changes as ch
 from retainer.operators import metrics as me
 from retainer.plans.feature_table import build_feature_table
 from retainer.plans.training import ensure_bundle, run_folder, score_students
+from retainer.sources.csv_tables import write_csv_table
 from retainer.sources.tables import load_tables
 
 col = F.col
@@ -26,11 +27,10 @@ col = F.col
 def export_results(frames: dict[str, DataFrame], folder: str, fmt: dict[str, str]) -> None:
     """Write each frame to ``folder/<name>`` as CSV with a header or as JSON."""
     for name, df in frames.items():
-        writer = df.coalesce(1).write.mode("overwrite")
         if fmt.get(name, "csv") == "json":
-            writer.json(f"{folder}/{name}")
+            df.coalesce(1).write.mode("overwrite").json(f"{folder}/{name}")
         else:
-            writer.option("header", True).csv(f"{folder}/{name}")
+            write_csv_table(df, f"{folder}/{name}")
 
 
 def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAULT,
@@ -56,8 +56,7 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
                            .join(factors, "student_id"), cfg, model_version="forest")
     history = ch.record_risk_scores(t["risk_scores"], batch)
     ch.write_snapshot(history, f"{folder}/risk_scores", cfg.as_of_date.isoformat())
-    return {"predictions": scored, "alerts": spark.read.option("header", True)
-            .csv(f"{folder}/alerts"), "alerts_frame": alerts}
+    return {"predictions": scored, "alerts": alerts}
 
 
 def weekly_risk_scoring(spark: SparkSession, data_dir: str,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from retainer.functions.ranking import global_row_number, seeded_uniform
 from retainer.operators.views import latest_risk_score
+from retainer.sources.csv_tables import read_csv_table, write_csv_table
 
 col = F.col
 
@@ -74,10 +75,8 @@ def referential_subset(t, sample: DataFrame) -> dict[str, DataFrame]:
 
 def write_sample(tables: dict[str, DataFrame], folder: str) -> None:
     for name, df in tables.items():
-        (df.write.mode("overwrite").option("header", True).option("escape", '"')
-         .option("quoteAll", True).csv(f"{folder}/{name}"))
+        write_csv_table(df, f"{folder}/{name}")
 
 
-def read_sample(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(f"{folder}/{name}"))
+def read_sample(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_csv_table(spark, f"{folder}/{name}", name)

@@ -103,8 +103,12 @@ class TableSet(Mapping):
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(name)
-            self._frames[name] = self.spark.read.format(self.fmt).load(
-                table_path(self.root, name, self.fmt))
+            path = table_path(self.root, name, self.fmt)
+            if self.fmt == "csv":
+                from retainer.sources.csv_tables import read_csv_table
+                self._frames[name] = read_csv_table(self.spark, path, name)
+            else:
+                self._frames[name] = self.spark.read.format(self.fmt).load(path)
         return self._frames[name]
 
     def __iter__(self) -> Iterator[str]:
