@@ -643,13 +643,15 @@ def migrate_source_tables(spark, data_dir) -> DataFrame:
 
 def build_web_sample(spark, data_dir) -> DataFrame:
     import hashlib
+    import uuid
 
     from retainer.plans.web_sample import referential_subset, stratified_sample, write_sample
     from retainer.session import scratch_path
     t = _t(spark, data_dir)
     sample = stratified_sample(t)
-    folder = scratch_path(spark, "web_sample", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    sample.write.mode("overwrite").parquet(f"{folder}/_sample")
+    folder = scratch_path(spark, "web_sample", hashlib.sha1(data_dir.encode()).hexdigest()[:12],
+                          uuid.uuid4().hex)
+    sample.write.parquet(f"{folder}/_sample")
     sample = spark.read.parquet(f"{folder}/_sample")
     write_sample(referential_subset(t, sample), folder)
     return sample
@@ -658,6 +660,7 @@ def build_web_sample(spark, data_dir) -> DataFrame:
 def student_warning_sweep(spark, data_dir) -> DataFrame:
     """Raise warnings, store them as Pending interventions and queue the notices."""
     import hashlib
+    import uuid
 
     from retainer.config import DEFAULT
     from retainer.operators.changes import warnings_to_interventions as store
@@ -665,12 +668,13 @@ def student_warning_sweep(spark, data_dir) -> DataFrame:
     from retainer.operators.outbox import warning_digest as digest
     from retainer.session import scratch_path
     t = _t(spark, data_dir)
-    folder = scratch_path(spark, "warning_sweep", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    base = scratch_path(spark, "warning_sweep", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    folder = f"{base}/runs/{uuid.uuid4().hex}"
     profiles = wa.warning_profiles(t)
     warnings = wa.student_warnings(profiles)
-    warnings.write.mode("overwrite").parquet(f"{folder}/warnings")
+    warnings.write.parquet(f"{folder}/warnings")
     warnings = spark.read.parquet(f"{folder}/warnings")
     batch = DEFAULT.as_of_date.isoformat()
-    write_snapshot(store(t, warnings, DEFAULT.as_of), f"{folder}/interventions", batch)
-    write_snapshot(digest(t, profiles, warnings), f"{folder}/notices", batch)
+    write_snapshot(store(t, warnings, DEFAULT.as_of), f"{base}/interventions", batch)
+    write_snapshot(digest(t, profiles, warnings), f"{base}/notices", batch)
     return warnings

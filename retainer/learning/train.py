@@ -156,10 +156,10 @@ def warn_on_overfit(metrics_rows: list, limit: float = 0.05) -> float | None:
 
 def save_bundle(spark: SparkSession, path: str, model: PipelineModel, metadata: dict) -> None:
     """Save model (with scaler stage), feature order and metadata together under ``path``."""
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     meta = dict(metadata, feature_names=list(FEATURE_COLUMNS))
     (spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1)
-     .write.mode("overwrite").text(f"{path}/metadata"))
+     .write.text(f"{path}/metadata"))
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:

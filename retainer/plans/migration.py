@@ -128,7 +128,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
                 orphan = True
                 break
         (rejected_rows.select("_order", col("_reasons").alias("reasons"), *src[name].columns)
-         .write.mode("overwrite").parquet(f"{dest}/_rejected/{name}"))
+         .write.mode("append").parquet(f"{dest}/_rejected/{name}"))
         if orphan:
             report.append((name, read, 0, read - loaded, "failed"))
             stopped = True

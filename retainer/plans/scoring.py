@@ -9,6 +9,8 @@ snapshot is written once per run date, so reruns change nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def export_results(frames: dict[str, DataFrame], folder: str, fmt: dict[str, str
     """Write each frame to ``folder/<name>`` as CSV with a header or as JSON."""
     for name, df in frames.items():
         if fmt.get(name, "csv") == "json":
-            df.coalesce(1).write.mode("overwrite").json(f"{folder}/{name}")
+            df.coalesce(1).write.json(f"{folder}/{name}")
         else:
             write_csv_table(df, f"{folder}/{name}")
 
@@ -39,9 +41,11 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
     model, meta, _ = ensure_bundle(spark, trained_on, data_dir, cfg)
     t = load_tables(spark, data_dir, keep_repeats=True)
     features = build_feature_table(t, cfg)
-    folder = export_root or f"{run_folder(spark, data_dir)}/exports/{cfg.as_of_date.isoformat()}"
+    base = export_root or f"{run_folder(spark, data_dir)}/exports"
+    day = cfg.as_of_date.isoformat()
+    folder = f"{base}/{day}/{uuid.uuid4().hex}"
     scored_path = f"{folder}/predictions_table"
-    score_students(model, features, cfg).write.mode("overwrite").parquet(scored_path)
+    score_students(model, features, cfg).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     alerts = al.high_risk_alerts(t, scored, features, cfg)
     summary = me.prediction_summary(scored, "risk_score", cfg.high_threshold,
@@ -55,7 +59,7 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
     batch = ch.score_batch(scored.select("student_id", col("risk_score").alias("overall"))
                            .join(factors, "student_id"), cfg, model_version="forest")
     history = ch.record_risk_scores(t["risk_scores"], batch)
-    ch.write_snapshot(history, f"{folder}/risk_scores", cfg.as_of_date.isoformat())
+    ch.write_snapshot(history, f"{base}/risk_scores", day)
     return {"predictions": scored, "alerts": alerts}
 
 

@@ -9,6 +9,7 @@ tables. Only models, scaler parameters and metric rows reach the driver.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,6 +24,7 @@ from retainer.learning import train as tr
 from retainer.operators import metrics as me
 from retainer.plans.feature_table import build_feature_table, features_with_label
 from retainer.session import scratch_path
+from retainer.sources.csv_tables import write_csv_table
 
 col = F.col
 
@@ -34,10 +36,16 @@ def run_folder(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a fresh path and read back, cutting the lineage."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def new_run(base: str) -> str:
+    """A fresh folder for one run's own files; nothing earlier is ever replaced."""
+    return f"{base}/runs/{uuid.uuid4().hex}"
+
+
 @dataclass
 class Trained:
     folder: str
@@ -87,7 +95,8 @@ def scaled_features(trained: Trained, features: DataFrame) -> DataFrame:
 def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionConfig = DEFAULT,
                         seed: int = 42) -> DataFrame:
     """Full training run; writes the forest bundle and its feature importances."""
-    folder = run_folder(spark, data_dir, seed)
+    base = run_folder(spark, data_dir, seed)
+    folder = new_run(base)
     trained = train(spark, t, folder, cfg, seed)
     metrics = _materialize(metric_rows(trained), f"{folder}/metrics")
     rows = [r.asDict() for r in metrics.collect()]
@@ -98,10 +107,13 @@ def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionCon
             "forest_auc_gap": gap, "metrics": rows}
     tr.save_bundle(spark, f"{folder}/bundle", trained.forest, meta)
     tr.save_bundle(spark, f"{folder}/logistic", trained.logistic, meta)
+    if not tr.bundle_exists(spark, f"{base}/bundle"):
+        # The data set's serving bundle is written once; later runs keep theirs in their folder.
+        tr.save_bundle(spark, f"{base}/bundle", trained.forest, meta)
     forest_path = f"{folder}/bundle/model/stages/2_*"
     contributions = ex.tree_shap(spark, forest_path, scaled_features(trained, trained.splits))
-    (me.feature_importance(contributions).coalesce(1).write.mode("overwrite")
-     .option("header", True).csv(f"{folder}/feature_importance"))
+    write_csv_table(me.feature_importance(contributions).coalesce(1),
+                    f"{folder}/feature_importance")
     return metrics
 
 

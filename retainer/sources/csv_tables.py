@@ -127,5 +127,5 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
 }
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

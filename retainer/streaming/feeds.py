@@ -3,9 +3,10 @@
 Each stream keeps its state in a checkpoint folder, so a stopped job
 restarts where it left off. Results are upserted into a keyed table kept as
 a change log: every micro-batch writes the new values of the keys it
-changed to ``<table>/batch=<id>`` (a replayed batch overwrites the same
-folder with the same rows), and the table's current state is the newest
-row per key. ``read_keyed_table`` performs that merge as a batch query.
+changed to a fresh folder ``<table>/batch=<id>/attempt=<uuid>`` (a replayed
+batch writes the same rows again, which the merge treats as one), and the
+table's current state is the newest row per key; ``read_keyed_table``
+performs that merge as a batch query.
 
 Re-sent rows are removed with streaming de-duplication on the feed's id,
 kept for the whole stream (no watermark), because late rows, however late,
@@ -15,6 +16,7 @@ large.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +40,16 @@ def feed(spark: SparkSession, source_dir: str, file_glob: str, schema,
 def upsert_log(table_path: str):
     """foreachBatch sink that records the changed keys' new values for one batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = "a" + uuid.uuid4().hex
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}"))
+         .write.parquet(f"{table_path}/batch={batch_id}/attempt={attempt}"))
     return write
 
 
 def read_keyed_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
     """The current table: per key, the row from the newest batch that changed it."""
     log = spark.read.parquet(table_path)
-    values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch")]
+    values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch", "attempt")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), col("_batch")).alias("_v"))
     return newest.select(*keys, *[col(f"_v.{c}").alias(c) for c in values])
 

@@ -18,7 +18,7 @@ from retainer.sources.tables import load_tables
 
 @pytest.fixture(scope="module")
 def run(spark, small_dir):
-    folder = scratch_path(spark, "test-training")
+    folder = pt.new_run(scratch_path(spark, "test-training"))
     t = load_tables(spark, small_dir)
     trained = pt.train(spark, t, folder)
     return t, folder, trained
