@@ -584,12 +584,16 @@ def warning_digest(spark, data_dir) -> DataFrame:
 
 # --- streams -------------------------------------------------------------------------------------
 
+# Layout version of the stream state and tables; a new layout starts fresh folders.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_paths(spark, data_dir, name):
     import hashlib
 
     from retainer.session import scratch_path
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = scratch_path(spark, "streams", tag, name)
+    root = scratch_path(spark, "streams", STREAM_LAYOUT, tag, name)
     return f"{root}/table", f"{root}/checkpoint"
 
 
