@@ -348,3 +348,88 @@ contrib AS (
   UNION ALL SELECT 'computed_wellness_risk', avg(abs(0.1::DOUBLE * computed_wellness_risk)) FROM final)
 SELECT row_number() OVER (ORDER BY importance DESC, feature) AS rank, feature, importance
 FROM contrib"""
+
+CLASSIFICATION_REPORT_SQL = FEATURES_CTE + """,
+cm AS (
+  SELECT count(*) FILTER (WHERE computed_overall_risk >= 0.35 AND dropout_label = 1)::DOUBLE AS tp,
+         count(*) FILTER (WHERE computed_overall_risk >= 0.35 AND dropout_label = 0)::DOUBLE AS fp,
+         count(*) FILTER (WHERE computed_overall_risk < 0.35 AND dropout_label = 1)::DOUBLE AS fn,
+         count(*) FILTER (WHERE computed_overall_risk < 0.35 AND dropout_label = 0)::DOUBLE AS tn
+  FROM final),
+pr AS (
+  SELECT coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+         coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+         tp + fn AS n1, tn + fp AS n0
+  FROM cm),
+f AS (
+  SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1_1,
+         coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f1_0 FROM pr)
+SELECT '1' AS class_name, p1 AS precision, r1 AS recall, f1_1 AS f1, n1::BIGINT AS support FROM f
+UNION ALL SELECT '0', p0, r0, f1_0, n0::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p1 + p0) / 2, (r1 + r0) / 2, (f1_1 + f1_0) / 2, (n1 + n0)::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p1 * n1 + p0 * n0) / nullif(n1 + n0, 0), 0),
+  coalesce((r1 * n1 + r0 * n0) / nullif(n1 + n0, 0), 0),
+  coalesce((f1_1 * n1 + f1_0 * n0) / nullif(n1 + n0, 0), 0), (n1 + n0)::BIGINT FROM f"""
+
+COMPARE_RISK_MODELS_SQL = FEATURES_CTE + """,
+long AS (
+  SELECT 'composite' AS model, computed_overall_risk AS score, dropout_label AS label FROM final
+  UNION ALL SELECT 'pathway', pathway_risk_score, dropout_label FROM final),
+cm AS (
+  SELECT model,
+    count(*) FILTER (WHERE score >= 0.35 AND label = 1)::DOUBLE AS tp,
+    count(*) FILTER (WHERE score >= 0.35 AND label = 0)::DOUBLE AS fp,
+    count(*) FILTER (WHERE score < 0.35 AND label = 1)::DOUBLE AS fn,
+    count(*) FILTER (WHERE score < 0.35 AND label = 0)::DOUBLE AS tn
+  FROM long GROUP BY model),
+auc AS (
+  SELECT p.model, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5
+                           ELSE 0 END) / count(*) AS auc
+  FROM long p JOIN long n ON p.model = n.model AND p.label = 1 AND n.label = 0
+  GROUP BY p.model),
+m AS (
+  SELECT cm.model, coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy,
+    coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall, auc.auc
+  FROM cm LEFT JOIN auc USING (model))
+SELECT model, accuracy, precision, recall,
+  coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, auc,
+  row_number() OVER (ORDER BY auc DESC NULLS LAST, model)::INTEGER AS rank,
+  row_number() OVER (ORDER BY auc DESC NULLS LAST, model) = 1 AS is_best
+FROM m"""
+
+WARNING_PROFILES_SQL = FEATURES_CTE + """,
+credits AS (
+  SELECT e.student_id, sum(c.credit_hours) AS attempted,
+         sum(c.credit_hours) FILTER (WHERE e.status = 'Completed') AS earned
+  FROM e JOIN courses c USING (course_id) WHERE e.term_id < 20 GROUP BY e.student_id),
+latest AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY student_id
+                                   ORDER BY score_calculation_date DESC, risk_score_id DESC) AS rn
+    FROM risk_scores r WHERE is_current) WHERE rn = 1)
+SELECT f.student_id, f.current_gpa AS gpa, coalesce(cr.attempted, 0) AS credits_attempted,
+  coalesce(cr.earned, 0) AS credits_earned, f.attendance_rate,
+  1 - f.computed_engagement_risk AS engagement_score, f.financial_aid_amount > 0 AS financial_aid,
+  coalesce(s.first_generation_student, false) AS first_generation, l.risk_category AS risk_level
+FROM final f JOIN students s USING (student_id) LEFT JOIN credits cr USING (student_id)
+LEFT JOIN latest l USING (student_id)"""
+
+PROFILE_RISK_SCORE_SQL = "WITH p AS (SELECT * FROM (" + WARNING_PROFILES_SQL + """)),
+c AS (SELECT *, coalesce(credits_earned::DOUBLE / nullif(credits_attempted, 0), 0) AS completion
+      FROM p),
+s AS (
+  SELECT student_id,
+    0.6::DOUBLE * greatest(0, (3 - gpa) / 3) + 0.4::DOUBLE * greatest(0, 0.9 - completion) AS academic,
+    0.5::DOUBLE * greatest(0, 0.9 - attendance_rate) + 0.5::DOUBLE * greatest(0, 0.8 - engagement_score)
+      AS engagement,
+    CASE WHEN financial_aid AND gpa < 2.5 THEN 0.7 WHEN financial_aid THEN 0.3 ELSE 0.1 END::DOUBLE
+      AS financial
+  FROM c)
+SELECT student_id, academic, engagement, financial,
+  0.5::DOUBLE * academic + 0.3::DOUBLE * engagement + 0.2::DOUBLE * financial AS overall,
+  CASE WHEN 0.5::DOUBLE * academic + 0.3::DOUBLE * engagement + 0.2::DOUBLE * financial >= 0.5 THEN 'Critical'
+       WHEN 0.5::DOUBLE * academic + 0.3::DOUBLE * engagement + 0.2::DOUBLE * financial >= 0.3 THEN 'High'
+       WHEN 0.5::DOUBLE * academic + 0.3::DOUBLE * engagement + 0.2::DOUBLE * financial >= 0.1 THEN 'Medium'
+       ELSE 'Low' END AS band
+FROM s"""

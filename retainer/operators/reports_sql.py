@@ -317,3 +317,39 @@ WITH edges AS (
   UNION ALL SELECT 'interventions', 'intervention_type_id', intervention_id, intervention_type_id, intervention_type_id IN (1, 2, 3, 4, 5, 6) FROM interventions)
 SELECT DISTINCT table_name, column_name, row_id, v AS missing_value FROM edges
 WHERE v IS NOT NULL AND NOT ok"""
+
+VALIDATE_STUDENT_EMAILS_SQL = """
+WITH s AS (
+  SELECT student_id, email, lower(trim(email, ' ')) AS normalized_email,
+         regexp_matches(email, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+[.][a-zA-Z]{2,}$') AS ok,
+         row_number() OVER () AS pos
+  FROM students),
+first_ok AS (SELECT normalized_email, min(pos) AS first_pos FROM s WHERE ok GROUP BY 1)
+SELECT s.student_id, s.normalized_email,
+  CASE WHEN NOT s.ok THEN 'malformed'
+       WHEN s.normalized_email IN (SELECT lower(trim(email, ' ')) FROM advisors) THEN 'duplicate'
+       WHEN s.pos = f.first_pos THEN 'valid' ELSE 'duplicate' END AS status
+FROM s LEFT JOIN first_ok f USING (normalized_email)"""
+
+STUDENT_PROFILE_BUNDLE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM enrollments),
+ids AS (
+  SELECT student_id, 'e' AS k, enrollment_id AS id FROM e
+  UNION ALL SELECT student_id, 'r', risk_score_id FROM risk_scores
+  UNION ALL SELECT student_id, 'l', login_id FROM logins
+  UNION ALL SELECT student_id, 'p', payment_id FROM payments
+  UNION ALL SELECT student_id, 'c', counseling_id FROM counseling
+  UNION ALL SELECT e.student_id, 'g', g.grade_event_id FROM grades g JOIN e USING (enrollment_id)
+  UNION ALL SELECT e.student_id, 'a', a.attendance_id FROM attendance a JOIN e USING (enrollment_id)
+  UNION ALL SELECT student_id, 'i', intervention_id FROM interventions),
+agg AS (SELECT student_id, k, list_sort(list_distinct(list(id))) AS ids FROM ids GROUP BY 1, 2)
+SELECT s.student_id,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'e'), []::BIGINT[]) AS enrollment_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'r'), []::BIGINT[]) AS risk_score_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'l'), []::BIGINT[]) AS login_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'p'), []::BIGINT[]) AS payment_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'c'), []::BIGINT[]) AS counseling_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'g'), []::BIGINT[]) AS grade_event_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'a'), []::BIGINT[]) AS attendance_ids,
+  coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'i'), []::BIGINT[]) AS intervention_ids
+FROM students s"""
