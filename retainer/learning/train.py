@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import warnings
-from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -48,21 +47,6 @@ def positive_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("score", vector_to_array(col("probability"))[1])
 
 
-@dataclass
-class TrainingRun:
-    """Everything one training run produces."""
-
-    logistic: PipelineModel
-    forest: PipelineModel
-    means: list
-    stds: list
-    fill: dict
-    splits: DataFrame
-    oversampled: DataFrame
-    metrics: DataFrame
-    metadata: dict = field(default_factory=dict)
-
-
 def _fit_frame(oversampled: DataFrame, means, stds) -> DataFrame:
     """Scaled oversampled rows as (label, features vector) for the learners."""
     z = oversampled.select(col(LABEL).cast("double").alias("label"),
@@ -71,11 +55,6 @@ def _fit_frame(oversampled: DataFrame, means, stds) -> DataFrame:
                                enumerate(FEATURE_COLUMNS)])
 
 
-def split_features(features: DataFrame, seed: int = 42) -> DataFrame:
-    """Feature table with dropout_label, plus the stratified ``split`` column."""
-    return pr.stratified_split(features, seed)
-
-
 def prepare(splits: DataFrame, seed: int = 42, k: int = 5):
     """Train-mean fills and the oversampled train set (features as array<double>)."""
     train = splits.where(col("split") == "train")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retainer.config import INTERVENTION_TEMPLATES
+from retainer.session import checkpoint_root
 from retainer.sources.tables import CHECKS, NOT_NULL, REFERENCES, ROW_ID, TABLE_NAMES, UNIQUE_KEYS
 
 col = F.col
@@ -110,24 +111,53 @@ def with_file_order(df: DataFrame, out: str = "_file_order") -> DataFrame:
                                    col("_metadata.row_index")).alias(out))
 
 
+def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) -> DataFrame:
+    """Rows that sequential insert-if-absent keeps, processing rows in ``order``.
+
+    A row is kept when no earlier kept row shares any of its key values. Each
+    round keeps the rows that come first for every key among the undecided
+    ones (nothing earlier can block them) and drops rows blocked by a newly
+    kept row; rounds repeat until no row is undecided. NULL key values never
+    conflict.
+    """
+    checkpoint_root(rows.sparkSession)
+    undecided = rows
+    kept_parts = []
+    while undecided.limit(1).count():
+        firsts = None
+        for key in keys:
+            present = reduce(lambda a, b: a & b, [col(k).isNotNull() for k in key])
+            win = (undecided.where(present).groupBy(*key).agg(F.min(order).alias("_w"))
+                   .select(col("_w").alias(order)))
+            firsts = win if firsts is None else firsts.unionByName(win)
+        counts = firsts.groupBy(order).agg(F.count(F.lit(1)).alias("_n"))
+        need = undecided.select(order, reduce(lambda a, b: a + b, [
+            reduce(lambda x, y: x & y, [col(k).isNotNull() for k in key]).cast("int")
+            for key in keys]).alias("_need"))
+        winners = need.join(counts, order).where(col("_n") == col("_need")).select(order)
+        kept = undecided.join(winners, order, "left_semi").checkpoint()
+        kept_parts.append(kept)
+        rest = undecided.join(winners, order, "left_anti")
+        for key in keys:
+            rest = rest.join(kept.select(*key, col(order).alias("_k")), list(key), "left") \
+                .where(col("_k").isNull() | (col("_k") > col(order))).drop("_k")
+        undecided = rest.checkpoint()
+    return reduce(DataFrame.unionByName, kept_parts) if kept_parts else rows.limit(0)
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[tuple[str, ...]],
                      order_col: str) -> DataFrame:
     """Load ``batch`` into ``target``: existing rows win, then the first batch row per key.
 
     A batch row is added when none of its unique keys is taken by the target
-    or by an earlier added batch row. Batch ids are unique (the loader's
-    promise), so a row can only lose to the target or to an earlier row with
-    the same value of another key; the first row of each such group wins.
+    or by an earlier added batch row (``order_col`` gives the batch order).
     Loading the same batch twice adds nothing the second time.
     """
     candidates = batch
     for key in keys:
         candidates = candidates.join(target.select(*key), list(key), "left_anti")
-    for key in keys[1:]:
-        first = candidates.groupBy(*key).agg(F.min(order_col).alias("_first"))
-        candidates = (candidates.join(first, list(key))
-                      .where(col(order_col) == col("_first")).drop("_first"))
-    return target.unionByName(candidates.select(*target.columns))
+    added = first_inserted(candidates, keys, order_col)
+    return target.unionByName(added.select(*target.columns))
 
 
 def run_sql(spark: SparkSession, t: Mapping[str, DataFrame], query: str,

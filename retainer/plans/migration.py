@@ -11,15 +11,13 @@ has a term column. A rerun adds nothing: every incoming key is then taken.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retainer.config import INTERVENTION_TEMPLATES
-from retainer.operators.quality import with_file_order
-from retainer.session import checkpoint_root
+from retainer.operators.quality import first_inserted, with_file_order
 from retainer.sources.tables import CHECKS, NOT_NULL, REFERENCES, ROW_ID, UNIQUE_KEYS
 
 col = F.col
@@ -49,40 +47,6 @@ def _keys(name: str) -> list[tuple[str, ...]]:
     return [(ROW_ID[name],)] + [k for k in UNIQUE_KEYS.get(name, ())]
 
 
-def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) -> DataFrame:
-    """Rows that sequential insert-if-absent keeps, processing rows in ``order``.
-
-    A row is kept when no earlier kept row shares any of its key values. Each
-    round keeps the rows that come first for every key among the undecided
-    ones (nothing earlier can block them) and drops rows blocked by a newly
-    kept row; rounds repeat until no row is undecided. NULL key values never
-    conflict.
-    """
-    checkpoint_root(rows.sparkSession)
-    undecided = rows
-    kept_parts = []
-    while undecided.limit(1).count():
-        firsts = None
-        for key in keys:
-            present = reduce(lambda a, b: a & b, [col(k).isNotNull() for k in key])
-            win = (undecided.where(present).groupBy(*key).agg(F.min(order).alias("_w"))
-                   .select(col("_w").alias(order)))
-            firsts = win if firsts is None else firsts.unionByName(win)
-        counts = firsts.groupBy(order).agg(F.count(F.lit(1)).alias("_n"))
-        need = undecided.select(order, reduce(lambda a, b: a + b, [
-            reduce(lambda x, y: x & y, [col(k).isNotNull() for k in key]).cast("int")
-            for key in keys]).alias("_need"))
-        winners = need.join(counts, order).where(col("_n") == col("_need")).select(order)
-        kept = undecided.join(winners, order, "left_semi").checkpoint()
-        kept_parts.append(kept)
-        rest = undecided.join(winners, order, "left_anti")
-        for key in keys:
-            rest = rest.join(kept.select(*key, col(order).alias("_k")), list(key), "left") \
-                .where(col("_k").isNull() | (col("_k") > col(order))).drop("_k")
-        undecided = rest.checkpoint()
-    return reduce(DataFrame.unionByName, kept_parts) if kept_parts else rows.limit(0)
-
-
 def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
     """Migrate every table in order into ``dest``; returns one report row per table."""
     report = []

@@ -22,7 +22,7 @@ from retainer.learning import explain as ex
 from retainer.learning import prepare as pr
 from retainer.learning import train as tr
 from retainer.operators import metrics as me
-from retainer.plans.feature_table import build_feature_table, features_with_label
+from retainer.plans.feature_table import features_with_label
 from retainer.session import scratch_path
 from retainer.sources.csv_tables import write_csv_table
 
@@ -140,6 +140,3 @@ def score_students(model: PipelineModel, features: DataFrame,
         (s >= cfg.medium_threshold).alias("requires_intervention"),
         (s >= cfg.high_threshold).alias("immediate_action"))
 
-
-def current_features(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
-    return build_feature_table(t, cfg)
