@@ -62,3 +62,18 @@ def priority_rank(priority: Column) -> Column:
     """Critical 1, High 2, Medium 3, Low 4, anything else (NULL included) 5."""
     return (F.when(priority == "Critical", 1).when(priority == "High", 2)
             .when(priority == "Medium", 3).when(priority == "Low", 4).otherwise(5))
+
+
+# Largest side broadcast by ``small_side``; anything bigger is left to Spark's own join choice.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so the check stays cheap even
+    when the table turns out to be large; then adaptive execution picks the
+    join strategy from runtime sizes instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -164,6 +164,7 @@ def create_interventions(spark: SparkSession, interventions: DataFrame, requests
         raise ValueError("a request names an intervention template that does not exist")
     top = interventions.agg(F.coalesce(F.max("intervention_id"), F.lit(0))).scalar()
     low = requests.agg(F.min("request_id")).scalar()
+    # Six seeded templates: a fixed-size broadcast.
     r = requests.join(F.broadcast(templates), "intervention_type_id", "left")
     single = F.coalesce(col("bulk"), F.lit(False)) == F.lit(False)
     priority = F.when(single, F.coalesce(col("default_priority"), col("priority"))) \

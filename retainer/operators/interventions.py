@@ -83,6 +83,7 @@ def intervention_statistics(t, start: dt.datetime = dt.datetime(2024, 1, 1),
 def interventions_by_type(t, spark) -> DataFrame:
     types = intervention_types(spark).select("intervention_type_id", "type_name", "category")
     i = distinct_rows(t, "interventions", "intervention_type_id", "success_rating")
+    # Six seeded templates: a fixed-size broadcast.
     return (i.join(F.broadcast(types), "intervention_type_id", "left")
             .groupBy("type_name", "category")
             .agg(F.count(F.lit(1)).alias("count"),

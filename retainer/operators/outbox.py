@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import full_name
+from retainer.functions.columns import small_side
 from retainer.operators.views import latest_risk_score
 from retainer.sources.tables import distinct_rows
 
@@ -92,7 +93,7 @@ def build_alert_outbox(t, alerts: DataFrame, features: DataFrame,
     risks = features.select("student_id", "computed_academic_risk", "computed_engagement_risk",
                             "computed_financial_risk", "computed_wellness_risk")
     high = (alerts.select("student_id", "risk_score").join(students, "student_id")
-            .join(F.broadcast(advisors), col("primary_advisor_id") == col("advisor_id"))
+            .join(small_side(advisors), col("primary_advisor_id") == col("advisor_id"))
             .join(risks, "student_id", "left"))
     high = high.select(
         F.lit("high_risk_alert").alias("message_kind"), col("student_id").alias("related_id"),
@@ -117,7 +118,7 @@ def build_alert_outbox(t, alerts: DataFrame, features: DataFrame,
                  F.lit("' is scheduled for "), when_text, F.lit(".")).alias("body_text"))
     tomorrow = F.date_add(F.lit(cfg.as_of_date), 1)
     reminders = (i.where(F.to_date("scheduled_date") == tomorrow)
-                 .join(F.broadcast(advisors), "advisor_id").select(
+                 .join(small_side(advisors), "advisor_id").select(
         F.lit("reminder").alias("message_kind"), col("intervention_id").alias("related_id"),
         "advisor_email", F.lit(4).alias("priority"),
         F.concat(F.lit("Reminder: "), col("title"), F.lit(" tomorrow")).alias("subject"),
@@ -199,7 +200,7 @@ def warning_digest(t, profiles: DataFrame, warnings: DataFrame) -> DataFrame:
     advisors = t["advisors"].select(col("advisor_id").alias("primary_advisor_id"),
                                     col("email").alias("advisor_email"))
     j = (per.join(profiles, "student_id").join(students, "student_id")
-         .join(F.broadcast(advisors), "primary_advisor_id", "left"))
+         .join(small_side(advisors), "primary_advisor_id", "left"))
     lines = F.array_join(F.transform("_w", lambda w: F.concat(
         F.lit("- "), w["warning_type"], F.lit(": "), w["message"])), "\n")
     common = [F.size("_w").cast("int").alias("warning_count"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retainer.config import INTERVENTION_TEMPLATES
 from retainer.functions import full_name
+from retainer.functions.columns import small_side
 from retainer.sources.tables import distinct_rows
 
 col = F.col
@@ -112,7 +113,7 @@ def enrollment_details(t) -> DataFrame:
     courses = t["courses"].select("course_id", "course_code", "course_name", "credit_hours")
     terms = t["terms"].select("term_id", "term_name", "year")
     e = distinct_rows(t, "enrollments")
-    return (e.join(F.broadcast(courses), "course_id").join(F.broadcast(terms), "term_id")
+    return (e.join(small_side(courses), "course_id").join(small_side(terms), "term_id")
             .select("enrollment_id", "student_id", "course_id", "term_id", "status",
                     "course_code", "course_name", "credit_hours", "term_name", "year"))
 
@@ -178,8 +179,8 @@ def intervention_details(t, spark) -> DataFrame:
                              col("email").alias("advisor_email"))
     types = intervention_types(spark).select("intervention_type_id", "type_name", "category")
     i = distinct_rows(t, "interventions")
-    return (i.join(s, "student_id").join(F.broadcast(a), "advisor_id")
-            .join(F.broadcast(types), "intervention_type_id", "left")
+    return (i.join(s, "student_id").join(small_side(a), "advisor_id")
+            .join(F.broadcast(types), "intervention_type_id", "left")  # six templates
             .select("intervention_id", "student_id", "student_name", "student_email",
                     "advisor_id", "advisor_name", "advisor_email", "type_name", "category",
                     "status", "priority", "scheduled_date"))

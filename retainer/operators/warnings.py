@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import dashboard_band, model_band, profile_band, ratio, stored_band
+from retainer.functions.columns import small_side
 from retainer.operators import features as fx
 from retainer.operators import rules
 from retainer.operators.views import latest_risk_score
@@ -20,7 +21,7 @@ def warning_profiles(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     courses = t["courses"].select("course_id", "credit_hours")
     e = (distinct_rows(t, "enrollments", "student_id", "course_id", "term_id", "status")
          .where(col("term_id") < cfg.term)
-         .join(F.broadcast(courses), "course_id"))
+         .join(small_side(courses), "course_id"))
     credits = e.groupBy("student_id").agg(
         F.sum("credit_hours").alias("attempted"),
         F.sum(F.when(col("status") == "Completed", col("credit_hours"))).alias("earned"))

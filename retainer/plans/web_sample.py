@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retainer.functions.columns import small_side
 from retainer.functions.ranking import global_row_number, seeded_uniform
 from retainer.operators.views import latest_risk_score
 from retainer.sources.csv_tables import read_csv_table, write_csv_table
@@ -44,10 +45,11 @@ def stratified_sample(t, size: int = 150, seed: int = 42) -> DataFrame:
 
 def referential_subset(t, sample: DataFrame) -> dict[str, DataFrame]:
     """Every table cut down to the sampled students, with no row naming a missing parent."""
+    # The sample has a fixed number of students: a bounded broadcast.
     keys = F.broadcast(sample.select("student_id"))
     students = t["students"].join(keys, "student_id", "left_semi")
     advisors = t["advisors"].join(
-        F.broadcast(students.select(col("primary_advisor_id").alias("advisor_id")).distinct()),
+        small_side(students.select(col("primary_advisor_id").alias("advisor_id")).distinct()),
         "advisor_id", "left_semi")
     courses = t["courses"]
     enrollments = (t["enrollments"].join(keys, "student_id", "left_semi")
