@@ -84,3 +84,20 @@ def test_class_weights_from_train_counts(splits):
     total = sum(r.row_count for r in w)
     for r in w:
         assert abs(r.weight - total / (2.0 * r.row_count)) < 1e-12
+
+
+def test_neighbours_are_exact_across_buckets(spark):
+    rng = np.random.default_rng(5)
+    # Clustered random points (made up for the test), several buckets of 40 rows.
+    centers = rng.normal(scale=10, size=(6, 4))
+    x = np.concatenate([c + rng.normal(size=(50, 4)) for c in centers])
+    rows = [(int(i), [float(v) for v in x[i]]) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "row_id long, features array<double>")
+    got = {r.row_id: list(r.neighbours) for r in pr.nearest_neighbours(df, k=5, block_rows=40)
+           .collect()}
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    np.fill_diagonal(d, np.inf)
+    for i in range(len(x)):
+        want = np.sort(d[i])[:5]
+        have = np.sort([d[i, j] for j in got[i]])
+        assert np.allclose(have, want)
