@@ -420,8 +420,8 @@ def standardize_features(spark, data_dir) -> DataFrame:
 
 
 def _trained(spark, data_dir):
-    from retainer.plans.training import train
-    return train(spark, _t(spark, data_dir), _folder(spark, data_dir))
+    from retainer.plans.training import new_run, train
+    return train(spark, _t(spark, data_dir), new_run(_folder(spark, data_dir)))
 
 
 def train_logistic_baseline(spark, data_dir) -> DataFrame:
