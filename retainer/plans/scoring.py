@@ -47,7 +47,8 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
     scored_path = f"{folder}/predictions_table"
     score_students(model, features, cfg).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
-    alerts = al.high_risk_alerts(t, scored, features, cfg)
+    # Recommendations use the rule flags of the de-duplicated feature table.
+    alerts = al.high_risk_alerts(t, scored, build_feature_table(trained_on, cfg), cfg)
     summary = me.prediction_summary(scored, "risk_score", cfg.high_threshold,
                                     cfg.medium_threshold, cfg.as_of_date)
     export_results({"predictions": scored, "alerts": alerts, "summary": summary}, folder,
@@ -70,6 +71,6 @@ def weekly_risk_scoring(spark: SparkSession, data_dir: str,
 
 def weekly_alerts(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """High-band alert rows of this week's model scores."""
-    t = load_tables(spark, data_dir, keep_repeats=True)
+    t = load_tables(spark, data_dir)
     scored = weekly_risk_scoring(spark, data_dir, cfg)
     return al.high_risk_alerts(t, scored, build_feature_table(t, cfg), cfg)
