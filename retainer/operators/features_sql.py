@@ -433,3 +433,31 @@ SELECT student_id, academic, engagement, financial,
        WHEN 0.5::DOUBLE * academic + 0.3::DOUBLE * engagement + 0.2::DOUBLE * financial >= 0.1 THEN 'Medium'
        ELSE 'Low' END AS band
 FROM s"""
+
+ADVISOR_WEEKLY_DIGEST_SQL = FEATURES_CTE + """,
+latest AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY student_id
+                                   ORDER BY score_calculation_date DESC, risk_score_id DESC) AS rn
+    FROM risk_scores r WHERE is_current) WHERE rn = 1),
+overdue AS (
+  SELECT i.* FROM interventions i JOIN students s USING (student_id)
+  WHERE i.status = 'Scheduled' AND i.scheduled_date IS NOT NULL
+    AND CAST(i.scheduled_date AS DATE) < DATE '2024-11-15')
+SELECT a.advisor_id, a.email AS advisor_email,
+  (SELECT count(*) FROM interventions i WHERE i.advisor_id = a.advisor_id
+     AND i.status = 'Completed' AND i.completed_date >= TIMESTAMP '2024-11-08 00:00:00'
+     AND i.completed_date < TIMESTAMP '2024-11-15 00:00:00') AS completed,
+  (SELECT count(*) FROM interventions i WHERE i.advisor_id = a.advisor_id
+     AND i.status = 'Scheduled' AND i.created_at >= TIMESTAMP '2024-11-08 00:00:00'
+     AND i.created_at < TIMESTAMP '2024-11-15 00:00:00') AS scheduled,
+  (SELECT count(*) FROM overdue o WHERE o.advisor_id = a.advisor_id) AS overdue,
+  (SELECT count(*) FROM students s JOIN latest l USING (student_id)
+     WHERE s.primary_advisor_id = a.advisor_id AND l.risk_category IN ('High', 'Critical'))
+     AS high_risk_students,
+  (SELECT count(*) FROM students s JOIN latest l USING (student_id)
+     WHERE s.primary_advisor_id = a.advisor_id AND l.risk_category = 'Medium')
+     AS medium_risk_students,
+  (SELECT count(*) FROM students s JOIN final f USING (student_id)
+     WHERE s.primary_advisor_id = a.advisor_id AND f.computed_overall_risk >= 0.35) AS new_alerts
+FROM advisors a"""

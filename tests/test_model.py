@@ -73,3 +73,25 @@ def test_probability_column_matches_score(run):
     f = build_feature_table(t)
     p = trained.forest.transform(f).select(vector_to_array("probability")[1].alias("p"))
     assert p.where((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
+
+
+def test_scored_bands_and_alert_rows_follow_the_score(run):
+    from retainer.operators import alerts as al
+    t, _, trained = run
+    f = build_feature_table(t)
+    scored = pt.score_students(trained.forest, f).toPandas()
+    for r in scored.itertuples():
+        band = "High" if r.risk_score >= 0.35 else "Medium" if r.risk_score >= 0.30 else "Low"
+        assert r.risk_category == band
+        assert r.requires_intervention == (r.risk_score >= 0.30)
+        assert r.immediate_action == (r.risk_score >= 0.35)
+    spark_scored = pt.score_students(trained.forest, f)
+    alerts = al.high_risk_alerts(t, spark_scored, f).toPandas()
+    high = scored[scored["risk_category"] == "High"]
+    assert set(alerts["student_id"]) <= set(high["student_id"])
+    by_id = dict(zip(scored["student_id"], scored["risk_score"]))
+    for r in alerts.itertuples():
+        assert abs(r.risk_score - round(by_id[r.student_id], 3)) < 1e-12
+        assert r.recommendations.startswith("URGENT: Assign case manager; "
+                                            "Schedule immediate advisor meeting")
+        assert r.alert_type == "HIGH_PRIORITY"

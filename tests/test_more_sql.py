@@ -24,3 +24,9 @@ CASES = [
 def test_matches_sql(spark, data_root, name, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_advisor_digest_matches_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(jobs.advisor_weekly_digest(spark, d), duck(d), FS.ADVISOR_WEEKLY_DIGEST_SQL)
