@@ -461,3 +461,23 @@ SELECT a.advisor_id, a.email AS advisor_email,
   (SELECT count(*) FROM students s JOIN final f USING (student_id)
      WHERE s.primary_advisor_id = a.advisor_id AND f.computed_overall_risk >= 0.35) AS new_alerts
 FROM advisors a"""
+
+NEXT_OUTBOX_BATCH_SQL = FEATURES_CTE + """,
+queue AS (
+  SELECT 'high_risk_alert' AS message_kind, f.student_id AS related_id, a.email AS to_email,
+         5 AS priority
+  FROM final f JOIN students s USING (student_id)
+  JOIN advisors a ON s.primary_advisor_id = a.advisor_id
+  WHERE f.computed_overall_risk >= 0.35
+  UNION ALL
+  SELECT 'intervention_scheduled', i.intervention_id, s.email, 4
+  FROM interventions i JOIN students s USING (student_id)
+  WHERE i.status = 'Scheduled' AND i.scheduled_date >= TIMESTAMP '2024-11-15 00:00:00'
+  UNION ALL
+  SELECT 'reminder', i.intervention_id, a.email, 4
+  FROM interventions i JOIN advisors a USING (advisor_id)
+  WHERE i.status = 'Scheduled' AND i.scheduled_date >= TIMESTAMP '2024-11-15 00:00:00'
+    AND CAST(i.scheduled_date AS DATE) = DATE '2024-11-16')
+SELECT row_number() OVER (ORDER BY priority DESC, message_kind, related_id)::INTEGER AS position,
+       message_kind, related_id, to_email, priority
+FROM queue ORDER BY priority DESC, message_kind, related_id LIMIT 10"""

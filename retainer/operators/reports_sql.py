@@ -353,3 +353,14 @@ SELECT s.student_id,
   coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'a'), []::BIGINT[]) AS attendance_ids,
   coalesce((SELECT ids FROM agg WHERE agg.student_id = s.student_id AND k = 'i'), []::BIGINT[]) AS intervention_ids
 FROM students s"""
+
+UNREAD_NOTIFICATIONS_SQL = """
+WITH n AS (
+  SELECT s.user_id, i.intervention_id AS related_entity_id,
+         CASE WHEN i.status = 'Scheduled' THEN i.created_at ELSE i.completed_date END AS created_at
+  FROM interventions i JOIN students s USING (student_id)
+  WHERE i.status IN ('Scheduled', 'Completed') AND s.user_id IS NOT NULL)
+SELECT user_id, count(*) AS unread_count,
+       list(related_entity_id ORDER BY created_at DESC NULLS LAST, related_entity_id DESC)[1:5]
+         AS newest
+FROM n GROUP BY user_id"""

@@ -30,3 +30,12 @@ def test_matches_sql(spark, data_root, name, sql, folder):
 def test_advisor_digest_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(jobs.advisor_weekly_digest(spark, d), duck(d), FS.ADVISOR_WEEKLY_DIGEST_SQL)
+
+
+@pytest.mark.parametrize("name,sql", [("next_outbox_batch", FS.NEXT_OUTBOX_BATCH_SQL),
+                                      ("unread_notifications", RS.UNREAD_NOTIFICATIONS_SQL)],
+                         ids=["next_outbox_batch", "unread_notifications"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outbox_and_notifications_match_sql(spark, data_root, name, sql, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
