@@ -481,3 +481,47 @@ queue AS (
 SELECT row_number() OVER (ORDER BY priority DESC, message_kind, related_id)::INTEGER AS position,
        message_kind, related_id, to_email, priority
 FROM queue ORDER BY priority DESC, message_kind, related_id LIMIT 10"""
+
+WARNING_SUMMARY_SQL = "WITH p AS (SELECT * FROM (" + WARNING_PROFILES_SQL + """)),
+c AS (SELECT *, coalesce(credits_earned::DOUBLE / nullif(credits_attempted, 0), 0) AS completion
+      FROM p),
+w AS (
+  SELECT student_id, 1 AS pos,
+         CASE WHEN gpa < 2 THEN 'Academic Probation' WHEN gpa < 2.5 THEN 'Low GPA'
+              WHEN gpa < 3 THEN 'GPA Watch' END AS warning_type,
+         CASE WHEN gpa < 2 THEN 'Critical' WHEN gpa < 2.5 THEN 'High'
+              WHEN gpa < 3 THEN 'Medium' END AS severity FROM c
+  UNION ALL SELECT student_id, 2,
+         CASE WHEN completion < 0.67 THEN 'High Credit Deficit'
+              WHEN completion < 0.80 THEN 'Credit Progress' END,
+         CASE WHEN completion < 0.67 THEN 'Critical' WHEN completion < 0.80 THEN 'Medium' END
+  FROM c
+  UNION ALL SELECT student_id, 3,
+         CASE WHEN attendance_rate < 0.70 THEN 'Severe Attendance'
+              WHEN attendance_rate < 0.80 THEN 'Attendance Warning' END,
+         CASE WHEN attendance_rate < 0.70 THEN 'Critical' WHEN attendance_rate < 0.80 THEN 'High' END
+  FROM c
+  UNION ALL SELECT student_id, 4,
+         CASE WHEN engagement_score < 0.40 THEN 'Very Low Engagement'
+              WHEN engagement_score < 0.60 THEN 'Low Engagement' END,
+         CASE WHEN engagement_score < 0.40 THEN 'Critical' WHEN engagement_score < 0.60 THEN 'High' END
+  FROM c
+  UNION ALL SELECT student_id, 5,
+         CASE WHEN financial_aid AND gpa < 2.5 THEN 'Financial Aid Risk' END,
+         CASE WHEN financial_aid AND gpa < 2.5 THEN 'High' END FROM c),
+w1 AS (SELECT * FROM w WHERE warning_type IS NOT NULL),
+w2 AS (
+  SELECT * FROM w1
+  UNION ALL SELECT c.student_id, 6, 'First-Gen Support Needed', 'Medium' FROM c
+  WHERE c.first_generation AND c.student_id IN (SELECT student_id FROM w1)),
+per AS (SELECT student_id, count(*) AS n FROM w2 GROUP BY student_id)
+SELECT 'risk_level' AS group_kind, p.risk_level AS group_value, count(*) AS students,
+       coalesce(sum(per.n), 0)::BIGINT AS warnings,
+       coalesce(sum(per.n), 0)::DOUBLE / count(*) AS mean_warnings
+FROM p LEFT JOIN per USING (student_id) GROUP BY p.risk_level
+UNION ALL
+SELECT 'warning_type', warning_type, count(DISTINCT student_id), count(*), NULL::DOUBLE
+FROM w2 GROUP BY warning_type
+UNION ALL
+SELECT 'severity', severity, count(DISTINCT student_id), count(*), NULL::DOUBLE
+FROM w2 GROUP BY severity"""

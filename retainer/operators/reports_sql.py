@@ -364,3 +364,22 @@ SELECT user_id, count(*) AS unread_count,
        list(related_entity_id ORDER BY created_at DESC NULLS LAST, related_entity_id DESC)[1:5]
          AS newest
 FROM n GROUP BY user_id"""
+
+STREAM_LOGIN_ACTIVITY_SQL = """
+SELECT student_id, CAST(login_timestamp AS DATE) AS activity_date, count(*) AS sessions,
+       coalesce(sum(session_duration_minutes), 0)::BIGINT AS minutes,
+       min(login_timestamp) AS first_login, max(login_timestamp) AS last_login
+FROM (SELECT DISTINCT * FROM logins) GROUP BY 1, 2"""
+
+STREAM_FAILING_GRADE_WATCH_SQL = """
+WITH f AS (
+  SELECT e.student_id, g.enrollment_id
+  FROM (SELECT DISTINCT * FROM grades) g JOIN enrollments e USING (enrollment_id)
+  WHERE e.term_id = 20 AND g.grade_percentage < 60)
+SELECT student_id, count(*) AS failures, count(DISTINCT enrollment_id) AS failing_courses,
+       count(*) >= 2 AS rule6_two_plus_failures, count(DISTINCT enrollment_id) >= 2 AS label_flag
+FROM f GROUP BY student_id"""
+
+STREAM_LATEST_RISK_SCORES_SQL = "WITH " + _LATEST + """
+SELECT student_id, risk_score_id, term_id, score_calculation_date, overall_risk_score,
+       risk_category FROM latest"""

@@ -39,3 +39,18 @@ def test_advisor_digest_matches_sql(spark, data_root, folder):
 def test_outbox_and_notifications_match_sql(spark, data_root, name, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+STREAM_AND_SUMMARY = [
+    ("stream_login_activity", RS.STREAM_LOGIN_ACTIVITY_SQL),
+    ("stream_failing_grade_watch", RS.STREAM_FAILING_GRADE_WATCH_SQL),
+    ("stream_latest_risk_scores", RS.STREAM_LATEST_RISK_SCORES_SQL),
+    ("warning_summary", FS.WARNING_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", STREAM_AND_SUMMARY, ids=[c[0] for c in STREAM_AND_SUMMARY])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streams_and_summary_match_sql(spark, data_root, name, sql, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
