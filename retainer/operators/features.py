@@ -62,9 +62,8 @@ def attendance_by_enrollment(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def logins_by_enrollment(t: Mapping[str, DataFrame]) -> DataFrame:
     """Sessions per (enrollment, login's own student); NULL enrollments never count."""
-    lg = (distinct_rows(t, "logins", "student_id", "enrollment_id", "login_timestamp",
-                        "session_duration_minutes")
-          .where(F.col("enrollment_id").isNotNull()))
+    lg = distinct_rows(t, "logins", "student_id", "enrollment_id", "login_timestamp",
+                       "session_duration_minutes", where=F.col("enrollment_id").isNotNull())
     d = F.col("session_duration_minutes")
     return lg.groupBy("enrollment_id", "student_id").agg(
         F.count(F.lit(1)).alias("l_rows"),

@@ -140,19 +140,24 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
     return TableSet(spark, root, fmt, keep_repeats=keep_repeats)
 
 
-def distinct_rows(tables: Mapping[str, DataFrame], name: str, *columns: str) -> DataFrame:
+def distinct_rows(tables: Mapping[str, DataFrame], name: str, *columns: str,
+                  where=None) -> DataFrame:
     """Rows of a table with whole-row repeats removed, projected to ``columns``.
 
     Feed tables (grades, attendance, logins) carry re-sent copies that share
     their id, so de-duplicating on the id after projecting keeps Parquet column
     pruning and shuffles only the needed columns. Other tables have a unique
-    first column and hold no repeats, so they are only projected.
+    first column and hold no repeats, so they are only projected. A ``where``
+    filter is applied before de-duplicating (copies are identical, so this is
+    the same result) and so reaches the Parquet scan.
     """
     df = tables[name]
     key = ROW_ID[name]
     if columns:
         wanted = list(dict.fromkeys((key,) + columns))
         df = df.select(*wanted)
+    if where is not None:
+        df = df.where(where)
     if name in COPY_KEYED and not getattr(tables, "keep_repeats", False):
         df = df.dropDuplicates([key])
     return df
