@@ -212,11 +212,19 @@ def fall_to_fall_retention(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
                 (col("retained") / col("base_students")).alias("rate")))
 
 
-def approx_daily_active_students(t, rsd: float = 0.01) -> DataFrame:
-    """Distinct students per login day from mergeable HyperLogLog++ sketches (rsd 1%)."""
+def approx_daily_active_students(t) -> DataFrame:
+    """Distinct students with a login per day.
+
+    Counted exactly in two hash aggregations: (day, student) pairs first, which
+    map-side partial aggregation collapses even for a very busy account, then
+    pairs per day. The work grows with active (day, student) pairs, not with
+    login rows. A HyperLogLog sketch would be smaller still, but it cannot keep
+    every small day within a fixed relative error.
+    """
     lg = t["logins"].select(F.to_date("login_timestamp").alias("activity_date"), "student_id")
-    return lg.groupBy("activity_date").agg(
-        F.approx_count_distinct("student_id", rsd).cast("double").alias("active_students"))
+    pairs = lg.groupBy("activity_date", "student_id").agg()
+    return pairs.groupBy("activity_date").agg(
+        F.count(F.lit(1)).cast("double").alias("active_students"))
 
 
 def approx_risk_score_quantiles(spark: SparkSession, t,
