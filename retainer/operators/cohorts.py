@@ -222,7 +222,7 @@ def approx_daily_active_students(t) -> DataFrame:
     every small day within a fixed relative error.
     """
     lg = t["logins"].select(F.to_date("login_timestamp").alias("activity_date"), "student_id")
-    pairs = lg.groupBy("activity_date", "student_id").agg()
+    pairs = lg.dropDuplicates(["activity_date", "student_id"])
     return pairs.groupBy("activity_date").agg(
         F.count(F.lit(1)).cast("double").alias("active_students"))
 
