@@ -383,3 +383,8 @@ FROM f GROUP BY student_id"""
 STREAM_LATEST_RISK_SCORES_SQL = "WITH " + _LATEST + """
 SELECT student_id, risk_score_id, term_id, score_calculation_date, overall_risk_score,
        risk_category FROM latest"""
+
+DAILY_ACTIVE_STUDENTS_SQL = """
+SELECT CAST(login_timestamp AS DATE) AS activity_date,
+       count(DISTINCT student_id)::DOUBLE AS active_students
+FROM logins GROUP BY 1"""

@@ -46,6 +46,7 @@ STREAM_AND_SUMMARY = [
     ("stream_failing_grade_watch", RS.STREAM_FAILING_GRADE_WATCH_SQL),
     ("stream_latest_risk_scores", RS.STREAM_LATEST_RISK_SCORES_SQL),
     ("warning_summary", FS.WARNING_SUMMARY_SQL),
+    ("approx_daily_active_students", RS.DAILY_ACTIVE_STUDENTS_SQL),
 ]
 
 
