@@ -243,3 +243,23 @@ def match_student_accounts(t) -> DataFrame:
         "advisor_id",
         F.when(col("student_id").isNotNull(), "user_id")
         .when(col("email_student_id").isNotNull(), "email").alias("matched_by"))
+
+
+def lookup_rows(df: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:
+    """Rows of ``df`` whose key appears in ``keys`` (a table of ids or emails), each once."""
+    on = [on] if isinstance(on, str) else on
+    return df.join(keys.select(*on), on, "left_semi")
+
+
+def intervention_catalog(spark, grouped: bool = False) -> DataFrame:
+    """Active intervention templates by category and name, flat or one row per category."""
+    types = intervention_types(spark).where(col("is_active"))
+    flat = types.orderBy("category", "type_name")
+    if not grouped:
+        return flat
+    return (types.groupBy("category")
+            .agg(F.sort_array(F.collect_list(F.struct("type_name", "intervention_type_id",
+                                                      "default_priority",
+                                                      "estimated_duration_minutes")))
+                 .alias("templates"))
+            .orderBy("category"))

@@ -80,3 +80,14 @@ def test_model_bands_on_thresholds(spark):
     df = spark.createDataFrame([(s,) for s in scores], "s double")
     got = [r.b for r in df.select(model_band(F.col("s")).alias("b")).collect()]
     assert got == ["High"] * 4 + ["Medium"] * 2 + ["Low"] * 2
+
+
+def test_catalog_groups_templates_by_category(spark):
+    from retainer.operators.views import intervention_catalog, lookup_rows
+    grouped = {r.category: [t.type_name for t in r.templates]
+               for r in intervention_catalog(spark, grouped=True).collect()}
+    assert grouped["Academic"] == ["Academic Check-In", "Study Skills Workshop", "Tutoring Referral"]
+    assert sum(len(v) for v in grouped.values()) == 6
+    keys = spark.createDataFrame([(1,), (1,), (99,)], "intervention_type_id long")
+    found = lookup_rows(intervention_catalog(spark), keys, "intervention_type_id").collect()
+    assert [r.intervention_type_id for r in found] == [1]
