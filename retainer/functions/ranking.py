@@ -54,21 +54,26 @@ def global_row_number(df: DataFrame, order_value: str, tie_breaker: str,
 
 
 def cumulative_from_top(df: DataFrame, value: str, sums: tuple[str, ...],
-                        low: float = 0.0, high: float = 1.0) -> DataFrame:
-    """For rows with distinct ``value``: running totals of ``sums`` over value >= this one.
+                        low: float = 0.0, high: float = 1.0,
+                        partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """For rows with distinct ``value`` (per partition): running totals of ``sums``
+    over value >= this one within the same partition columns.
 
     Adds ``cum_<name>`` for each summed column.
     """
+    parts = list(partition_cols)
     width = (high - low) / BUCKETS
     b = F.floor((F.col(value) - low) / width).cast("int")
     b = F.lit(BUCKETS - 1) - F.least(F.greatest(b, F.lit(0)), F.lit(BUCKETS - 1))
     keyed = df.withColumn("_bucket", b)
-    totals = keyed.groupBy("_bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[
+    totals = keyed.groupBy(*parts, "_bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
+    before = (Window.partitionBy(*parts).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*parts, "_bucket", *[
         F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums])
-    joined = keyed.join(F.broadcast(offsets), "_bucket")
-    w = (Window.partitionBy("_bucket").orderBy(F.col(value).desc())
+    # At most (partition groups x BUCKETS) rows: a bounded broadcast.
+    joined = keyed.join(F.broadcast(offsets), parts + ["_bucket"])
+    w = (Window.partitionBy(*parts, "_bucket").orderBy(F.col(value).desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(
         *[c for c in df.columns],

@@ -100,22 +100,34 @@ def split_metrics(model_name: str, scored: DataFrame, split: str, threshold: flo
 
 def evaluate(logistic: PipelineModel, forest: PipelineModel, splits: DataFrame,
              with_test: bool = True) -> DataFrame:
-    """Train and validation metrics for both models (and test ones), at the agreed thresholds."""
+    """Train and validation metrics for both models (and test ones), at the agreed thresholds.
+
+    Every (model, split) pair is evaluated in one grouped pass: confusion counts
+    with the pair's threshold (0.35 for the forest's test split, else 0.5) and
+    the exact AUC, both grouped by (model, split).
+    """
     keep = ("student_id", LABEL, "split")
-    parts = []
-    lr_scored = score(logistic, splits, keep)
-    rf_scored = score(forest, splits, keep)
-    for name, scored in (("logistic", lr_scored), ("forest", rf_scored)):
-        parts.append(split_metrics(name, scored.where(col("split") == "train"), "train", 0.5))
-        parts.append(split_metrics(name, scored.where(col("split") == "validation"),
-                                   "validation", 0.5))
-        if with_test:
-            t = 0.35 if name == "forest" else 0.5
-            parts.append(split_metrics(name, scored.where(col("split") == "test"), "test", t))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = (score(logistic, splits, keep).withColumn("model", F.lit("logistic"))
+              .unionByName(score(forest, splits, keep).withColumn("model", F.lit("forest"))))
+    if not with_test:
+        scored = scored.where(col("split") != "test")
+    # One row per student per model, read by the counts and by the AUC: score once.
+    scored = scored.select("model", "split", "score", col(LABEL).alias("label")).persist()
+    thr = F.when((col("model") == "forest") & (col("split") == "test"), 0.35).otherwise(0.5)
+    pos = col("score") >= thr
+    y = col("label") == 1
+    counts = scored.groupBy("model", "split").agg(
+        F.count_if(pos & y).alias("tp"), F.count_if(pos & ~y).alias("fp"),
+        F.count_if(~pos & y).alias("fn"), F.count_if(~pos & ~y).alias("tn"))
+    rates = counts.select("model", "split", *me.rate_columns()).select(
+        "model", "split", "accuracy", "precision", "recall", "f1")
+    auc = me.roc_auc(scored, group=("model", "split"))
+    wide = rates.join(auc, ["model", "split"], "left")
+    stack = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), col(m).cast("double")
+                                         .alias("value"))
+                                for m in ("accuracy", "precision", "recall", "f1", "auc")]))
+    return wide.select("model", "split", stack.alias("r")).select(
+        "model", "split", "r.metric", "r.value")
 
 
 def warn_on_overfit(metrics_rows: list, limit: float = 0.05) -> float | None:

@@ -102,13 +102,8 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
     """
     # One row per distinct score (and group): small, and read twice below.
     g = score_groups(scored, score, label, group).persist()
-    w = (Window.partitionBy(*group).orderBy(col("threshold").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    if not group:
-        above = cumulative_from_top(g, "threshold", ("pos",)).withColumn(
-            "_above", col("cum_pos") - col("pos"))
-    else:
-        above = g.withColumn("_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
+    above = cumulative_from_top(g, "threshold", ("pos",), partition_cols=group).withColumn(
+        "_above", col("cum_pos") - col("pos"))
     agg = above.groupBy(*group).agg(
         F.sum(col("neg") * (col("_above") + col("pos") / 2.0)).alias("_wins"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
