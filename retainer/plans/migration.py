@@ -73,7 +73,8 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
         if target is not None:
             for key in _keys(name):
                 candidates = candidates.join(target.select(*key), list(key), "left_anti")
-        kept = first_inserted(candidates, _keys(name), "_order")
+        kept = first_inserted(candidates, _keys(name), "_order").select(
+            *src[name].columns, "_order")
         loaded = kept.count()
         rejected_rows = tagged.join(kept.select("_order"), "_order", "left_anti")
         rejected_rows = rejected_rows.withColumn("_reasons", F.when(
@@ -91,15 +92,17 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
             if missing.limit(1).count():
                 orphan = True
                 break
-        (rejected_rows.select("_order", col("_reasons").alias("reasons"), *src[name].columns)
-         .write.mode("append").parquet(f"{dest}/_rejected/{name}"))
+        if read - loaded:
+            (rejected_rows.select("_order", col("_reasons").alias("reasons"), *src[name].columns)
+             .write.mode("append").parquet(f"{dest}/_rejected/{name}"))
         if orphan:
             report.append((name, read, 0, read - loaded, "failed"))
             stopped = True
             continue
-        writer = kept.drop("_order").write.mode("append")
-        if name in TERM_PARTITIONED:
-            writer = writer.partitionBy("term_id")
-        writer.parquet(f"{dest}/{name}")
+        if loaded:
+            writer = kept.drop("_order").write.mode("append")
+            if name in TERM_PARTITIONED:
+                writer = writer.partitionBy("term_id")
+            writer.parquet(f"{dest}/{name}")
         report.append((name, read, loaded, read - loaded, "loaded"))
     return spark.createDataFrame(report, REPORT_SCHEMA)

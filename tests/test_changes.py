@@ -122,3 +122,28 @@ def test_record_risk_scores_laws(spark, small_dir):
                .groupBy("student_id").count())
     assert current.where(F.col("count") != 1).count() == 0
     assert out.select("risk_score_id").distinct().count() == out.count()
+
+
+def test_migration_rerun_leaves_tables_unchanged(spark, data_root, tmp_path):
+    from retainer.plans.migration import ORDER, migrate_tables
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    dest = str(tmp_path / "dest")
+    first = {r.table_name: r for r in migrate_tables(spark, t, dest).collect()}
+
+    def snapshot():
+        out = {}
+        for name in ORDER:
+            try:
+                df = spark.read.parquet(f"{dest}/{name}")
+            except Exception:
+                continue
+            out[name] = sorted(tuple(str(v) for v in r) for r in df.collect())
+        return out
+
+    before = snapshot()
+    second = {r.table_name: r for r in migrate_tables(spark, t, dest).collect()}
+    assert snapshot() == before
+    for name, r in first.items():
+        if r.status == "loaded" and name != "intervention_types":
+            assert r.rows_loaded + r.rows_rejected == r.rows_read
+            assert second[name].rows_loaded == 0
