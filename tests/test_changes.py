@@ -147,3 +147,18 @@ def test_migration_rerun_leaves_tables_unchanged(spark, data_root, tmp_path):
         if r.status == "loaded" and name != "intervention_types":
             assert r.rows_loaded + r.rows_rejected == r.rows_read
             assert second[name].rows_loaded == 0
+
+
+def test_warnings_become_pending_interventions_with_new_ids(spark, small_dir):
+    from retainer.operators import warnings as wa
+    t = load_tables(spark, small_dir)
+    warnings = wa.student_warnings(wa.warning_profiles(t))
+    out = ch.warnings_to_interventions(t, warnings, AS_OF).toPandas()
+    advised = {r.student_id for r in t["students"].where(F.col("primary_advisor_id").isNotNull())
+               .select("student_id").collect()}
+    expected = warnings.where(F.col("student_id").isin(list(advised))).count()
+    assert len(out) == expected
+    existing = {r.intervention_id for r in t["interventions"].select("intervention_id").collect()}
+    assert out["intervention_id"].is_unique and not (set(out["intervention_id"]) & existing)
+    assert set(out["status"]) == {"Pending"} and set(out["method"]) == {"In-person"}
+    assert set(out["priority"]) <= {"Critical", "High", "Medium"}
