@@ -162,3 +162,23 @@ def test_warnings_become_pending_interventions_with_new_ids(spark, small_dir):
     assert out["intervention_id"].is_unique and not (set(out["intervention_id"]) & existing)
     assert set(out["status"]) == {"Pending"} and set(out["method"]) == {"In-person"}
     assert set(out["priority"]) <= {"Critical", "High", "Medium"}
+
+
+def test_provision_accounts_matches_pandas(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    t = load_tables(spark, d)
+    got = ch.provision_accounts(t["students"], t["advisors"]).toPandas()
+    students = pd.read_parquet(os.path.join(d, "students.parquet"))
+    advisors = pd.read_parquet(os.path.join(d, "advisors.parquet"))
+
+    def norm(e):
+        return e.strip(" ").lower()
+
+    existing = {norm(e) for e in advisors["email"]}
+    existing |= {norm(e) for e in students.loc[students["user_id"].notna(), "email"]}
+    pending = students[students["user_id"].isna()].assign(key=lambda x: x["email"].map(norm))
+    want = pending[~pending["key"].isin(existing)].groupby("key")["student_id"].min()
+    assert dict(zip(got["email"], got["student_id"])) == want.to_dict()
+    taken = set(students["user_id"].dropna()) | set(advisors["user_id"])
+    assert got["user_id"].is_unique and not (set(got["user_id"]) & taken)
+    assert set(got["role"]) <= {"student"}
