@@ -182,3 +182,13 @@ def test_provision_accounts_matches_pandas(spark, data_root):
     taken = set(students["user_id"].dropna()) | set(advisors["user_id"])
     assert got["user_id"].is_unique and not (set(got["user_id"]) & taken)
     assert set(got["role"]) <= {"student"}
+
+
+def test_intervention_statistics_on_an_empty_period(spark, small_dir):
+    from retainer.operators.interventions import intervention_statistics
+    t = load_tables(spark, small_dir)
+    r = intervention_statistics(t, dt.datetime(2030, 1, 1), dt.datetime(2030, 2, 1)).first()
+    assert (r.total, r.completed, r.scheduled, r.in_progress, r.cancelled, r.unique_students) == \
+        (0, 0, 0, 0, 0, 0)
+    assert r.avg_rating is None and r.avg_duration is None
+    assert r.success_rate == 0.0 and r.completion_rate == 0.0
