@@ -192,3 +192,24 @@ def test_intervention_statistics_on_an_empty_period(spark, small_dir):
         (0, 0, 0, 0, 0, 0)
     assert r.avg_rating is None and r.avg_duration is None
     assert r.success_rate == 0.0 and r.completion_rate == 0.0
+
+
+def test_delivery_results_update_sent_and_failed_messages(spark):
+    from retainer.operators import outbox as ob
+    # Queue rows and delivery outcomes are made up for the test.
+    queue = spark.createDataFrame(
+        [("reminder", 1, "a@x.edu", 4, "Pending", 0), ("reminder", 2, "bad", 4, "Pending", 2),
+         ("reminder", 3, "c@x.edu", 4, "Pending", 0)],
+        "message_kind string, related_id long, to_email string, priority int, status string, "
+        "retry_count int")
+    results = spark.createDataFrame(
+        [("reminder", 1, True, None, AS_OF), ("reminder", 2, False, "invalid", AS_OF)],
+        "message_kind string, related_id long, success boolean, error string, "
+        "attempted_at timestamp_ntz")
+    out = {r.related_id: r for r in ob.apply_delivery_results(queue, results).collect()}
+    assert out[1].status == "Sent" and out[1].sent_at == AS_OF and out[1].retry_count == 0
+    assert out[2].status == "Pending" and out[2].retry_count == 3 and out[2].error_message == "invalid"
+    assert out[3].status == "Pending" and out[3].sent_at is None
+    batch = ob.next_outbox_batch(ob.apply_delivery_results(queue, results).withColumn(
+        "created_at", F.lit(AS_OF).cast("timestamp_ntz")))
+    assert [r.related_id for r in batch.collect()] == [3]
