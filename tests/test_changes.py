@@ -213,3 +213,22 @@ def test_delivery_results_update_sent_and_failed_messages(spark):
     batch = ob.next_outbox_batch(ob.apply_delivery_results(queue, results).withColumn(
         "created_at", F.lit(AS_OF).cast("timestamp_ntz")))
     assert [r.related_id for r in batch.collect()] == [3]
+
+
+def test_unread_top_five_and_mark_read(spark):
+    from retainer.operators import outbox as ob
+    # Notification rows are made up for the test; user 1 is very busy.
+    rows = [(i, 1, i, False, dt.datetime(2024, 11, 1) + dt.timedelta(hours=i), None)
+            for i in range(1, 200)]
+    rows += [(500, 2, 500, False, None, None), (501, 2, 501, True, AS_OF, AS_OF)]
+    n = spark.createDataFrame(rows, "notification_id long, user_id long, related_entity_id long, "
+                                    "is_read boolean, created_at timestamp_ntz, "
+                                    "read_at timestamp_ntz")
+    out = {r.user_id: r for r in ob.unread_notifications(n).collect()}
+    assert out[1].unread_count == 199 and list(out[1].newest) == [199, 198, 197, 196, 195]
+    assert out[2].unread_count == 1 and list(out[2].newest) == [500]
+    receipts = spark.createDataFrame([(199, AS_OF), (199, AS_OF - dt.timedelta(days=1))],
+                                     "notification_id long, read_at timestamp_ntz")
+    marked = {r.notification_id: r for r in ob.mark_notifications_read(n, receipts).collect()}
+    assert marked[199].is_read and marked[199].read_at == AS_OF - dt.timedelta(days=1)
+    assert not marked[198].is_read and marked[501].read_at == AS_OF
