@@ -7,9 +7,12 @@ Each takes a session and the folder holding ``documents``, ``labels``, ``pages``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retainer.llm import exact_duplicates as exact
-from retainer.llm import mixing, urls
+from retainer.llm import mixing, neighbours, pieces, quality, urls
+from retainer.llm import near_duplicates as near
+from retainer.llm import secrets as secret_spans
 
 #: Hosts and paths with a fixed verdict.
 URL_RULES = [
@@ -40,3 +43,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by the URL rules and its host's reputation."""
     return urls.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of passwords, keys and tokens in every document."""
+    return secret_spans.find_secrets(read(spark, folder, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of near-duplicate documents and which document of each is kept."""
+    return near.near_duplicates(read(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under trusted text, and whether it is kept."""
+    return quality.judge_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return pieces.encode_pieces(read(spark, folder, "documents"))
