@@ -4,7 +4,7 @@ Documents with equal shingle sets are one class and are compared once. In each
 band's bucket all classes are first compared with the smallest id, which joins
 large groups of copies at linear cost. Only classes that are still in different
 components, yet share a bucket, are then compared with each other; so no link that
-could join two components is left out, and pairs within a component are never made.
+joins two components is left out, and pairs within a component are never made.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ WORDS, SIMILARITY = 5, 0.75
 BANDS, ROWS = 45, 5
 #: Pairs with fewer equal minima are five standard deviations below the similarity asked for.
 LEAST_AGREEMENT = 0.6
+#: Buckets with at most so many pairs to compare are joined as pairs; larger ones are compared in
+#: blocks of texts, which hand on only the links that join components.
+SMALL_BUCKET, BLOCK = 200, 4000
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _TERMS = _SEEDS[::2] | np.uint32(1), _SEEDS[1::2]
@@ -93,6 +96,11 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b"])
 
 
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return stored(docs.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
+                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+
+
 def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the (a, b) pairs of class ids whose full sets are similar enough."""
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -104,30 +112,84 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
                             >= round(100 * SIMILARITY) * F.greatest("n_shingles_a", "n_shingles_b"))
                     .select("a", "b", "signature_a", "signature_b")
                     .mapInArrow(_likely, "a long, b long"), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
-                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = _shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
     return stored(likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
                   .filter(100 * shared >= round(100 * SIMILARITY) * union).select("a", "b"), "links")
 
 
-def _across_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, without those of the bucket's hub."""
-    found = components(links)
-    placed = stored(members.join(found, members.doc_id == found.id, "left")
-                    .select("key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")),
+def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that still span components; a stranger isn't in its hub's component.
+
+    Each has how many members and strangers its bucket has.
+    """
+    found = stored(components(links), "components")
+    hubs = found.select(F.col("id").alias("hub"), F.col("component").alias("_core"))
+    placed = stored(buckets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(hubs, "hub", "left")
+                    .select("key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+                            (F.coalesce("component", "doc_id") != F.coalesce("_core", "hub")).alias("stranger")),
                     "bucket-members")
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("key"))
-    open_rows = placed.filter("doc_id != hub").join(mixed, "key", "left_semi")
-    parts = open_rows.select("key", "component").distinct()
-    part_pairs = (parts.withColumnRenamed("component", "one").join(
-                  parts.withColumnRenamed("component", "two"), "key").filter("one < two"))
-    rows = open_rows.select("key", "component", "doc_id")
-    return (part_pairs.join(rows.toDF("key", "one", "a"), ["key", "one"])
-            .join(rows.toDF("key", "two", "b"), ["key", "two"]).select("a", "b"))
+    sizes = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.count_if("stranger").alias("strangers"))
+             .filter("strangers > 0 and members > 2"))
+    return stored(placed.filter("doc_id != hub").drop("hub").join(sizes, "key"), "open-buckets")
+
+
+def _pairs_across(rows: DataFrame) -> DataFrame:
+    """All pairs of a stranger and a member of another component in the same bucket."""
+    strangers = rows.filter("stranger").select("key", F.col("doc_id").alias("a"), F.col("component").alias("one"))
+    others = rows.select("key", F.col("doc_id").alias("b"), F.col("component").alias("two"), "stranger")
+    return (strangers.join(others, "key").filter("one != two and (a < b or not stranger)")
+            .select("a", "b").distinct())
+
+
+def _joining_links(strangers: pa.Table, others: pa.Table) -> pa.Table:
+    """Similar pairs that join components, as few as do so, from two blocks of a bucket."""
+    found = []
+    if len(strangers) and len(others):
+        sets = others.column("shingles").combine_chunks()
+        start = np.asarray(sets.offsets)[:-1] - sets.offsets[0].as_py()
+        known, place = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+        sizes = np.asarray(sets.value_lengths())
+        ids, parts = others.column("doc_id").to_pylist(), others.column("component").to_pylist()
+        parent: dict[int, int] = {}
+
+        def root(part: int) -> int:
+            while part in parent:
+                part = parent[part]
+            return part
+
+        for doc, part, shingles in zip(*(strangers.column(c) for c in ("doc_id", "component", "shingles")),
+                                       strict=True):
+            own = np.asarray(shingles.values)
+            marked = np.isin(known, own, assume_unique=True)
+            shared = np.add.reduceat(marked[place], start, dtype=np.int64)
+            similar = 100 * shared >= round(100 * SIMILARITY) * (sizes + len(own) - shared)
+            for i in np.flatnonzero(similar):
+                one, two = root(part.as_py()), root(parts[i])
+                if one != two:
+                    parent[one] = two
+                    found.append((doc.as_py(), ids[i]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                     "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _links_across(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between components in large buckets, compared in blocks of at most about BLOCK texts."""
+    sets = _shingle_sets(docs, rows.select("doc_id").distinct())
+    rows = rows.join(sets, "doc_id").withColumns({
+        "ones": F.ceil(F.col("strangers") / BLOCK), "twos": F.ceil(F.col("members") / BLOCK)})
+
+    def blocks(df: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("doc_id"), own_count))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)))
+                .select("key", "one", "two", "doc_id", "component", "shingles")
+                .toDF("key", "one", "two", "doc_id", "component", "shingles"))  # columns of its own
+
+    key = ["key", "one", "two"]
+    return stored(blocks(rows.filter("stranger"), "one", "ones", "two", "twos").groupBy(*key)
+                  .cogroup(blocks(rows, "two", "twos", "one", "ones").groupBy(*key))
+                  .applyInArrow(_joining_links, "a long, b long"), "links-across")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,8 +223,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                                           F.col("class_id").alias("b"))
     to_hub = _confirmed(docs, classes, buckets.filter("doc_id != hub")
                         .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    across = stored(_across_components(buckets, to_hub).distinct(), "pairs-across")
-    links = to_hub if across.isEmpty() else to_hub.union(_confirmed(docs, classes, across))
+    rows = _open_buckets(buckets, to_hub)
+    small = F.col("strangers") * F.col("members") <= SMALL_BUCKET
+    links = (to_hub.union(_confirmed(docs, classes, _pairs_across(rows.filter(small))))
+             .union(_links_across(docs, rows.filter(~small))))
 
     found = components(links.union(copies))
     component = F.coalesce("component", "doc_id")
