@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.llm import exact_duplicates as exact
-from retainer.llm import mixing, neighbours, pieces, quality, urls
+from retainer.llm import mixing, neighbours, passages, pieces, quality, urls
 from retainer.llm import near_duplicates as near
 from retainer.llm import secrets as secret_spans
 
@@ -68,3 +68,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return pieces.encode_pieces(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that recur in the corpus."""
+    return passages.remove_repeated_passages(read(spark, folder, "documents")).drop("kept_text")
