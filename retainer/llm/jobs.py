@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.llm import exact_duplicates as exact
-from retainer.llm import mixing, neighbours, passages, pieces, quality, urls
+from retainer.llm import language_model, mixing, neighbours, passages, pieces, quality, urls
 from retainer.llm import near_duplicates as near
 from retainer.llm import secrets as secret_spans
 
@@ -73,3 +73,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that recur in the corpus."""
     return passages.remove_repeated_passages(read(spark, folder, "documents")).drop("kept_text")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under an attention model and under word counts."""
+    return language_model.score_texts(read(spark, folder, "documents"))
