@@ -44,10 +44,10 @@ class Attention:
         draw = np.random.default_rng(seed)
         shapes = {"token": (classes, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
                   "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, HIDDEN),
-                  "out": (HIDDEN, classes)}
+                  "out": (HIDDEN + 1, classes)}
         self.w = {name: (draw.normal(size=shape) / np.sqrt(shape[0] if name not in ("token", "place") else 4)
                          ).astype(np.float32) for name, shape in shapes.items()}
-        self.w |= {"mix_bias": np.zeros(HIDDEN, np.float32), "out_bias": np.zeros(classes, np.float32)}
+        self.w["mix_bias"] = np.zeros(HIDDEN, np.float32)
         later = np.arange(WINDOW)[None] > np.arange(CONTEXT, WINDOW)[:, None]
         self.mask = np.where(later, np.float32(-1e4), np.float32(0))
 
@@ -63,14 +63,14 @@ class Attention:
         np.exp(share, out=share)
         share /= share @ np.ones((WINDOW, 1), np.float32)
         both = np.concatenate([own, share @ value], 2)
-        hidden = np.tanh(both @ w["mix"] + w["mix_bias"])
-        logits = hidden.reshape(-1, HIDDEN) @ w["out"] + w["out_bias"]
+        hidden = np.ones((*both.shape[:2], HIDDEN + 1), np.float32)  # the last one carries the bias
+        np.tanh(both @ w["mix"] + w["mix_bias"], out=hidden[..., :-1])
+        logits = hidden.reshape(-1, HIDDEN + 1) @ w["out"]
         return x, query, key, value, share, both, hidden, logits
 
     def log_p(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; 0 where it is PAD."""
         logits = self._forward(inputs)[-1]
-        np.minimum(logits, BOUND, out=logits)
         logits[:, PAD] = -1e4  # never follows
         chosen = logits[np.arange(len(logits)), targets.ravel()]
         np.exp(logits, out=logits)
@@ -91,9 +91,9 @@ class Attention:
         loss = float(-(np.log(p[rows, goal] + 1e-30) * real).sum() / n)
         p[rows, goal] -= 1
         p *= (real / n)[:, None]
-        flat = hidden.reshape(-1, HIDDEN)
-        grad = {"out": flat.T @ p, "out_bias": p.sum(axis=0)}
-        inner = ((p @ w["out"].T) * (1 - flat ** 2)).astype(np.float32)
+        flat = hidden.reshape(-1, HIDDEN + 1)
+        grad = {"out": flat.T @ p}
+        inner = ((p @ w["out"].T) * (1 - flat ** 2)).astype(np.float32)[:, :-1]
         grad |= {"mix": both.reshape(-1, 2 * WIDTH).T @ inner, "mix_bias": inner.sum(axis=0)}
         d_both = (inner @ w["mix"].T).reshape(both.shape)
         d_own, d_seen = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
@@ -116,8 +116,8 @@ class Attention:
               seed: int = 2) -> "Attention":
         """Adam over random windows of ``texts``, with a rate that falls to zero."""
         inputs, targets, _ = windows(texts)
-        seen = np.bincount(targets.ravel(), minlength=len(self.w["out_bias"])) + 0.5
-        self.w["out_bias"] = np.log(seen / seen.sum()).astype(np.float32)
+        seen = np.bincount(targets.ravel(), minlength=self.w["out"].shape[1]) + 0.5
+        self.w["out"][-1] = np.log(seen / seen.sum())
         first = {k: np.zeros_like(v) for k, v in self.w.items()}
         second = {k: np.zeros_like(v) for k, v in self.w.items()}
         draw = np.random.default_rng(seed)
@@ -128,4 +128,5 @@ class Attention:
                 second[k] += 0.01 * (g * g - second[k])
                 size = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8
                 self.w[k] -= (rate * (1 - step / (steps + 1)) * first[k] / (1 - 0.9 ** step) / size).astype(np.float32)
+            np.clip(self.w["out"][:-1], -1, 1, out=self.w["out"][:-1])  # so that no power overflows
         return self
