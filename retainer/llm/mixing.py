@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, passes: int = 3, weight: Column | None = None,
     copies = (served.filter("size > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
               .select("size", F.lit(0).alias("queue"), place_in_queue(F.col("copy")).alias("at"),
-                      F.least(slices, F.lit(SLICES - 1)).alias("slice")))
+                      F.least(slices, F.lit(32 * SLICES)).alias("slice")))
     budget = served.agg(F.sum("size")).first()[0] or 0
     last = (running_total(copies, ["queue"], "slice", ["at"], "size", "total")
             .filter(F.col("total") <= budget).agg(F.max("at"))).first()[0]
