@@ -86,7 +86,8 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None) -> DataFrame
 
     Returns one row per input row: doc_id, keep_id, group_size, kept,
     text_sha256 and the locators of the row and of the row that stays.
-    ``digest`` replaces the SHA-256 of the normalised text as the state's key.
+    ``digest`` replaces the SHA-256 of the normalised text as the state's key; it must
+    be the same for equal texts and never null.
     """
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame(

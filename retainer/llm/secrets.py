@@ -27,6 +27,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"secret|token|passw|api.?key|access|auth|bearer|credential|private|signature",
                         re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 #: Characters after a sensitive word in which candidates begin, and before one that are its context.
 REACH, CONTEXT = 48, 400
 #: A candidate is novel if it adds this many bytes for each of its characters.
@@ -66,7 +67,7 @@ def novel_strings(text: str, known: list[tuple[int, int, int]],
             if start > word.end() + REACH:
                 break
             value = m[0]
-            if (start <= seen or value.isalpha() or value.isdigit()
+            if (start <= seen or not _MIXED.match(value)
                     or any(a < m.end() and start < b for a, _, b in known)):
                 continue
             seen = start
