@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment(value: dt.datetime) -> Column:
+    """A zoneless timestamp, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def flag(predicate: Column) -> Column:
     """1 when the predicate holds, else 0 (NULL counts as not holding)."""
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))

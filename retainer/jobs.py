@@ -468,10 +468,13 @@ def sampled_shap_contributions(spark, data_dir) -> DataFrame:
 
 
 def model_bundle_roundtrip(spark, data_dir) -> DataFrame:
-    from retainer.learning.train import load_bundle, score
-    from retainer.plans.training import ensure_bundle
+    """Scores of the model in memory and of the same model saved and loaded again."""
+    from retainer.learning.train import load_bundle, save_bundle, score
+    from retainer.plans.training import ensure_bundle, new_run, run_folder
     t = _t(spark, data_dir)
-    model, meta, path = ensure_bundle(spark, t, data_dir)
+    model, meta, _ = ensure_bundle(spark, t, data_dir)
+    path = f"{new_run(run_folder(spark, data_dir))}/copy"
+    save_bundle(spark, path, model, meta)
     features = ft.build_feature_table(t)
     before = score(model, features).withColumnRenamed("score", "score_before")
     reloaded, meta2 = load_bundle(spark, path)
@@ -505,9 +508,18 @@ def _composite_batch(t):
 
 
 def record_risk_scores(spark, data_dir) -> DataFrame:
+    """The score history with this term's composite scores, written as a new snapshot."""
+    import hashlib
+
+    from retainer.config import DEFAULT
     from retainer.operators.changes import record_risk_scores as record
+    from retainer.operators.changes import write_snapshot
+    from retainer.session import scratch_path
     t = _t(spark, data_dir)
-    return record(t["risk_scores"], _composite_batch(t))
+    history = record(t["risk_scores"], _composite_batch(t))
+    root = scratch_path(spark, "risk_scores", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    path = write_snapshot(history, root, DEFAULT.as_of_date.isoformat())
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def audit_records(spark, data_dir) -> DataFrame:
@@ -555,8 +567,7 @@ def build_alert_outbox(spark, data_dir) -> DataFrame:
     from retainer.operators.outbox import build_alert_outbox as build
     t = _t(spark, data_dir)
     f = ft.build_feature_table(t)
-    alerts = al.rule_based_risk_alerts(t, f)
-    return build(t, alerts, f)
+    return build(t, al.composite_alerts(t, f), f)
 
 
 def next_outbox_batch(spark, data_dir) -> DataFrame:
@@ -570,7 +581,7 @@ def advisor_weekly_digest(spark, data_dir) -> DataFrame:
     from retainer.config import DEFAULT
     from retainer.operators.outbox import advisor_weekly_digest as digest
     t = _t(spark, data_dir)
-    alerts = al.rule_based_risk_alerts(t, ft.build_feature_table(t))
+    alerts = al.composite_alerts(t, ft.build_feature_table(t))
     end = DEFAULT.as_of
     return digest(t, iv.overdue_interventions(t), alerts, end - dt.timedelta(days=7), end)
 
@@ -585,16 +596,24 @@ def warning_digest(spark, data_dir) -> DataFrame:
 # --- streams -------------------------------------------------------------------------------------
 
 # Layout version of the stream state and tables; a new layout starts fresh folders.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
-def _stream_paths(spark, data_dir, name):
+def _stream(spark, data_dir, source, name):
+    """The source table as a stream, and folders for its results and state.
+
+    State belongs to one version of the source's files, so a replaced table starts anew.
+    """
     import hashlib
 
     from retainer.session import scratch_path
+    from retainer.sources.tables import table_path
+    from retainer.streaming import feeds as fd
+    table = _t(spark, data_dir)[source]
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = scratch_path(spark, "streams", STREAM_LAYOUT, tag, name)
-    return f"{root}/table", f"{root}/checkpoint"
+    root = scratch_path(spark, "streams", STREAM_LAYOUT, tag, name, fd.version(table))
+    stream = fd.table_feed(spark, table_path(data_dir, source, "parquet"), table.schema, files_per_trigger=1)
+    return stream, f"{root}/table", f"{root}/checkpoint"
 
 
 def _drain(query) -> None:
@@ -605,9 +624,7 @@ def _drain(query) -> None:
 
 def stream_login_activity(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
-    schema = _t(spark, data_dir)["logins"].schema
-    table, ckpt = _stream_paths(spark, data_dir, "login_activity")
-    stream = fd.feed(spark, data_dir, "logins.parquet", schema, files_per_trigger=1)
+    stream, table, ckpt = _stream(spark, data_dir, "logins", "login_activity")
     _drain(fd.run(fd.login_activity(stream), table, ckpt))
     return fd.read_keyed_table(spark, table, fd.LOGIN_KEYS).select(
         "student_id", "activity_date", "sessions", "minutes", "first_login", "last_login")
@@ -616,17 +633,14 @@ def stream_login_activity(spark, data_dir) -> DataFrame:
 def stream_failing_grade_watch(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
     t = _t(spark, data_dir)
-    table, ckpt = _stream_paths(spark, data_dir, "failing_grades")
-    stream = fd.feed(spark, data_dir, "grades.parquet", t["grades"].schema, files_per_trigger=1)
+    stream, table, ckpt = _stream(spark, data_dir, "grades", "failing_grades")
     _drain(fd.run(fd.failing_by_enrollment(stream, t["enrollments"]), table, ckpt))
     return fd.failing_grade_summary(fd.read_keyed_table(spark, table, fd.GRADE_KEYS))
 
 
 def stream_latest_risk_scores(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
-    schema = _t(spark, data_dir)["risk_scores"].schema
-    table, ckpt = _stream_paths(spark, data_dir, "latest_scores")
-    stream = fd.feed(spark, data_dir, "risk_scores.parquet", schema, files_per_trigger=1)
+    stream, table, ckpt = _stream(spark, data_dir, "risk_scores", "latest_scores")
     _drain(fd.run(fd.newest_current_scores(stream), table, ckpt))
     return fd.read_keyed_table(spark, table, fd.SCORE_KEYS).select(
         "student_id", "risk_score_id", "term_id", "score_calculation_date", "overall_risk_score",

@@ -81,7 +81,10 @@ def _block_neighbours(k: int):
         cx = np.stack(c["features"].to_numpy())
         qid = q["row_id"].to_numpy()
         cid = c["row_id"].to_numpy()
-        d2 = ((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
+        # A few queries at a time: their differences to all candidates take about 64 MB.
+        step = max(1, 8_000_000 // cx.size)
+        d2 = np.concatenate([((qx[i:i + step, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
+                             for i in range(0, len(qx), step)])
         d2[qid[:, None] == cid[None, :]] = np.inf
         kk = min(k, len(cid))
         idx = np.argsort(d2, axis=1, kind="stable")[:, :kk]

@@ -20,7 +20,8 @@ def recommendations(features: DataFrame, score: str = "computed_overall_risk",
         col(score), cfg.high_threshold).alias("recommendations"))
 
 
-def _composite_alert_rows(t, features: DataFrame, cfg: RetentionConfig) -> DataFrame:
+def composite_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Students at or above the high threshold of the composite score, unranked."""
     high = features.where(col("computed_overall_risk") >= cfg.high_threshold).select(
         "student_id", col("computed_overall_risk").alias("_score"),
         F.array_join(rules.recommendations_column(col("computed_overall_risk"),
@@ -40,7 +41,7 @@ def _alert_order() -> list:
 
 def rule_based_risk_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """This term's students at or above the high threshold of the composite score, ranked."""
-    rows = _composite_alert_rows(t, features, cfg)
+    rows = composite_alerts(t, features, cfg)
     return position_by_sort(rows, _alert_order(), "rank").select(
         "rank", "student_id", "banner_id", "student_name", "email", "risk_score",
         "recommendations", "alert_date", "alert_type")
@@ -49,7 +50,7 @@ def rule_based_risk_alerts(t, features: DataFrame, cfg: RetentionConfig = DEFAUL
 def top_risk_students(t, features: DataFrame, k: int = 5,
                       cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """The k highest composite alerts: a distributed top-k, then numbering k rows."""
-    top = _composite_alert_rows(t, features, cfg).orderBy(*_alert_order()).limit(k)
+    top = composite_alerts(t, features, cfg).orderBy(*_alert_order()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*_alert_order())).cast("int").alias("rank"),
                       "student_id", "student_name", "risk_score")
 

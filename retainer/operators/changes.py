@@ -9,12 +9,15 @@ table's current maximum and the batch's own keys, so they are deterministic.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, INTERVENTION_TEMPLATES, RetentionConfig
 from retainer.functions import model_band
+from retainer.functions.columns import moment
+from retainer.session import path_exists
 
 col = F.col
 HISTORY_COLUMNS = (
@@ -26,15 +29,25 @@ HISTORY_COLUMNS = (
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+[.][a-zA-Z]{2,}$"
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+_ts = moment
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: str) -> str:
-    """Write a snapshot once under ``root/batch=<id>``; a rerun of the same batch is a no-op."""
-    path = f"{root.rstrip('/')}/batch={batch_id}"
-    df.write.mode("ignore").parquet(path)
-    return path
+    """Write a snapshot below ``root/batch=<id>`` unless its rows are there already.
+
+    The folder is named for the rows' content. A folder without Spark's success
+    marker is left from a stopped write; the next free name is then used, so a rerun
+    always ends with a complete snapshot. Returns its path.
+    """
+    n, content = df.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0))).first()
+    base = f"{root.rstrip('/')}/batch={batch_id}/content={n}.{content & (1 << 64) - 1:016x}"
+    for attempt in itertools.count():
+        path = f"{base}.{attempt}"
+        if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+            return path
+        if not path_exists(df.sparkSession, path):
+            df.write.parquet(path)
+            return path
 
 
 # --- risk score history ------------------------------------------------------------------------

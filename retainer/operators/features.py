@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import flag, ratio
-from retainer.sources.tables import distinct_rows
+from retainer.functions.columns import moment, small_side
+from retainer.sources.tables import TableSet, distinct_rows
 
 col = F.col
 
@@ -32,6 +33,17 @@ def _term_enrollments(t: Mapping[str, DataFrame], terms: list[int]) -> DataFrame
             .where(F.col("term_id").isin(terms)))
 
 
+def _of_terms(t: TableSet, terms: list[int]) -> TableSet:
+    """``t`` with the feeds narrowed to enrollments of ``terms``.
+
+    Feeds cover many terms, so the others' rows go before repeats are removed and
+    anything is shuffled.
+    """
+    wanted = small_side(t["enrollments"].where(F.col("term_id").isin(terms)).select("enrollment_id"))
+    return t.with_frames(**{name: t[name].join(wanted, "enrollment_id", "left_semi")
+                            for name in ("grades", "attendance", "logins")})
+
+
 # --- per-enrollment reductions of the feed tables -------------------------------------------
 
 def grades_by_enrollment(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,6 +103,7 @@ def enrollment_aggregates(t: Mapping[str, DataFrame], cfg: RetentionConfig = DEF
 
 def grade_aggregates(t: Mapping[str, DataFrame], cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """Current- and previous-term grade sums per student."""
+    t = _of_terms(t, [cfg.term - 1, cfg.term])
     g = grades_by_enrollment(t).join(_term_enrollments(t, [cfg.term - 1, cfg.term]),
                                      "enrollment_id")
     cur = F.col("term_id") == cfg.term
@@ -115,6 +128,7 @@ def grade_aggregates(t: Mapping[str, DataFrame], cfg: RetentionConfig = DEFAULT)
 
 
 def attendance_aggregates(t: Mapping[str, DataFrame], cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    t = _of_terms(t, [cfg.term])
     a = attendance_by_enrollment(t).join(_term_enrollments(t, [cfg.term]), "enrollment_id")
     return a.groupBy("student_id").agg(
         F.sum("a_present").alias("att_present"), F.sum("a_rows").alias("att_rows"))
@@ -200,7 +214,7 @@ def attendance_columns() -> list:
 
 def login_columns(cfg: RetentionConfig = DEFAULT) -> list:
     total = F.coalesce(F.col("login_rows"), F.lit(0)).cast("long")
-    days = F.timestamp_diff("DAY", F.col("last_login"), F.lit(cfg.as_of).cast("timestamp_ntz"))
+    days = F.timestamp_diff("DAY", F.col("last_login"), moment(cfg.as_of))
     return [
         total.alias("total_logins"),
         (total / F.lit(cfg.weeks_per_term)).alias("logins_per_week"),
@@ -269,6 +283,7 @@ def student_aggregates(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     once: one shuffle of small partial aggregates instead of one per source.
     """
     cur_t, prev_t = cfg.term, cfg.term - 1
+    t = _of_terms(t, [prev_t, cur_t])
     g = grades_by_enrollment(t)
     a = attendance_by_enrollment(t)
     lg = logins_by_enrollment(t)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import full_name, priority_rank, ratio
+from retainer.functions.columns import moment
 from retainer.operators.views import intervention_types, latest_risk_score, position_by_sort
 from retainer.sources.tables import distinct_rows
 
@@ -16,13 +17,21 @@ col = F.col
 OPEN_STATUSES = ("Scheduled", "In Progress")
 
 
+def _rows(t, *columns: str, advisor_id: int | None = None) -> DataFrame:
+    """Interventions, of one advisor if given."""
+    where = None if advisor_id is None else col("advisor_id") == advisor_id
+    if columns and advisor_id is not None:
+        columns = (*columns, "advisor_id")
+    return distinct_rows(t, "interventions", *columns, where=where)
+
+
 def _names(t) -> DataFrame:
     return t["students"].select("student_id", full_name().alias("student_name"))
 
 
-def pending_interventions(t) -> DataFrame:
+def pending_interventions(t, advisor_id: int | None = None) -> DataFrame:
     """Open interventions with the student's newest current score, most urgent first."""
-    i = distinct_rows(t, "interventions").where(col("status").isin(*OPEN_STATUSES))
+    i = _rows(t, advisor_id=advisor_id).where(col("status").isin(*OPEN_STATUSES))
     latest = latest_risk_score(t).select(
         "student_id", col("overall_risk_score").alias("risk_score"), "risk_category")
     rows = i.join(_names(t), "student_id").join(latest, "student_id", "left")
@@ -33,9 +42,10 @@ def pending_interventions(t) -> DataFrame:
         "scheduled_date", "risk_score", "risk_category")
 
 
-def overdue_interventions(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+def overdue_interventions(t, cfg: RetentionConfig = DEFAULT,
+                          advisor_id: int | None = None) -> DataFrame:
     today = F.lit(cfg.as_of_date)
-    i = distinct_rows(t, "interventions").where(
+    i = _rows(t, advisor_id=advisor_id).where(
         (col("status") == "Scheduled") & col("scheduled_date").isNotNull()
         & (F.to_date("scheduled_date") < today))
     return i.join(_names(t), "student_id").select(
@@ -43,9 +53,10 @@ def overdue_interventions(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
         F.datediff(today, F.to_date("scheduled_date")).cast("int").alias("days_overdue"))
 
 
-def follow_ups_due(t, cfg: RetentionConfig = DEFAULT, days: int = 7) -> DataFrame:
+def follow_ups_due(t, cfg: RetentionConfig = DEFAULT, days: int = 7,
+                   advisor_id: int | None = None) -> DataFrame:
     due = F.date_add(F.lit(cfg.as_of_date), days)
-    i = distinct_rows(t, "interventions").where(
+    i = _rows(t, advisor_id=advisor_id).where(
         (col("status") == "Completed") & col("follow_up_required")
         & col("follow_up_date").isNotNull() & (col("follow_up_date") <= due))
     return i.join(_names(t), "student_id").select(
@@ -56,11 +67,9 @@ def intervention_statistics(t, start: dt.datetime = dt.datetime(2024, 1, 1),
                             end: dt.datetime = dt.datetime(2024, 11, 15),
                             advisor_id: int | None = None) -> DataFrame:
     """One row of totals for interventions created within [start, end], both inclusive."""
-    i = distinct_rows(t, "interventions").where(
-        col("created_at").between(F.lit(start).cast("timestamp_ntz"),
-                                  F.lit(end).cast("timestamp_ntz")))
-    if advisor_id is not None:
-        i = i.where(col("advisor_id") == advisor_id)
+    i = _rows(t, advisor_id=advisor_id).where(
+        col("created_at").between(moment(start),
+                                  moment(end)))
     s = col("status")
     agg = i.agg(
         F.count(F.lit(1)).alias("total"),
@@ -80,9 +89,9 @@ def intervention_statistics(t, start: dt.datetime = dt.datetime(2024, 1, 1),
                       completion.alias("completion_rate"))
 
 
-def interventions_by_type(t, spark) -> DataFrame:
+def interventions_by_type(t, spark, advisor_id: int | None = None) -> DataFrame:
     types = intervention_types(spark).select("intervention_type_id", "type_name", "category")
-    i = distinct_rows(t, "interventions", "intervention_type_id", "success_rating")
+    i = _rows(t, "intervention_type_id", "success_rating", advisor_id=advisor_id)
     # Six seeded templates: a fixed-size broadcast.
     return (i.join(F.broadcast(types), "intervention_type_id", "left")
             .groupBy("type_name", "category")
@@ -90,15 +99,16 @@ def interventions_by_type(t, spark) -> DataFrame:
                  F.avg(col("success_rating").cast("double")).alias("avg_rating")))
 
 
-def interventions_by_priority(t) -> DataFrame:
-    i = distinct_rows(t, "interventions", "priority", "status")
+def interventions_by_priority(t, advisor_id: int | None = None) -> DataFrame:
+    i = _rows(t, "priority", "status", advisor_id=advisor_id)
     return i.groupBy("priority").agg(F.count(F.lit(1)).alias("count"),
                                      F.count_if(col("status") == "Completed").alias("completed"))
 
 
-def monthly_intervention_trends(t, cfg: RetentionConfig = DEFAULT, months: int = 6) -> DataFrame:
+def monthly_intervention_trends(t, cfg: RetentionConfig = DEFAULT, months: int = 6,
+                                advisor_id: int | None = None) -> DataFrame:
     cutoff = F.add_months(F.lit(cfg.as_of_date), -months).cast("timestamp_ntz")
-    i = distinct_rows(t, "interventions", "created_at", "status").where(col("created_at") >= cutoff)
+    i = _rows(t, "created_at", "status", advisor_id=advisor_id).where(col("created_at") >= cutoff)
     return i.groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(col("status") == "Completed").alias("completed"))

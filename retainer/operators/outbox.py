@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
 from retainer.functions import full_name
-from retainer.functions.columns import small_side
+from retainer.functions.columns import moment, small_side
 from retainer.operators.views import latest_risk_score
 from retainer.sources.tables import distinct_rows
 
 col = F.col
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+_ts = moment
 
 
 def intervention_notifications(t) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from retainer.config import INTERVENTION_TEMPLATES
 from retainer.functions import full_name
 from retainer.functions.columns import small_side
+from retainer.session import scratch_path
 from retainer.sources.tables import distinct_rows
 
 col = F.col
@@ -23,13 +25,17 @@ def intervention_types(spark) -> DataFrame:
         "estimated_duration_minutes int, is_active boolean")
 
 
-def active_student_roster(t: Mapping[str, DataFrame]) -> DataFrame:
+def active_student_roster(t: Mapping[str, DataFrame], **equal_to) -> DataFrame:
     """Students whose status is exactly 'Active', numbered by last, first name and id.
 
     Text sorts by code point. The position is a global rank, computed with a
-    range-partitioned sort rather than a single-task window.
+    range-partitioned sort rather than a single-task window. ``equal_to`` keeps
+    students whose columns have the given values, such as classification="Senior".
     """
-    s = t["students"].where(col("enrollment_status") == "Active").select(
+    s = t["students"].where(col("enrollment_status") == "Active")
+    for name, value in equal_to.items():
+        s = s.where(col(name) == value)
+    s = s.select(
         "student_id", "banner_id", "first_name", "last_name", "email", "classification")
     order = [F.col("last_name").asc(), F.col("first_name").asc(), F.col("student_id").asc()]
     return position_by_sort(s, order, "position").select(
@@ -42,17 +48,20 @@ def position_by_sort(rows: DataFrame, order: list, out: str) -> DataFrame:
 
     The sort range-partitions the data; each partition is numbered locally
     and offset by the sizes of the partitions before it, so no window runs in
-    a single task. The input is persisted first because the range sampler,
-    the partition sizes and the numbering all read it.
+    a single task. Two sorts may cut their ranges differently, so the sorted
+    rows are written once to the shared folder, and sizes and numbers both come
+    from that copy.
     """
-    ordered = rows.persist().orderBy(*order)
     # monotonically_increasing_id is (partition index << 33) + row index in the partition.
-    indexed = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                             F.monotonically_increasing_id().alias("_mono"))
+    ordered = rows.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+    path = scratch_path(rows.sparkSession, "sorted", uuid.uuid4().hex)
+    ordered.write.parquet(path)
+    indexed = (rows.sparkSession.read.schema(ordered.schema).parquet(path)
+               .withColumn("_pid", F.shiftright("_mono", 33)))
     sizes = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    local = F.col("_mono") - F.shiftleft("_pid", 33)
     return (indexed.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (local + 1 + F.col("_off")).cast("int"))
             .drop("_pid", "_mono", "_off"))
@@ -222,27 +231,25 @@ def user_directory(t) -> DataFrame:
 def match_student_accounts(t) -> DataFrame:
     """Link accounts (by user_id) to student and advisor records, and by normalized email.
 
-    Each account keeps one row: the record with its user_id, or failing that
-    the lowest student id whose normalized email matches.
+    Each account keeps one row: the record with its user_id, or failing that the
+    lowest id of its own role whose normalized email matches.
     """
     norm = F.lower(F.trim(col("email")))
-    accounts = (t["students"].where(col("user_id").isNotNull())
-                .select("user_id", norm.alias("email_key"), F.lit("student").alias("role"))
-                .unionByName(t["advisors"].select("user_id", norm.alias("email_key"),
-                                                  F.lit("advisor").alias("role"))))
-    by_id_s = t["students"].where(col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("student_id").alias("student_id"))
-    by_id_a = t["advisors"].groupBy("user_id").agg(F.min("advisor_id").alias("advisor_id"))
-    by_email = t["students"].groupBy(norm.alias("email_key")).agg(
-        F.min("student_id").alias("email_student_id"))
-    out = (accounts.join(by_id_s, "user_id", "left").join(by_id_a, "user_id", "left")
-           .join(by_email, "email_key", "left"))
-    return out.select(
-        "user_id", col("email_key").alias("email"), "role",
-        F.coalesce(col("student_id"), col("email_student_id")).alias("student_id"),
-        "advisor_id",
-        F.when(col("student_id").isNotNull(), "user_id")
-        .when(col("email_student_id").isNotNull(), "email").alias("matched_by"))
+
+    def linked(table: str, key: str, role: str) -> DataFrame:
+        records = t[table].select("user_id", norm.alias("email"), col(key).alias("id"))
+        accounts = records.where(col("user_id").isNotNull()).groupBy("user_id").agg(
+            F.min(F.struct("id", "email")).alias("own"))
+        by_email = records.where(col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("email_id"))
+        return (accounts.select("user_id", "own.email", "own.id").join(by_email, "email", "left")
+                .select("user_id", "email", F.lit(role).alias("role"),
+                        F.coalesce("id", "email_id").alias(key),
+                        F.when(col("id").isNotNull(), "user_id")
+                        .when(col("email_id").isNotNull(), "email").alias("matched_by")))
+
+    return (linked("students", "student_id", "student")
+            .unionByName(linked("advisors", "advisor_id", "advisor"), allowMissingColumns=True)
+            .select("user_id", "email", "role", "student_id", "advisor_id", "matched_by"))
 
 
 def lookup_rows(df: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:

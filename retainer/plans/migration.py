@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from retainer.config import INTERVENTION_TEMPLATES
 from retainer.operators.quality import first_inserted, with_file_order
+from retainer.sources.csv_tables import conform_table
 from retainer.sources.tables import CHECKS, NOT_NULL, REFERENCES, ROW_ID, UNIQUE_KEYS
 
 col = F.col
@@ -61,7 +62,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
                 seeded_templates(spark).write.mode("append").parquet(f"{dest}/{name}")
             report.append((name, 0, len(INTERVENTION_TEMPLATES), 0, "loaded"))
             continue
-        raw = with_file_order(src[name], "_order")
+        raw = with_file_order(conform_table(src[name], name), "_order")
         read = raw.count()
         reasons = [F.when(col(c).isNull(), F.lit(f"null:{c}")) for c in NOT_NULL.get(name, ())]
         reasons += [F.when(~col(c).between(lo, hi), F.lit(f"check:{c}"))
@@ -77,22 +78,30 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
             *src[name].columns, "_order")
         loaded = kept.count()
         rejected_rows = tagged.join(kept.select("_order"), "_order", "left_anti")
-        rejected_rows = rejected_rows.withColumn("_reasons", F.when(
-            F.size("_reasons") > 0, col("_reasons")).otherwise(F.array(F.lit("duplicate"))))
+        loaded_rows = kept.drop("_order") if target is None else target.unionByName(kept.drop("_order"))
+        for key in _keys(name):
+            taken = loaded_rows.select(*key).distinct().withColumn("_taken", F.lit(f"duplicate:{'+'.join(key)}"))
+            rejected_rows = (rejected_rows.join(taken, list(key), "left").withColumn(
+                "_reasons", F.array_compact(F.array_append("_reasons", col("_taken")))).drop("_taken"))
+        # Rows loaded or quarantined by an earlier run are rejected again but not written again.
+        quarantine = _read_dest(spark, dest, f"_rejected/{name}")
+        for earlier in (target, quarantine):
+            if earlier is not None:
+                same = F.xxhash64(*src[name].columns)
+                rejected_rows = (rejected_rows.withColumn("_row", same)
+                                 .join(earlier.select(same.alias("_row")), "_row", "left_anti").drop("_row"))
         orphan = False
         for child, column, parent, parent_col in REFERENCES:
             if child != name:
                 continue
             parents = _read_dest(spark, dest, parent)
-            if parents is None:
-                orphan = True
-                break
-            missing = (kept.where(col(column).isNotNull())
-                       .join(parents.select(col(parent_col).alias(column)), column, "left_anti"))
+            missing = kept.where(col(column).isNotNull())
+            if parents is not None:  # a parent without rows has no folder
+                missing = missing.join(parents.select(col(parent_col).alias(column)), column, "left_anti")
             if missing.limit(1).count():
                 orphan = True
                 break
-        if read - loaded:
+        if not rejected_rows.isEmpty():
             (rejected_rows.select("_order", col("_reasons").alias("reasons"), *src[name].columns)
              .write.mode("append").parquet(f"{dest}/_rejected/{name}"))
         if orphan:

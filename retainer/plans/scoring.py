@@ -58,7 +58,7 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
                               col("computed_financial_risk").alias("financial"),
                               col("computed_wellness_risk").alias("wellness"))
     batch = ch.score_batch(scored.select("student_id", col("risk_score").alias("overall"))
-                           .join(factors, "student_id"), cfg, model_version="forest")
+                           .join(factors, "student_id"), cfg)
     history = ch.record_risk_scores(t["risk_scores"], batch)
     ch.write_snapshot(history, f"{base}/risk_scores", day)
     return {"predictions": scored, "alerts": alerts}

@@ -23,7 +23,7 @@ from retainer.learning import prepare as pr
 from retainer.learning import train as tr
 from retainer.operators import metrics as me
 from retainer.plans.feature_table import features_with_label
-from retainer.session import scratch_path
+from retainer.session import newest_folders, path_exists, scratch_path
 from retainer.sources.csv_tables import write_csv_table
 
 col = F.col
@@ -107,9 +107,6 @@ def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionCon
             "forest_auc_gap": gap, "metrics": rows}
     tr.save_bundle(spark, f"{folder}/bundle", trained.forest, meta)
     tr.save_bundle(spark, f"{folder}/logistic", trained.logistic, meta)
-    if not tr.bundle_exists(spark, f"{base}/bundle"):
-        # The data set's serving bundle is written once; later runs keep theirs in their folder.
-        tr.save_bundle(spark, f"{base}/bundle", trained.forest, meta)
     forest_path = f"{folder}/bundle/model/stages/2_*"
     contributions = ex.tree_shap(spark, forest_path, scaled_features(trained, trained.splits))
     write_csv_table(me.feature_importance(contributions).coalesce(1),
@@ -117,13 +114,20 @@ def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionCon
     return metrics
 
 
+def newest_bundle(spark: SparkSession, data_dir: str, seed: int = 42) -> str | None:
+    """The bundle of the last finished training run; metadata is written last."""
+    runs = newest_folders(spark, f"{run_folder(spark, data_dir, seed)}/runs")
+    return next((f"{run}/bundle" for run in runs
+                 if path_exists(spark, f"{run}/bundle/metadata/_SUCCESS")), None)
+
+
 def ensure_bundle(spark: SparkSession, t, data_dir: str, cfg: RetentionConfig = DEFAULT,
                   seed: int = 42) -> tuple[PipelineModel, dict, str]:
-    """Load the saved forest bundle for this data set, training it first if absent."""
-    folder = run_folder(spark, data_dir, seed)
-    path = f"{folder}/bundle"
-    if not tr.bundle_exists(spark, path):
+    """Load the newest complete forest bundle for this data set, training one if there is none."""
+    path = newest_bundle(spark, data_dir, seed)
+    if path is None:
         train_dropout_model(spark, t, data_dir, cfg, seed)
+        path = newest_bundle(spark, data_dir, seed)
     model, meta = tr.load_bundle(spark, path)
     return model, meta, path
 

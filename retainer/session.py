@@ -50,3 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark)] + [p.strip("/") for p in parts])
+
+
+def _store(spark: SparkSession, path: str):
+    """The store that ``path`` names, and the path as it takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, where = _store(spark, path)
+    return store.exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, where = _store(spark, path)
+    return store.exists(where) and store.getFileStatus(where).isDirectory()
+
+
+def newest_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Folders directly below ``parent``, newest first; none if it doesn't exist."""
+    if not path_exists(spark, parent):
+        return []
+    store, where = _store(spark, parent)
+    files = sorted(store.listStatus(where), key=lambda file: -file.getModificationTime())
+    return [file.getPath().toString() for file in files]

@@ -24,19 +24,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retainer.config import DEFAULT, RetentionConfig
+from retainer.session import is_folder
 
 col = F.col
 
 
-def feed(spark: SparkSession, source_dir: str, file_glob: str, schema,
+def feed(spark: SparkSession, source_dir: str, file_glob: str | None, schema,
          files_per_trigger: int | None = None) -> DataFrame:
     """A file feed read as a stream, files in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
 
 
+def table_feed(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A table, whether one file or a folder of files, read as a stream."""
+    folder, _, name = path.rpartition("/")
+    if is_folder(spark, path):
+        folder, name = path, None
+    return feed(spark, folder, name, schema, files_per_trigger)
+
+
+def version(table: DataFrame) -> str:
+    """Changes whenever a file of the table is added, removed or replaced."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    n, files = table.select(file.alias("file")).distinct().agg(
+        F.count(F.lit(1)), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
+    return f"{n}.{files & (1 << 64) - 1:016x}"
+
+
 def upsert_log(table_path: str):
     """foreachBatch sink that records the changed keys' new values for one batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
