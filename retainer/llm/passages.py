@@ -28,13 +28,23 @@ PHRASE = 12
 _ID = "id long, text_key long"
 
 
-def anchors(words: np.ndarray) -> np.ndarray:
-    """Places of the phrases with the smallest hash in some window of word hashes."""
-    if len(words) < WINDOW:
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of each ``width`` consecutive values."""
+    size = 1
+    while 2 * size <= width:
+        values = best(values[:-size], values[size:])
+        size *= 2
+    rest = width - size
+    return best(values[:len(values) - rest], values[rest:])
+
+
+def anchors(phrases: np.ndarray) -> np.ndarray:
+    """Places of the phrase hashes that are the smallest of some window."""
+    width = WINDOW - PHRASE + 1
+    if len(phrases) < width:
         return np.zeros(0, np.int64)
-    phrases = phrase_hashes(words, PHRASE)
-    windows = np.lib.stride_tricks.sliding_window_view(phrases, WINDOW - PHRASE + 1)
-    return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
+    lowest = np.pad(_sliding(np.minimum, phrases, width), width - 1)
+    return np.flatnonzero(_sliding(np.maximum, lowest, width) == phrases)
 
 
 def letters(words: np.ndarray) -> str:
@@ -48,8 +58,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, bound = hashed_words(texts)
             rows, marks, times = [], [], []
             for i in range(len(texts)):
-                words = hashes[bound[i]:bound[i + 1]]
-                mark, n = np.unique(phrase_hashes(words, PHRASE)[anchors(words)], return_counts=True)
+                phrases = phrase_hashes(hashes[bound[i]:bound[i + 1]], PHRASE)
+                mark, n = np.unique(phrases[anchors(phrases)], return_counts=True)
                 rows.append(np.full(len(mark), first + i)), marks.append(mark), times.append(n)
             at = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
@@ -65,12 +75,13 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, texts in grouped_texts(batch.column("text")):
             hashes, bound = hashed_words(texts)
             documents = [hashes[bound[i]:bound[i + 1]] for i in range(len(texts))]
-            known = np.asarray(recurring.slice(first, len(texts)).flatten()).view(np.uint64)
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
             spelt = [letters(words) for words in documents]
-            for words, text in zip(documents, spelt, strict=True):
-                at = anchors(words)
-                for place in at[np.isin(phrase_hashes(words, PHRASE)[at], known)].tolist():
+            for i, (words, text) in enumerate(zip(documents, spelt, strict=True)):
+                known = np.sort(np.asarray(recurring[first + i].values).view(np.uint64))
+                phrases = phrase_hashes(words, PHRASE)
+                near = known[np.minimum(np.searchsorted(known, phrases), len(known) - 1)]
+                for place in np.flatnonzero(near == phrases).tolist():
                     automaton.add_word(text[place:place + PHRASE])
             if not len(automaton):
                 continue
