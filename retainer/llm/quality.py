@@ -24,7 +24,7 @@ from retainer.llm.words import mix, signed
 #: Characters in a run. One takes 16 bits of a long, the last one the lowest.
 ORDER = 4
 CHARACTERS = 1 << 16
-#: Trusted documents per language that the model is trained on; thresholds use all of them.
+#: Most trusted documents per language that the model is trained on.
 TRAINING_DOCUMENTS = 4000
 #: Most frequent runs sent to each task, over all languages.
 FREQUENT = 400_000
@@ -188,8 +188,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; other
     columns are ignored. Trusted are documents labelled 1 for quality and not
-    labelled toxic. The threshold of a language is the ``quantile`` of its trusted
-    documents' perplexities. Returns one row per distinct (doc_id, lang): chars,
+    labelled toxic. Half of them, by doc_id, are for training; the threshold of a
+    language is the ``quantile`` of the perplexities of its others. Returns one row per distinct (doc_id, lang): chars,
     perplexity, threshold and kept. Rows that share both are scored as one
     document. Null is a language of its own. Empty and null texts are rejected; a
     document of a language without trusted text is kept.
@@ -198,10 +198,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -
             .filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
     marked = stored(docs.select("doc_id", "lang").join(small_side(good), "doc_id").distinct(), "trusted")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (marked.withColumn("place", F.row_number().over(order))
+    for_training = F.xxhash64("doc_id", F.lit(1)) % 2 == 0
+    sample = (marked.filter(for_training).withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= TRAINING_DOCUMENTS).select("doc_id").distinct())
     scores = stored(perplexities(docs, docs.join(small_side(sample), "doc_id")), "perplexities")
-    limits = (scores.join(marked.select("doc_id").distinct(), "doc_id").groupBy("lang")
+    limits = (scores.join(marked.filter(~for_training).select("doc_id").distinct(), "doc_id").groupBy("lang")
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
               .withColumnRenamed("lang", "_lang"))
     kept = (F.col("chars") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
