@@ -92,8 +92,10 @@ def orphan_references(spark: SparkSession, t, edges=REFERENCES) -> DataFrame:
         parents = parents.select(col(parent_col).alias("_parent_key")).distinct()
         rows = (t[child].select(col(ROW_ID[child]).alias("row_id"),
                                 col(column).cast("long").alias("missing_value"))
-                .where(col("missing_value").isNotNull()).distinct())
-        orphans = rows.join(parents, rows["missing_value"] == parents["_parent_key"], "left_anti")
+                .where(col("missing_value").isNotNull()))
+        # Orphans are few, so repeats are removed after the rows with a parent are gone.
+        orphans = rows.join(parents, rows["missing_value"] == parents["_parent_key"],
+                            "left_anti").distinct()
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(column).alias("column_name"), "row_id",
                                     "missing_value"))

@@ -56,6 +56,13 @@ def referential_subset(t, sample: DataFrame) -> dict[str, DataFrame]:
                    .join(courses.select("course_id"), "course_id", "left_semi")
                    .join(t["terms"].select("term_id"), "term_id", "left_semi"))
     enrollment_ids = enrollments.select("enrollment_id")
+    terms = small_side(t["terms"].select(col("term_id").alias("_term")).distinct())
+
+    def in_known_term(df: DataFrame) -> DataFrame:
+        """Rows whose term exists or is null."""
+        return (df.join(terms, df["term_id"] == terms["_term"], "left")
+                .where(col("term_id").isNull() | col("_term").isNotNull()).drop("_term"))
+
     out = {
         "terms": t["terms"],
         "students": students,
@@ -68,9 +75,9 @@ def referential_subset(t, sample: DataFrame) -> dict[str, DataFrame]:
         "logins": (t["logins"].join(keys, "student_id", "left_semi")
                    .join(enrollment_ids.withColumn("_ok", F.lit(True)), "enrollment_id", "left")
                    .where(col("enrollment_id").isNull() | col("_ok")).drop("_ok")),
-        "payments": t["payments"].join(keys, "student_id", "left_semi"),
+        "payments": in_known_term(t["payments"].join(keys, "student_id", "left_semi")),
         "counseling": t["counseling"].join(keys, "student_id", "left_semi"),
-        "risk_scores": t["risk_scores"].join(keys, "student_id", "left_semi"),
+        "risk_scores": in_known_term(t["risk_scores"].join(keys, "student_id", "left_semi")),
     }
     return out
 

@@ -69,3 +69,17 @@ def test_web_sample_has_no_orphans_and_reads_back(spark, small_dir, tmp_path):
     notes = t["counseling"].join(sample.select("student_id"), "student_id", "left_semi")
     assert back["counseling"].select("counseling_id", "notes").subtract(
         notes.select("counseling_id", "notes")).count() == 0
+
+
+def test_web_sample_leaves_out_rows_of_unknown_terms(spark, small_dir):
+    from retainer.plans.web_sample import referential_subset
+    t = load_tables(spark, small_dir)
+    t = {name: t[name] for name in t}
+    sample = t["students"].select("student_id")
+    for name in ("payments", "risk_scores"):
+        whole = t[name]
+        strays = whole.withColumn("term_id", F.lit(-1).cast(whole.schema["term_id"].dataType))
+        t[name] = whole.unionByName(strays)
+        left = referential_subset(t, sample)[name]
+        assert set(left.columns) == set(whole.columns)
+        assert left.count() == whole.join(sample, "student_id", "left_semi").count() > 0
