@@ -4,6 +4,7 @@ The best segmentation of a text is the one whose pieces have the highest total
 score. The search holds back-pointers only since the last boundary that every
 surviving path runs through, which is never many pieces ago, and hands out ids as
 soon as such a boundary is known; so a text of any length needs little memory.
+Short words, at whose ends all paths meet, are searched side by side with numpy.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -19,11 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from retainer.llm.words import grouped_texts
+
 SPACE = "▁"
 #: Stands for a SPACE character in the text itself; no valid text has a lone surrogate.
 _LITERAL_SPACE = "\ud800"
-#: Encoded words remembered by each task, and the longest that are.
+#: Stands between words that are searched side by side.
+_BREAK = "\udfff"
+_FACTOR = 0x9E3779B97F4A7C15
+#: Encoded words remembered by each Python worker, and the longest that are.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+#: Words searched at a time, few enough for a processor's cache.
+SIDE_BY_SIDE = 10_000
 
 
 class PieceModel:
@@ -34,8 +43,9 @@ class PieceModel:
     probability that Zipf's law gives the r-th most frequent piece.
     """
 
-    def __init__(self, path: str) -> None:
-        model = SentencePieceProcessor(model_file=path)
+    def __init__(self, file: bytes) -> None:
+        self.file = file
+        model = SentencePieceProcessor(model_proto=file)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)
@@ -54,6 +64,18 @@ class PieceModel:
         inner = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         line = "" if any("\n" in p for p in self.pieces) else "\n"
         self.unit = re.compile(r"(?s).+" if inner else rf"{SPACE}*[^{SPACE}{line}]+|{SPACE}+|\n+")
+        self.memory: dict[str, bytes] = {}
+        # Hashes of all pieces and their beginnings, with the ids and scores of pieces.
+        known = [*self.pieces, *(self.starts - self.pieces.keys())]
+        hashes = np.array([reduce(lambda h, c: (h + ord(c) + 1) * _FACTOR % 2 ** 64, p, 0) for p in known], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.numbers = np.array([self.pieces.get(p, (-1,))[0] for p in known], np.int32)[order]
+        self.scores = np.array([self.pieces.get(p, (0, 0.0))[1] for p in known])[order]
+        self.longer = np.array([p in self.starts for p in known])[order]
+
+    def __reduce__(self):
+        return load_model, (self.file,)
 
     def _matches(self, text: str, start: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """(end, score, ids) of each piece at ``start``; a character without one is spelt in bytes."""
@@ -105,47 +127,98 @@ class PieceModel:
                     back[end] = (at, ids)
                 reach = max(reach, end)
 
-    def encode(self, text: str, memory: dict[str, bytes]) -> np.ndarray:
-        """Ids of ``text``; ``memory`` keeps those of units seen before."""
-        if not text:
-            return np.zeros(0, np.int32)
-        spaced = SPACE + text.replace(SPACE, _LITERAL_SPACE).replace(" ", SPACE)
-        parts = []
-        for unit in self.unit.findall(spaced):
-            ids = memory.get(unit)
-            if ids is None:
-                ids = np.array([i for part in self.search(unit) for i in part], np.int32).tobytes()
-                if len(unit) <= LONGEST_REMEMBERED:
-                    if len(memory) >= REMEMBERED:
-                        memory.clear()
-                    memory[unit] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that ``ids`` were made from."""
-        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode()
+    def _side_by_side(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of each word's best segmentation; words with characters that are no piece are left out."""
+        codes = np.frombuffer((_BREAK.join(words) + _BREAK).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.flatnonzero(codes == ord(_BREAK))
+        begins = np.append(0, ends[:-1] + 1)
+        column = np.arange(len(codes)) - np.repeat(begins, ends - begins + 1)
+        at = np.flatnonzero(codes != ord(_BREAK))
+        hashes = np.zeros(len(at), np.uint64)
+        single = codes == ord(_BREAK)
+        found = []
+        for length in range(1, self.longest + 1):
+            hashes = (hashes + codes[at + length - 1] + np.uint64(1)) * np.uint64(_FACTOR)
+            row = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            hit = self.hashes[row] == hashes
+            piece = hit & (self.numbers[row] >= 0)
+            found.append((at[piece], np.full(piece.sum(), length), row[piece]))
+            if length == 1:
+                single[at[piece]] = True
+            more = hit & self.longer[row]
+            at, hashes = at[more], hashes[more]
+        start, length, row = map(np.concatenate, zip(*found, strict=True))
+
+        # All words advance by one character at a time; pieces of one length never end at the same place.
+        key = (column[start] * (self.longest + 1) + length).astype(np.uint16)
+        order = np.argsort(key, kind="stable")
+        start, length, row, key = start[order], length[order], row[order], key[order]
+        best = np.full(len(codes), -np.inf)
+        best[begins] = 0
+        size, last = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int32)
+        edges = [0, *np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
+        for a, b in zip(edges, edges[1:]):
+            end, score = start[a:b] + length[a], best[start[a:b]] + self.scores[row[a:b]]
+            better = score > best[end]
+            end = end[better]
+            best[end], size[end], last[end] = score[better], length[a], self.numbers[row[a:b][better]]
+
+        whole = np.logical_and.reduceat(single, begins)
+        used, place = np.zeros(len(codes), bool), ends[whole]
+        while len(place):
+            used[place] = True
+            place = place - size[place]
+            place = place[column[place] > 0]
+        bound = np.append(0, np.cumsum(np.add.reduceat(used, begins, dtype=np.int64))).tolist()
+        ids = last[used].tobytes()
+        return {w: ids[4 * a:4 * b] for w, a, b, good in zip(words, bound[:-1], bound[1:], whole, strict=True) if good}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; those of short units are remembered."""
+        units = [self.unit.findall(SPACE + t.replace(SPACE, _LITERAL_SPACE).replace(" ", SPACE)) if t else []
+                 for t in texts]
+        every, memory = set().union(*units), self.memory
+        new = [u for u in every if u not in memory]
+        if len(memory) + len(new) > REMEMBERED:
+            memory.clear()
+            new = list(every)
+        short = [u for u in new if len(u) <= LONGEST_REMEMBERED]
+        for first in range(0, len(short), SIDE_BY_SIDE):
+            memory.update(self._side_by_side(short[first:first + SIDE_BY_SIDE]))
+        for unit in new:
+            if unit not in memory:
+                memory[unit] = np.array([i for part in self.search(unit) for i in part], np.int32).tobytes()
+        ids = [np.frombuffer(b"".join(map(memory.__getitem__, text)), np.int32) for text in units]
+        for unit in new:
+            if len(unit) > LONGEST_REMEMBERED:
+                del memory[unit]
+        return ids
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text, in UTF-8, that ``ids`` were made from."""
+        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:]
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@lru_cache(1)
+def load_model(file: bytes) -> PieceModel:
+    """The model in a file's bytes; the tasks of a Python worker share it and what it remembers."""
+    return PieceModel(file)
+
+
 def _encoded(model: PieceModel):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict[str, bytes] = {}
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                ids, same = [], []
-                for value in part.column("text"):
-                    text = value.as_py() or ""
-                    ids.append(model.encode(text, memory))
-                    same.append(model.decode(ids[-1]) == text)
+            for first, group in grouped_texts(batch.column("text")):
+                ids = model.encode([text.decode() for text in group])
+                same = [model.decode(x) == text for x, text in zip(ids, group, strict=True)]
                 ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(same),
-                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))],
+                    [batch.column("doc_id").slice(first, len(group)), pa.array([len(x) for x in ids], pa.int64()),
+                     pa.array(same), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))],
                     ["doc_id", "n_ids", "restored", "ids"])
     return encode
 
@@ -158,6 +231,8 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     character for character) and ids. A null text counts as empty and has no ids.
     The model file is read where the job starts and sent to the tasks.
     """
+    with open(model_path or default_model(), "rb") as file:
+        model = load_model(file.read())
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        _encoded(PieceModel(model_path or default_model())),
+        _encoded(model),
         "doc_id long, n_ids long, restored boolean, ids array<int>")
