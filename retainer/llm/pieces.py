@@ -148,6 +148,8 @@ class PieceModel:
             more = hit & self.longer[row]
             at, hashes = at[more], hashes[more]
         start, length, row = map(np.concatenate, zip(*found, strict=True))
+        if not len(start):
+            return {}
 
         # All words advance by one character at a time; pieces of one length never end at the same place.
         key = (column[start] * (self.longest + 1) + length).astype(np.uint16)
