@@ -1,15 +1,18 @@
 """Secrets in texts: known shapes, and strings that nothing around them explains.
 
 Three patterns find assignments, access keys and long hex strings. Beyond them, a
-long string near a sensitive word is compressed after the text before it, with a
-dictionary of common code and identifiers: ordinary names cost few more bytes, a
-random key costs nearly its whole length and is reported as ``novel``.
+string of 16 characters or more with a sensitive word near it, before or after, is
+compressed after the text before it, with a dictionary of common code and
+identifiers: ordinary names cost few more bytes, a random key costs nearly its whole
+length and is reported as ``novel``. Strings that directly follow each other, on the
+next line or after a dot, belong together: a word near one of them is near them all.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,10 +31,15 @@ _SENSITIVE = re.compile(r"secret|token|passw|api.?key|access|auth|bearer|credent
                         re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
-#: Characters after a sensitive word in which candidates begin, and before one that are its context.
+#: What stands between the parts of one secret: nothing, a dot, or a line break, also a spelt-out one.
+_JOINT = re.compile(r"""(?:["'\\+\x20]*\r?\n[\x20\t"'#*]*|[.\\])?""")
+#: The short last line of a key: padded, or followed by the key's end mark.
+_LAST = re.compile(r"""[A-Za-z0-9+/_-]+(?:={1,2}(?=["']?(?:[\r\n]|\Z))|={0,2}(?=(?:\\[rn]|[\s"'+#*])*-----END))""")
+#: Characters between a string and a sensitive word near it, and before a string that are its context.
 REACH, CONTEXT = 48, 400
-#: A candidate is novel if it adds this many bytes for each of its characters.
-NOVELTY = 0.7
+#: A string is novel if it, or this many characters of it, add ``NOVELTY`` bytes for each character.
+#: More at a time would cost fewer bytes each, however random they are.
+PART, NOVELTY = 128, 0.7
 
 _DICTIONARY = zstandard.ZstdCompressionDict(" ".join((
     "import from return function const static public private protected class struct interface",
@@ -57,24 +65,64 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _novel(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> bool:
+    """Whether compression can't explain the string, or a part of it, by the text before."""
+    for at in range(start, end, PART):
+        at = max(start, min(at, end - PART))
+        value, before = text[at:min(at + PART, end)], text[max(0, at - CONTEXT):at].encode()
+        added = len(compressor.compress(before + value.encode())) - len(compressor.compress(before))
+        if added >= NOVELTY * len(value):
+            return True
+    return False
+
+
+def _chains(text: str, known: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Known secrets and, outside them, all candidates (kind 3), in lists that directly follow each other."""
+    strings, at = list(known), 0
+    for start, _, end in [*known, (len(text), 0, len(text))]:
+        strings += [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text, at, max(at, start))]
+        at = max(at, end)
+    chain, last, joint = [], 0, 0
+    for string in sorted(strings):
+        if chain and string[0] > joint:
+            yield chain
+            chain = []
+        chain.append(string)
+        last = max(last, string[2])
+        joint = _JOINT.match(text, last).end()
+    if chain:
+        yield chain
+
+
 def novel_strings(text: str, known: list[tuple[int, int, int]],
                   compressor: zstandard.ZstdCompressor) -> list[tuple[int, int, int]]:
     """Strings with letters and digits, near a sensitive word, that compression can't explain."""
-    found, seen = [], -1
-    for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, word.end(), word.end() + REACH + 256):
-            start = m.start()
-            if start > word.end() + REACH:
-                break
-            value = m[0]
-            if (start <= seen or not _MIXED.match(value)
-                    or any(a < m.end() and start < b for a, _, b in known)):
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    if not words and not known:
+        return []
+    ends, found = [end for _, end in words], []
+    for chain in _chains(text, known):
+        last = max(end for _, _, end in chain)
+        near = bisect_left(ends, chain[0][0] - REACH)
+        if all(kind == 3 for _, kind, _ in chain) and (near == len(words) or words[near][0] > last + REACH):
+            continue
+        before = len(found)
+        for start, kind, end in chain:
+            if kind != 3 or not _MIXED.match(text, start, end):
+                continue
+            if _novel(text, start, end, compressor):
+                found.append((start, 3, end))
                 continue
-            seen = start
-            before = text[max(0, start - CONTEXT):start].encode()
-            added = len(compressor.compress(before + value.encode())) - len(compressor.compress(before))
-            if added >= NOVELTY * len(value):
-                found.append((start, 3, m.end()))
+            # Names in front of a short key can hide it.
+            for word in [*_SENSITIVE.finditer(text, start, end), None]:
+                stop = word.start() if word else end
+                if (stop - start >= 16 and _MIXED.match(text, start, stop)
+                        and _novel(text, start, stop, compressor)):
+                    found.append((start, 3, stop))
+                start = word.end() if word else end
+        rest = _LAST.match(text, _JOINT.match(text, last).end())
+        if rest and len(found) > before and rest.start() > last:
+            found.append((rest.start(), 3, rest.end()))
     return found
 
 
