@@ -1,4 +1,4 @@
-"""A small causal self-attention model over token classes, in numpy.
+"""A small causal self-attention model that reads tokens and predicts their classes, in numpy.
 
 One layer: each position attends to itself and the positions before it in its
 window, and a tanh layer over the token and what it attends to predicts the next
@@ -14,12 +14,12 @@ CONTEXT, SCORED = 8, 24
 WINDOW = CONTEXT + SCORED
 WIDTH, HIDDEN = 16, 32
 BOUND = np.float32(50)
-#: Class 0 ends a text and stands before its first token; PAD fills windows and is never attended to.
+#: Token and class 0 ends a text and stands before its first token; PAD fills windows and is never attended to.
 END, PAD = 0, 1
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, targets and the text of each window; each text's classes end with END.
+    """Inputs, targets and the text of each window; each text's tokens end with END.
 
     A text's windows depend on that text alone. Targets past its end are PAD.
     """
@@ -38,13 +38,18 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 class Attention:
-    """Parameters, forward pass and training; ``classes`` counts END and PAD."""
+    """Parameters, forward pass and training.
 
-    def __init__(self, classes: int, seed: int = 1) -> None:
+    ``classes`` has the class of each token, END and PAD first. Every token has an
+    embedding of its own; only what is predicted are classes. Targets are classes.
+    """
+
+    def __init__(self, classes: np.ndarray, seed: int = 1) -> None:
+        self.classes = classes
         draw = np.random.default_rng(seed)
-        shapes = {"token": (classes, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+        shapes = {"token": (len(classes), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
                   "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, HIDDEN),
-                  "out": (HIDDEN + 1, classes)}
+                  "out": (HIDDEN + 1, int(classes.max()) + 1)}
         self.w = {name: (draw.normal(size=shape) / np.sqrt(shape[0] if name not in ("token", "place") else 4)
                          ).astype(np.float32) for name, shape in shapes.items()}
         self.w["mix_bias"] = np.zeros(HIDDEN, np.float32)
@@ -116,6 +121,7 @@ class Attention:
               seed: int = 2) -> "Attention":
         """Adam over random windows of ``texts``, with a rate that falls to zero."""
         inputs, targets, _ = windows(texts)
+        targets = self.classes[targets]
         seen = np.bincount(targets.ravel(), minlength=self.w["out"].shape[1]) + 0.5
         self.w["out"][-1] = np.log(seen / seen.sum())
         first = {k: np.zeros_like(v) for k, v in self.w.items()}
