@@ -124,15 +124,29 @@ class Attention:
         targets = self.classes[targets]
         seen = np.bincount(targets.ravel(), minlength=self.w["out"].shape[1]) + 0.5
         self.w["out"][-1] = np.log(seen / seen.sum())
-        first = {k: np.zeros_like(v) for k, v in self.w.items()}
-        second = {k: np.zeros_like(v) for k, v in self.w.items()}
-        draw = np.random.default_rng(seed)
+        adam, draw = Adam(self), np.random.default_rng(seed)
         for step in range(1, steps + 1):
             rows = draw.integers(0, len(inputs), batch)
-            for k, g in self.gradients(inputs[rows], targets[rows])[1].items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                size = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8
-                self.w[k] -= (rate * (1 - step / (steps + 1)) * first[k] / (1 - 0.9 ** step) / size).astype(np.float32)
-            np.clip(self.w["out"][:-1], -1, 1, out=self.w["out"][:-1])  # so that no power overflows
+            adam.step(inputs[rows], targets[rows], rate * (1 - step / (steps + 1)))
         return self
+
+
+class Adam:
+    """Adam steps on a model; of the embeddings only those that were read move."""
+
+    def __init__(self, model: Attention) -> None:
+        self.model, self.steps = model, 0
+        self.first = {k: np.zeros_like(v) for k, v in model.w.items()}
+        self.second = {k: np.zeros_like(v) for k, v in model.w.items()}
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        w, read = self.model.w, np.unique(inputs)
+        for k, g in self.model.gradients(inputs, targets)[1].items():
+            at = read if k == "token" else slice(None)
+            g, first, second = g[at], self.first[k][at], self.second[k][at]
+            self.first[k][at] = first = first + np.float32(0.1) * (g - first)
+            self.second[k][at] = second = second + np.float32(0.01) * (g * g - second)
+            size = np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8
+            w[k][at] -= (rate * first / (1 - 0.9 ** self.steps) / size).astype(np.float32)
+        np.clip(w["out"][:-1], -1, 1, out=w["out"][:-1])  # so that no power overflows
