@@ -68,22 +68,27 @@ def _filed(tables: int, probes: int):
 
 
 def _best(keep: int):
-    """The ``keep`` nearest vectors of a block for each query of a block."""
+    """The ``keep`` nearest vectors of a block for each query of a block, and all that may be as near.
+
+    ``slack`` is how far two cosines in single precision can be off together.
+    """
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        out = ([], [], [])
+        out, slack = ([], [], []), 0.0
         if len(queries) and len(vectors):
             unit, ids = _matrix(vectors.column("embedding")), np.asarray(vectors.column("vec_id"))
             asked, wanted = np.asarray(queries.column("query_id")), _matrix(queries.column("embedding"))
+            slack = (unit.shape[1] + 4) * 2.0 ** -23
             step = max(1, 20_000_000 // len(ids))
             for first in range(0, len(asked), step):
                 near = wanted[first:first + step] @ unit.T
-                best = (np.argpartition(-near, keep - 1, axis=1)[:, :keep] if keep < len(ids)
-                        else np.broadcast_to(np.arange(len(ids)), near.shape))
-                out[0].append(np.repeat(asked[first:first + step], best.shape[1]))
-                out[1].append(ids[best].ravel())
-                out[2].append(np.take_along_axis(near, best, 1).ravel().astype(np.float64))
-        return pa.table([pa.array(np.concatenate(x) if x else [], t) for x, t in zip(
-            out, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "found", "near"])
+                least = np.partition(near, -keep, axis=1)[:, -keep] if keep < len(ids) else np.full(len(near), -2.0)
+                query, best = np.nonzero(near >= least[:, None] - slack)
+                out[0].append(asked[first:first + step][query])
+                out[1].append(ids[best])
+                out[2].append(near[query, best].astype(np.float64))
+        columns = [pa.array(np.concatenate(x) if x else [], t) for x, t in zip(
+            out, (pa.int64(), pa.int64(), pa.float64()), strict=True)]
+        return pa.table([*columns, pa.array(np.full(len(columns[0]), slack))], ["query_id", "found", "near", "slack"])
     return compare
 
 
@@ -107,7 +112,7 @@ def _met(queries: DataFrame, vectors: DataFrame, keep: int, blocks: tuple[int, i
     right = (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(split)).cast("int"))
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(asked - 1).cast("long")))))
     return (left.groupBy(*key).cogroup(right.groupBy(*key))
-            .applyInArrow(_best(keep), "query_id long, found long, near double"))
+            .applyInArrow(_best(keep), "query_id long, found long, near double, slack double"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 6,
@@ -144,7 +149,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 6,
     keep = 2 * k + 2
     spread = lambda df: df.withColumn("place", F.explode("places")).drop("places")
     met = stored(_met(spread(asked), spread(index), keep, blocks)
-                 .groupBy("query_id", "found").agg(F.max("near").alias("near")), "vectors-met")
+                 .groupBy("query_id", "found").agg(F.max("near").alias("near"), F.max("slack").alias("slack")),
+                 "vectors-met")
 
     sizes = met.join(groups.select(F.col("vec_id").alias("found"), F.size("ids").alias("n")), "found")
     enough = sizes.groupBy("query_id").agg(F.sum("n").alias("n")).filter(F.col("n") > k)
@@ -155,7 +161,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 6,
             short.withColumn("place", everywhere), slim.withColumn("place", everywhere), keep, blocks))
 
     closest = Window.partitionBy("query_id").orderBy(F.desc("near"), "found")
-    best = met.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= keep)
+    whole = closest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best = (met.withColumn("least", F.coalesce(F.nth_value("near", keep).over(whole), F.lit(-2.0)))
+            .filter(F.col("near") >= F.col("least") - F.col("slack")).select("query_id", "found"))
     score = _product(F.col("a"), F.col("b")) / (F.sqrt(_product(F.col("a"), F.col("a")))
                                                 * F.sqrt(_product(F.col("b"), F.col("b"))))
     scored = (best.join(queries.select("query_id", F.col("embedding").alias("a")), "query_id")
