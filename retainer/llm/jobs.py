@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.llm import exact_duplicates as exact
-from retainer.llm import language_model, mixing, neighbours, passages, pieces, quality, urls
+from retainer.llm import language_model, mixing, neighbours, passages, pieces, quality, toxicity, urls
 from retainer.llm import near_duplicates as near
 from retainer.llm import secrets as secret_spans
 
@@ -78,3 +78,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under an attention model and under word counts."""
     return language_model.score_texts(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
