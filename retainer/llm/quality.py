@@ -14,7 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainer.functions.columns import small_side
@@ -24,8 +25,6 @@ from retainer.llm.words import mix, signed
 #: Characters in a run. One takes 16 bits of a long, the last one the lowest.
 ORDER = 4
 CHARACTERS = 1 << 16
-#: Most trusted documents per language that the model is trained on.
-TRAINING_DOCUMENTS = 4000
 #: Most frequent runs sent to each task, over all languages.
 FREQUENT = 400_000
 SLOT_BITS = 21
@@ -122,20 +121,34 @@ def _slots(run: np.ndarray, language: int) -> np.ndarray:
     return (mix(run ^ mix(np.array([language], np.uint64))) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _scored(frequent: DataFrame):
-    """Sums log probabilities of frequent runs per document and lists the others."""
-    rows = frequent.toPandas().sort_values("n", kind="stable")  # at most FREQUENT rows
-    languages = {language: i for i, language in enumerate(sorted(rows["lang"].unique()))}
+def _lookup(run: np.ndarray, language: np.ndarray, log_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table from slots to runs, the number of their language from 1, and log probabilities.
+
+    Of runs with one slot the last one stays.
+    """
     keys, values = np.zeros((2, 1 << SLOT_BITS), np.uint64), np.zeros(1 << SLOT_BITS, np.float32)
-    for language, part in rows.groupby("lang", sort=False):
-        run = part["run"].to_numpy().view(np.uint64)
-        slot = _slots(run, languages[language])
+    for number in np.unique(language):
+        own = np.flatnonzero(language == number)
+        slot = _slots(run[own], int(number))
         free = keys[1, slot] == 0  # the rest are looked up by joins
-        keys[0, slot[free]], keys[1, slot[free]] = run[free], languages[language] + 1
-        # Of runs with one slot the last, most frequent one stays in both tables.
-        values[slot[free]] = np.log(part["p"].to_numpy()[free])
+        own, slot = own[free], slot[free]
+        keys[0, slot], keys[1, slot], values[slot] = run[own], int(number) + 1, log_p[own]
+    return keys, values
+
+
+def _scored(frequent: DataFrame):
+    """Sums log probabilities of frequent runs per document and lists the others."""
+    rows = frequent.select("lang", "run", F.log("p").cast("float").alias("log_p"), "n").toArrow()
+    names = sorted(rows.column("lang").unique().to_pylist())
+    languages = {language: i for i, language in enumerate(names)}
+    number = np.asarray(pc.index_in(rows.column("lang"), pa.array(names, pa.string())))
+    run = np.asarray(rows.column("run"))
+    order = np.lexsort((run, rows.column("n")))  # the most frequent last
+    table = run[order].view(np.uint64), number[order].astype(np.int16), np.asarray(rows.column("log_p"))[order]
+    del rows
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = _lookup(*table)
         for batch in batches:
             chars, sums, rare, times = [], [], [], []
             for language, text in zip(batch.column("lang"), batch.column("text"), strict=True):
@@ -163,7 +176,11 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Perplexity is per character, and null without text or without trusted text in the language.
     """
     tables, contexts = train(trusted)
-    frequent = tables[-1].orderBy(F.desc("n"), "lang", "run").limit(FREQUENT)
+    size = tables[-1].count()
+    frequent = tables[-1]
+    if size > FREQUENT:  # as many as occur more often than all others
+        least = frequent.agg(F.percentile_approx("n", 1 - FREQUENT / size, 10_000)).first()[0]
+        frequent = frequent.filter(F.col("n") > least)
     parts = stored(docs.selectExpr("cast(doc_id as long) doc_id", "lang", "text").mapInArrow(
         _scored(frequent), "doc_id long, lang string, chars long, log_p double, rare array<long>, "
                            "times array<int>"), "scored-documents")
@@ -183,24 +200,27 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.col("modelled"), F.exp(-F.col("log_p") / F.col("chars"))).alias("perplexity"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995,
+                  training_documents: int = 4000) -> DataFrame:
     """Which documents read like trusted text of their language.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; other
     columns are ignored. Trusted are documents labelled 1 for quality and not
-    labelled toxic. Half of them, by doc_id, are for training; the threshold of a
-    language is the ``quantile`` of the perplexities of its others. Returns one row per distinct (doc_id, lang): chars,
-    perplexity, threshold and kept. Rows that share both are scored as one
+    labelled toxic. Half of them, by doc_id, are for training; the model learns from about
+    ``training_documents`` of these per language, or from all if there are fewer. The
+    threshold of a language is the ``quantile`` of the perplexities of the other half.
+    Returns one row per distinct (doc_id, lang): chars, perplexity, threshold and kept. Rows that share both are scored as one
     document. Null is a language of its own. Empty and null texts are rejected; a
     document of a language without trusted text is kept.
     """
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
             .filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
     marked = stored(docs.select("doc_id", "lang").join(small_side(good), "doc_id").distinct(), "trusted")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     for_training = F.xxhash64("doc_id", F.lit(1)) % 2 == 0
-    sample = (marked.filter(for_training).withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= TRAINING_DOCUMENTS).select("doc_id").distinct())
+    sizes = marked.filter(for_training).groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("size"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 * F.col("size") < training_documents
+    sample = (marked.filter(for_training).join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("_lang")))
+              .filter(chance).select("doc_id").distinct())
     scores = stored(perplexities(docs, docs.join(small_side(sample), "doc_id")), "perplexities")
     limits = (scores.join(marked.filter(~for_training).select("doc_id").distinct(), "doc_id").groupBy("lang")
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
