@@ -115,8 +115,8 @@ def _met(queries: DataFrame, vectors: DataFrame, keep: int, blocks: tuple[int, i
             .applyInArrow(_best(keep), "query_id long, found long, near double, slack double"))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 6,
-            probes: int = 10) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8,
+            probes: int = 14) -> DataFrame:
     """The ``k`` nearest vectors of each query: query_id, rank (from 1), vec_id, score.
 
     ``vectors`` has vec_id and embedding; other columns are ignored. Score is the

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retainer.llm import hard_negatives, whitening
+from retainer.llm import hard_negatives, neighbours, whitening
 
 SCHEMA = "vec_id long, embedding array<double>, label int, part string, length string, rank int"
 
@@ -109,3 +109,20 @@ def test_whitening_without_variance(spark):
     assert whitening.whiten(spark.createDataFrame([(1, [5, 5]), (2, [5, 5]), (3, None)], schema)).count() == 0
     line = whitening.whiten(spark.createDataFrame([(1, [1, 5]), (2, [3, 5])], schema)).collect()
     assert sorted(abs(r["whitened"]) for r in line) == pytest.approx([1, 1]) and line[0]["explained"] == 1
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "sf0.1"])
+def test_neighbours_recall(spark, data_root, name):
+    """At least nine in ten of the nearest vectors are found on each table."""
+    table = spark.read.parquet(f"{data_root}/{name}/embeddings.parquet")
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).toPandas()
+    rows = table.orderBy("vec_id").toPandas()
+    unit = np.stack(rows["embedding"]).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    ids, hits, queries = rows["vec_id"].to_numpy(), 0, 0
+    for query in np.flatnonzero(ids % 50 == 0):
+        near = unit @ unit[query]
+        near[query] = -2
+        hits += len(set(ids[np.argsort(-near)[:5]]) & set(found.loc[found["query_id"] == ids[query], "vec_id"]))
+        queries += 1
+    assert hits >= 0.9 * 5 * queries
