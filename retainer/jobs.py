@@ -419,14 +419,14 @@ def standardize_features(spark, data_dir) -> DataFrame:
         "student_id", names[col("i")].alias("feature"), "value")
 
 
-def _trained(spark, data_dir):
+def _trained(spark, data_dir, kind: str):
     from retainer.plans.training import new_run, train
-    return train(spark, _t(spark, data_dir), new_run(_folder(spark, data_dir)))
+    return train(spark, _t(spark, data_dir), new_run(_folder(spark, data_dir)), kinds=(kind,))
 
 
 def train_logistic_baseline(spark, data_dir) -> DataFrame:
     from retainer.learning.train import LABEL, score, split_metrics
-    tr_ = _trained(spark, data_dir)
+    tr_ = _trained(spark, data_dir, "logistic")
     s = score(tr_.logistic, tr_.splits, ("student_id", LABEL, "split"))
     return split_metrics("logistic", s.where(col("split") == "train"), "train", 0.5,
                          ("accuracy",)).unionByName(
@@ -435,7 +435,7 @@ def train_logistic_baseline(spark, data_dir) -> DataFrame:
 
 def train_random_forest(spark, data_dir) -> DataFrame:
     from retainer.learning.train import LABEL, score, split_metrics, warn_on_overfit
-    tr_ = _trained(spark, data_dir)
+    tr_ = _trained(spark, data_dir, "forest")
     s = score(tr_.forest, tr_.splits, ("student_id", LABEL, "split"))
     out = split_metrics("forest", s.where(col("split") == "train"), "train", 0.5).unionByName(
         split_metrics("forest", s.where(col("split") == "validation"), "validation", 0.5))
@@ -494,6 +494,29 @@ def high_risk_alerts(spark, data_dir) -> DataFrame:
     return weekly_alerts(spark, data_dir)
 
 
+# --- terms compared ------------------------------------------------------------------------------
+
+def risk_trend_backfill(spark, data_dir) -> DataFrame:
+    """Composite risk of every student in every term, as known when the term ended."""
+    from retainer.plans.term_history import risk_trend
+    return risk_trend(_t(spark, data_dir))
+
+
+def backtest_dropout_forecast(spark, data_dir) -> DataFrame:
+    """How well one term's data forecasts dropout in a later term."""
+    from retainer.plans.forecast import backtest_dropout_forecast as backtest
+    return backtest(spark, _t(spark, data_dir), f"{_folder(spark, data_dir)}/backtest")
+
+
+def serve_newest_model(spark, data_dir) -> DataFrame:
+    """Retrain on two terms and score every student with the newest finished model."""
+    import uuid
+
+    from retainer.plans.forecast import retrain_and_serve
+    base = f"{_folder(spark, data_dir)}/served/{uuid.uuid4().hex}"
+    return retrain_and_serve(spark, _t(spark, data_dir), base, load_tables(spark, data_dir, keep_repeats=True))
+
+
 # --- table changes, notifications and outbox ----------------------------------------------------
 
 def _composite_batch(t):

@@ -65,18 +65,21 @@ def prepare(splits: DataFrame, seed: int = 42, k: int = 5):
     return fill, pr.smote(train_arr, seed=seed, k=k)
 
 
-def fit_models(spark: SparkSession, oversampled: DataFrame, means, stds, fill):
+def fit_models(spark: SparkSession, oversampled: DataFrame, means, stds, fill,
+               kinds: tuple[str, ...] = ("logistic", "forest")) -> list[PipelineModel | None]:
+    """The logistic model and the forest; None for one that ``kinds`` doesn't name."""
     fit = _fit_frame(oversampled, means, stds).persist()
     n = fit.count()
     vec = assembler().transform(fit)
-    lr = LogisticRegression(maxIter=1000, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=False, labelCol="label", featuresCol="features")
-    rf = RandomForestClassifier(labelCol="label", featuresCol="features", **FOREST_PARAMS)
-    lr_model, rf_model = lr.fit(vec), rf.fit(vec)
-    fit.unpersist()
+    learners = {
+        "logistic": LogisticRegression(maxIter=1000, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
+                                       standardization=False, labelCol="label", featuresCol="features"),
+        "forest": RandomForestClassifier(labelCol="label", featuresCol="features", **FOREST_PARAMS)}
     stage = scaler_stage(means, stds, fill)
-    return (PipelineModel(stages=[stage, assembler(), lr_model]),
-            PipelineModel(stages=[stage, assembler(), rf_model]))
+    models = [PipelineModel(stages=[stage, assembler(), learner.fit(vec)]) if kind in kinds else None
+              for kind, learner in learners.items()]
+    fit.unpersist()
+    return models
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("student_id",)) -> DataFrame:

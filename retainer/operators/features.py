@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retainer.config import DEFAULT, RetentionConfig
@@ -212,9 +212,10 @@ def attendance_columns() -> list:
     return [ratio(F.col("att_present"), F.col("att_rows"), 0.0).alias("attendance_rate")]
 
 
-def login_columns(cfg: RetentionConfig = DEFAULT) -> list:
+def login_columns(cfg: RetentionConfig = DEFAULT, as_of: Column | None = None) -> list:
+    """Login features at ``as_of``, or at the configured clock."""
     total = F.coalesce(F.col("login_rows"), F.lit(0)).cast("long")
-    days = F.timestamp_diff("DAY", F.col("last_login"), moment(cfg.as_of))
+    days = F.timestamp_diff("DAY", F.col("last_login"), moment(cfg.as_of) if as_of is None else as_of)
     return [
         total.alias("total_logins"),
         (total / F.lit(cfg.weeks_per_term)).alias("logins_per_week"),

@@ -18,9 +18,18 @@ from retainer.operators import rules
 col = F.col
 
 
+#: Unfilled aggregates that the label needs besides the features.
+LABEL_INPUTS = ("cur_pct_sum", "cur_pct_n", "att_present", "att_rows", "current_withdrawals",
+                "all_withdrawals", "cur_failing_courses")
+
+
 def base_features(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
     """Filled base features plus the unfilled aggregates the label needs."""
-    agg = fx.student_aggregates(t, cfg)
+    return fill_features(fx.student_aggregates(t, cfg), fx.login_columns(cfg))
+
+
+def fill_features(agg: DataFrame, logins: list[F.Column], *keep: str) -> DataFrame:
+    """Base features from a student's aggregates and columns; ``keep`` names more to keep."""
     g, c = col("gender"), col("classification")
     demographic = [
         F.when(g == "M", 1).otherwise(0).alias("gender_m"),
@@ -33,14 +42,10 @@ def base_features(t, cfg: RetentionConfig = DEFAULT) -> DataFrame:
         F.when(col("international_student"), 1).otherwise(0).alias("international_student"),
         col("high_school_gpa").cast("double").alias("high_school_gpa"),
     ]
-    label_inputs = [
-        "cur_pct_sum", "cur_pct_n", "att_present", "att_rows", "current_withdrawals",
-        "all_withdrawals", "cur_failing_courses",
-    ]
     return agg.select(
-        "student_id", *demographic, *fx.course_load_columns(), *fx.grade_columns(),
-        *fx.attendance_columns(), *fx.login_columns(cfg), *fx.financial_columns(),
-        *fx.wellness_columns(), *label_inputs)
+        "student_id", *keep, *demographic, *fx.course_load_columns(), *fx.grade_columns(),
+        *fx.attendance_columns(), *logins, *fx.financial_columns(),
+        *fx.wellness_columns(), *LABEL_INPUTS)
 
 
 def derive(df: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ from retainer.config import DEFAULT, FEATURE_COLUMNS, RetentionConfig
 from retainer.functions import model_band
 from retainer.learning import explain as ex
 from retainer.learning import prepare as pr
+from retainer.learning import register
 from retainer.learning import train as tr
 from retainer.operators import metrics as me
 from retainer.plans.feature_table import features_with_label
-from retainer.session import newest_folders, path_exists, scratch_path
+from retainer.session import scratch_path
 from retainer.sources.csv_tables import write_csv_table
 
 col = F.col
@@ -54,8 +55,8 @@ class Trained:
     fill: dict
     means: list
     stds: list
-    logistic: PipelineModel
-    forest: PipelineModel
+    logistic: PipelineModel | None
+    forest: PipelineModel | None
 
 
 def labelled_splits(t, cfg: RetentionConfig = DEFAULT, seed: int = 42) -> DataFrame:
@@ -66,13 +67,13 @@ def labelled_splits(t, cfg: RetentionConfig = DEFAULT, seed: int = 42) -> DataFr
 
 
 def train(spark: SparkSession, t, folder: str, cfg: RetentionConfig = DEFAULT,
-          seed: int = 42) -> Trained:
+          seed: int = 42, kinds: tuple[str, ...] = ("logistic", "forest")) -> Trained:
     features = _materialize(features_with_label(t, cfg), f"{folder}/features")
     splits = _materialize(pr.stratified_split(features, seed), f"{folder}/splits")
     fill, oversampled = tr.prepare(splits, seed=seed)
     oversampled = _materialize(oversampled, f"{folder}/oversampled")
     means, stds = pr.fit_scaler(oversampled)
-    logistic, forest = tr.fit_models(spark, oversampled, means, stds, fill)
+    logistic, forest = tr.fit_models(spark, oversampled, means, stds, fill, kinds)
     return Trained(folder, splits, oversampled, fill, means, stds, logistic, forest)
 
 
@@ -94,8 +95,12 @@ def scaled_features(trained: Trained, features: DataFrame) -> DataFrame:
 
 def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionConfig = DEFAULT,
                         seed: int = 42) -> DataFrame:
-    """Full training run; writes the forest bundle and its feature importances."""
-    base = run_folder(spark, data_dir, seed)
+    """Full training run; writes the forest bundle and its feature importances, then publishes it."""
+    return train_and_publish(spark, t, run_folder(spark, data_dir, seed), cfg, seed)[0]
+
+
+def train_and_publish(spark: SparkSession, t, base: str, cfg: RetentionConfig = DEFAULT,
+                      seed: int = 42) -> tuple[DataFrame, Trained]:
     folder = new_run(base)
     trained = train(spark, t, folder, cfg, seed)
     metrics = _materialize(metric_rows(trained), f"{folder}/metrics")
@@ -111,23 +116,18 @@ def train_dropout_model(spark: SparkSession, t, data_dir: str, cfg: RetentionCon
     contributions = ex.tree_shap(spark, forest_path, scaled_features(trained, trained.splits))
     write_csv_table(me.feature_importance(contributions).coalesce(1),
                     f"{folder}/feature_importance")
-    return metrics
-
-
-def newest_bundle(spark: SparkSession, data_dir: str, seed: int = 42) -> str | None:
-    """The bundle of the last finished training run; metadata is written last."""
-    runs = newest_folders(spark, f"{run_folder(spark, data_dir, seed)}/runs")
-    return next((f"{run}/bundle" for run in runs
-                 if path_exists(spark, f"{run}/bundle/metadata/_SUCCESS")), None)
+    register.publish(spark, f"{base}/register", f"{folder}/bundle", cfg.term)
+    return metrics, trained
 
 
 def ensure_bundle(spark: SparkSession, t, data_dir: str, cfg: RetentionConfig = DEFAULT,
                   seed: int = 42) -> tuple[PipelineModel, dict, str]:
-    """Load the newest complete forest bundle for this data set, training one if there is none."""
-    path = newest_bundle(spark, data_dir, seed)
+    """Load the newest bundle published for this data set and term, training one if there is none."""
+    record = f"{run_folder(spark, data_dir, seed)}/register"
+    path = register.newest(spark, record, cfg.term)
     if path is None:
         train_dropout_model(spark, t, data_dir, cfg, seed)
-        path = newest_bundle(spark, data_dir, seed)
+        path = register.newest(spark, record, cfg.term)
     model, meta = tr.load_bundle(spark, path)
     return model, meta, path
 

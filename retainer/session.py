@@ -68,10 +68,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(where) and store.getFileStatus(where).isDirectory()
 
 
-def newest_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Folders directly below ``parent``, newest first; none if it doesn't exist."""
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """Names of what lies directly below ``parent``, sorted; none if it doesn't exist."""
     if not path_exists(spark, parent):
         return []
     store, where = _store(spark, parent)
-    files = sorted(store.listStatus(where), key=lambda file: -file.getModificationTime())
-    return [file.getPath().toString() for file in files]
+    return sorted(file.getPath().getName() for file in store.listStatus(where))
