@@ -15,6 +15,7 @@ from retainer.operators import cohorts as co
 from retainer.operators import features as fx
 from retainer.operators import interventions as iv
 from retainer.operators import metrics as me
+from retainer.operators import outcomes as oc
 from retainer.operators import quality as qa
 from retainer.operators import views as vw
 from retainer.operators import warnings as wa
@@ -494,6 +495,52 @@ def high_risk_alerts(spark, data_dir) -> DataFrame:
     return weekly_alerts(spark, data_dir)
 
 
+# --- outcomes and worklists ----------------------------------------------------------------------
+
+def intervention_impact(spark, data_dir) -> DataFrame:
+    return oc.intervention_impact(_t(spark, data_dir))
+
+
+def student_risk_history_changes(spark, data_dir) -> DataFrame:
+    return oc.risk_history_changes(_t(spark, data_dir))
+
+
+def advisor_worklists(spark, data_dir) -> DataFrame:
+    return oc.advisor_worklists(_t(spark, data_dir))
+
+
+def advisor_intervention_report(spark, data_dir) -> DataFrame:
+    return oc.advisor_intervention_report(_t(spark, data_dir))
+
+
+def course_outcomes(spark, data_dir) -> DataFrame:
+    return oc.course_outcomes(_t(spark, data_dir))
+
+
+def intervention_catalog(spark, data_dir) -> DataFrame:
+    return vw.intervention_catalog(_t(spark, data_dir))
+
+
+def filtered_student_roster(spark, data_dir) -> DataFrame:
+    """Active first-generation freshmen."""
+    return vw.active_student_roster(_t(spark, data_dir), classification="Freshman", first_generation_student=True)
+
+
+def apply_intervention_feed(spark, data_dir) -> DataFrame:
+    """The interventions after the day's changes; also stores rejected changes, audit rows and notices."""
+    import hashlib
+
+    from retainer.config import DEFAULT
+    from retainer.plans.day_feed import run_feed
+    from retainer.session import scratch_path
+    t = _t(spark, data_dir)
+    root = scratch_path(spark, "intervention_feed", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    paths = run_feed(t, t["intervention_changes"], root, DEFAULT.as_of_date.isoformat())
+    return spark.read.schema(t["interventions"].schema).parquet(paths["interventions"]).select(
+        "intervention_id", "student_id", "advisor_id", "intervention_type_id", "title", "priority", "status", "method",
+        "scheduled_date", "completed_date", "success_rating", "follow_up_required", "follow_up_date", "updated_at")
+
+
 # --- terms compared ------------------------------------------------------------------------------
 
 def risk_trend_backfill(spark, data_dir) -> DataFrame:

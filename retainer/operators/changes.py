@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from retainer.config import DEFAULT, INTERVENTION_TEMPLATES, RetentionConfig
 from retainer.functions import model_band
 from retainer.functions.columns import moment
-from retainer.session import path_exists
+from retainer.session import path_exists, remove_own_folder
 
 col = F.col
 HISTORY_COLUMNS = (
@@ -35,18 +36,24 @@ _ts = moment
 def write_snapshot(df: DataFrame, root: str, batch_id: str) -> str:
     """Write a snapshot below ``root/batch=<id>`` unless its rows are there already.
 
-    The folder is named for the rows' content. A folder without Spark's success
-    marker is left from a stopped write; the next free name is then used, so a rerun
-    always ends with a complete snapshot. Returns its path.
+    The rows are computed and written once; a record named for their content then says
+    where they are. A stopped write leaves no finished record, so a rerun always ends with
+    a complete snapshot. If the same rows were recorded before, this run's copy is removed.
+    Returns the snapshot's path.
     """
-    n, content = df.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0))).first()
-    base = f"{root.rstrip('/')}/batch={batch_id}/content={n}.{content & (1 << 64) - 1:016x}"
+    spark = df.sparkSession
+    base = f"{root.rstrip('/')}/batch={batch_id}"
+    path = f"{base}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    n, content = written.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0))).first()
+    record = f"{base}/content={n}.{content & (1 << 64) - 1:016x}"
     for attempt in itertools.count():
-        path = f"{base}.{attempt}"
-        if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-            return path
-        if not path_exists(df.sparkSession, path):
-            df.write.parquet(path)
+        if path_exists(spark, f"{record}.{attempt}/_SUCCESS"):
+            remove_own_folder(spark, path)
+            return spark.read.text(f"{record}.{attempt}").first()[0]
+        if not path_exists(spark, f"{record}.{attempt}"):
+            spark.createDataFrame([(path,)], "path string").coalesce(1).write.text(f"{record}.{attempt}")
             return path
 
 

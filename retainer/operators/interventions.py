@@ -29,9 +29,13 @@ def _names(t) -> DataFrame:
     return t["students"].select("student_id", full_name().alias("student_name"))
 
 
+def pending_rows(t, advisor_id: int | None = None) -> DataFrame:
+    return _rows(t, advisor_id=advisor_id).where(col("status").isin(*OPEN_STATUSES))
+
+
 def pending_interventions(t, advisor_id: int | None = None) -> DataFrame:
     """Open interventions with the student's newest current score, most urgent first."""
-    i = _rows(t, advisor_id=advisor_id).where(col("status").isin(*OPEN_STATUSES))
+    i = pending_rows(t, advisor_id)
     latest = latest_risk_score(t).select(
         "student_id", col("overall_risk_score").alias("risk_score"), "risk_category")
     rows = i.join(_names(t), "student_id").join(latest, "student_id", "left")

@@ -30,17 +30,17 @@ def active_student_roster(t: Mapping[str, DataFrame], **equal_to) -> DataFrame:
 
     Text sorts by code point. The position is a global rank, computed with a
     range-partitioned sort rather than a single-task window. ``equal_to`` keeps
-    students whose columns have the given values, such as classification="Senior".
+    students whose columns have the given values, such as classification="Senior";
+    columns named there are returned too.
     """
     s = t["students"].where(col("enrollment_status") == "Active")
     for name, value in equal_to.items():
         s = s.where(col(name) == value)
-    s = s.select(
-        "student_id", "banner_id", "first_name", "last_name", "email", "classification")
+    kept = ("student_id", "banner_id", "first_name", "last_name", "email", "classification")
+    s = s.select(*kept, *[name for name in equal_to if name not in kept])
     order = [F.col("last_name").asc(), F.col("first_name").asc(), F.col("student_id").asc()]
     return position_by_sort(s, order, "position").select(
-        "position", "student_id", "banner_id", "first_name", "last_name", "email",
-        "classification")
+        "position", *s.columns)
 
 
 def position_by_sort(rows: DataFrame, order: list, out: str) -> DataFrame:
@@ -229,27 +229,24 @@ def user_directory(t) -> DataFrame:
 
 
 def match_student_accounts(t) -> DataFrame:
-    """Link accounts (by user_id) to student and advisor records, and by normalized email.
+    """Link student and advisor records to user accounts, one row per linked record.
 
-    Each account keeps one row: the record with its user_id, or failing that the
-    lowest id of its own role whose normalized email matches.
+    An account is a user_id that some record has, with that record's email. A record without
+    a user_id gets the account with its email, compared without case and outer spaces; of
+    several the lowest. So people recorded twice, or as student and as advisor, keep one
+    account. Records that match none are left out.
     """
-    norm = F.lower(F.trim(col("email")))
-
-    def linked(table: str, key: str, role: str) -> DataFrame:
-        records = t[table].select("user_id", norm.alias("email"), col(key).alias("id"))
-        accounts = records.where(col("user_id").isNotNull()).groupBy("user_id").agg(
-            F.min(F.struct("id", "email")).alias("own"))
-        by_email = records.where(col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("email_id"))
-        return (accounts.select("user_id", "own.email", "own.id").join(by_email, "email", "left")
-                .select("user_id", "email", F.lit(role).alias("role"),
-                        F.coalesce("id", "email_id").alias(key),
-                        F.when(col("id").isNotNull(), "user_id")
-                        .when(col("email_id").isNotNull(), "email").alias("matched_by")))
-
-    return (linked("students", "student_id", "student")
-            .unionByName(linked("advisors", "advisor_id", "advisor"), allowMissingColumns=True)
-            .select("user_id", "email", "role", "student_id", "advisor_id", "matched_by"))
+    email = F.lower(F.trim(col("email")))
+    null = F.lit(None).cast("long")
+    records = t["students"].select(
+        "user_id", email.alias("email"), F.lit("student").alias("role"), "student_id", null.alias("advisor_id")
+    ).unionByName(t["advisors"].select(
+        "user_id", email.alias("email"), F.lit("advisor").alias("role"), null.alias("student_id"), "advisor_id"))
+    accounts = records.groupBy("email").agg(F.min("user_id").alias("account"))
+    own = records.where(col("user_id").isNotNull()).withColumn("matched_by", F.lit("user_id"))
+    by_email = (records.where(col("user_id").isNull()).join(accounts.where(col("account").isNotNull()), "email")
+                .withColumn("user_id", col("account")).withColumn("matched_by", F.lit("email")).drop("account"))
+    return own.unionByName(by_email).select("user_id", "email", "role", "student_id", "advisor_id", "matched_by")
 
 
 def lookup_rows(df: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:
@@ -258,15 +255,10 @@ def lookup_rows(df: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFram
     return df.join(keys.select(*on), on, "left_semi")
 
 
-def intervention_catalog(spark, grouped: bool = False) -> DataFrame:
-    """Active intervention templates by category and name, flat or one row per category."""
-    types = intervention_types(spark).where(col("is_active"))
-    flat = types.orderBy("category", "type_name")
-    if not grouped:
-        return flat
-    return (types.groupBy("category")
-            .agg(F.sort_array(F.collect_list(F.struct("type_name", "intervention_type_id",
-                                                      "default_priority",
-                                                      "estimated_duration_minutes")))
-                 .alias("templates"))
-            .orderBy("category"))
+def intervention_catalog(t) -> DataFrame:
+    """Active intervention templates, numbered by category and name."""
+    # The office keeps a handful of templates, so one task may number them.
+    by_name = Window.orderBy("category", "type_name", "intervention_type_id")
+    return t["intervention_types"].where(col("is_active")).select(
+        F.row_number().over(by_name).alias("position"), "intervention_type_id", "category", "type_name",
+        "description", "default_priority", "estimated_duration_minutes")

@@ -30,11 +30,17 @@ REPORT_SCHEMA = "table_name string, rows_read long, rows_loaded long, rows_rejec
                 "status string"
 
 
-def _read_dest(spark: SparkSession, dest: str, name: str) -> DataFrame | None:
+def _read_dest(spark: SparkSession, dest: str, name: str, like: DataFrame | None = None) -> DataFrame | None:
+    """A table written earlier, or None; columns that ``like`` has get its types.
+
+    Spark guesses the type of a column that folders are named for, so it must be told.
+    """
     try:
-        return spark.read.parquet(f"{dest}/{name}")
+        df = spark.read.parquet(f"{dest}/{name}")
     except AnalysisException:
         return None
+    types = {} if like is None else {f.name: f.dataType for f in like.schema}
+    return df.select(*[col(c).cast(types[c]).alias(c) if c in types else col(c) for c in df.columns])
 
 
 def seeded_templates(spark: SparkSession) -> DataFrame:
@@ -69,7 +75,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
                     for c, lo, hi in CHECKS.get(name, ())]
         tagged = raw.withColumn("_reasons", F.array_compact(F.array(*reasons)))
         valid = tagged.where(F.size("_reasons") == 0).drop("_reasons")
-        target = _read_dest(spark, dest, name)
+        target = _read_dest(spark, dest, name, raw)
         candidates = valid
         if target is not None:
             for key in _keys(name):
@@ -84,7 +90,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
             rejected_rows = (rejected_rows.join(taken, list(key), "left").withColumn(
                 "_reasons", F.array_compact(F.array_append("_reasons", col("_taken")))).drop("_taken"))
         # Rows loaded or quarantined by an earlier run are rejected again but not written again.
-        quarantine = _read_dest(spark, dest, f"_rejected/{name}")
+        quarantine = _read_dest(spark, dest, f"_rejected/{name}", raw)
         for earlier in (target, quarantine):
             if earlier is not None:
                 same = F.xxhash64(*src[name].columns)

@@ -40,10 +40,11 @@ def weekly_run(spark: SparkSession, data_dir: str, cfg: RetentionConfig = DEFAUL
     trained_on = load_tables(spark, data_dir)
     model, meta, _ = ensure_bundle(spark, trained_on, data_dir, cfg)
     t = load_tables(spark, data_dir, keep_repeats=True)
-    features = build_feature_table(t, cfg)
     base = export_root or f"{run_folder(spark, data_dir)}/exports"
     day = cfg.as_of_date.isoformat()
     folder = f"{base}/{day}/{uuid.uuid4().hex}"
+    build_feature_table(t, cfg).write.parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
     scored_path = f"{folder}/predictions_table"
     score_students(model, features, cfg).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)

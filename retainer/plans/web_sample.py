@@ -51,6 +51,10 @@ def referential_subset(t, sample: DataFrame) -> dict[str, DataFrame]:
     advisors = t["advisors"].join(
         small_side(students.select(col("primary_advisor_id").alias("advisor_id")).distinct()),
         "advisor_id", "left_semi")
+    # A student of an advisor nobody knows is written without one.
+    known = small_side(advisors.select(col("advisor_id").alias("_advisor")).distinct())
+    students = (students.join(known, col("primary_advisor_id") == col("_advisor"), "left")
+                .withColumn("primary_advisor_id", col("_advisor")).select(*students.columns))
     courses = t["courses"]
     enrollments = (t["enrollments"].join(keys, "student_id", "left_semi")
                    .join(courses.select("course_id"), "course_id", "left_semi")

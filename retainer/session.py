@@ -68,6 +68,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(where) and store.getFileStatus(where).isDirectory()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    store, where = _store(spark, path)
+    store.delete(where, True)
+
+
 def folder_names(spark: SparkSession, parent: str) -> list[str]:
     """Names of what lies directly below ``parent``, sorted; none if it doesn't exist."""
     if not path_exists(spark, parent):

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("terms", "courses", "advisors", "students", "enrollments", "grades", "attendance",
-          "logins", "payments", "counseling", "risk_scores", "interventions")
+          "logins", "payments", "counseling", "risk_scores", "interventions", "intervention_types")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

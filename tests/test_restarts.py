@@ -11,7 +11,7 @@ from retainer.operators import features as ft
 from retainer.operators import interventions as iv
 from retainer.operators.changes import write_snapshot
 from retainer.operators.views import position_by_sort
-from retainer.session import scratch_path
+from retainer.session import folder_names, scratch_path
 from retainer.sources.tables import load_tables
 
 
@@ -48,12 +48,18 @@ def test_snapshot_is_completed_after_a_stopped_write(spark):
     assert write_snapshot(rows, root, "a") == path
     other = write_snapshot(spark.range(11), root, "a")
     assert other != path and spark.read.parquet(other).count() == 11
-    # A folder without a success marker, as a stopped write leaves it.
+    # A record without a success marker, as a stopped write leaves it.
     rows = spark.range(12)
-    stopped = write_snapshot(rows, root, "elsewhere").replace("batch=elsewhere", "batch=b")
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    write_snapshot(rows, root, "elsewhere")
+    record = next(n for n in folder_names(spark, f"{root}/batch=elsewhere") if n.startswith("content="))
+    stopped = f"{root}/batch=b/{record}"
+    spark.createDataFrame([("nowhere",)], "path string").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(stopped)
     again = write_snapshot(rows, root, "b")
-    assert again != stopped and spark.read.parquet(again).count() == 12
+    assert again != "nowhere" and spark.read.parquet(again).count() == 12
+    # The copy of a repeated write is removed again.
+    assert write_snapshot(rows, root, "b") == again
+    assert len([n for n in folder_names(spark, f"{root}/batch=b") if n.startswith("rows-")]) == 1
 
 
 def test_clock_is_the_same_in_every_time_zone(spark, small_dir):
@@ -83,7 +89,12 @@ def test_worklist_of_one_advisor(spark, small_dir):
 def test_account_links_of_students_and_advisors(spark, small_dir):
     from retainer.operators.views import match_student_accounts
     t = load_tables(spark, small_dir)
-    got = match_student_accounts(t).toPandas()
-    assert set(got["matched_by"]) == {"user_id"} and got["user_id"].is_unique
-    assert got.loc[got["role"] == "advisor", "advisor_id"].notna().all()
-    assert len(got) == t["students"].where("user_id is not null").count() + t["advisors"].count()
+    people = "user_id long, email string, {} long"
+    students = [(11, "Ana@x.edu ", 1), (None, " ana@X.edu", 2), (None, "new@x.edu", 3), (12, "bo@x.edu", 4),
+                (None, "dean@x.edu", 5), (None, None, 6)]
+    t = t.with_frames(students=spark.createDataFrame(students, people.format("student_id")),
+                      advisors=spark.createDataFrame([(21, "Dean@x.edu", 9)], people.format("advisor_id")))
+    got = {(r["student_id"], r["advisor_id"]): (r["user_id"], r["matched_by"])
+           for r in match_student_accounts(t).collect()}
+    assert got == {(1, None): (11, "user_id"), (2, None): (11, "email"), (4, None): (12, "user_id"),
+                   (5, None): (21, "email"), (None, 9): (21, "user_id")}
