@@ -666,24 +666,27 @@ def warning_digest(spark, data_dir) -> DataFrame:
 # --- streams -------------------------------------------------------------------------------------
 
 # Layout version of the stream state and tables; a new layout starts fresh folders.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
+# Most files that one micro-batch takes.
+FILES_PER_BATCH = 1000
 
 
-def _stream(spark, data_dir, source, name):
-    """The source table as a stream, and folders for its results and state.
+def _streams(spark, data_dir, name, *sources):
+    """The source tables as streams, and folders for their results and state.
 
-    State belongs to one version of the source's files, so a replaced table starts anew.
+    A later run goes on from that state and reads only files added since.
     """
     import hashlib
 
     from retainer.session import scratch_path
     from retainer.sources.tables import table_path
     from retainer.streaming import feeds as fd
-    table = _t(spark, data_dir)[source]
+    tables = [_t(spark, data_dir)[source] for source in sources]
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = scratch_path(spark, "streams", STREAM_LAYOUT, tag, name, fd.version(table))
-    stream = fd.table_feed(spark, table_path(data_dir, source, "parquet"), table.schema, files_per_trigger=1)
-    return stream, f"{root}/table", f"{root}/checkpoint"
+    root = fd.state_folder(tables, scratch_path(spark, "streams", STREAM_LAYOUT, tag, name))
+    streams = [fd.table_feed(spark, table_path(data_dir, source, "parquet"), table.schema, FILES_PER_BATCH)
+               for source, table in zip(sources, tables, strict=True)]
+    return *streams, f"{root}/table", f"{root}/checkpoint"
 
 
 def _drain(query) -> None:
@@ -694,7 +697,7 @@ def _drain(query) -> None:
 
 def stream_login_activity(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
-    stream, table, ckpt = _stream(spark, data_dir, "logins", "login_activity")
+    stream, table, ckpt = _streams(spark, data_dir, "login_activity", "logins")
     _drain(fd.run(fd.login_activity(stream), table, ckpt))
     return fd.read_keyed_table(spark, table, fd.LOGIN_KEYS).select(
         "student_id", "activity_date", "sessions", "minutes", "first_login", "last_login")
@@ -703,20 +706,29 @@ def stream_login_activity(spark, data_dir) -> DataFrame:
 def stream_failing_grade_watch(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
     t = _t(spark, data_dir)
-    stream, table, ckpt = _stream(spark, data_dir, "grades", "failing_grades")
+    stream, table, ckpt = _streams(spark, data_dir, "failing_grades", "grades")
     _drain(fd.run(fd.failing_by_enrollment(stream, t["enrollments"]), table, ckpt))
     return fd.failing_grade_summary(fd.read_keyed_table(spark, table, fd.GRADE_KEYS))
 
 
 def stream_latest_risk_scores(spark, data_dir) -> DataFrame:
     from retainer.streaming import feeds as fd
-    stream, table, ckpt = _stream(spark, data_dir, "risk_scores", "latest_scores")
+    stream, table, ckpt = _streams(spark, data_dir, "latest_scores", "risk_scores")
     _drain(fd.run(fd.newest_current_scores(stream), table, ckpt))
     return fd.read_keyed_table(spark, table, fd.SCORE_KEYS).select(
         "student_id", "risk_score_id", "term_id", "score_calculation_date", "overall_risk_score",
         "risk_category")
 
 
+def stream_early_warning(spark, data_dir) -> DataFrame:
+    """Academic and engagement risk per student, kept up to date from three feeds."""
+    from retainer.streaming import feeds as fd
+    t = _t(spark, data_dir)
+    *feeds, table, ckpt = _streams(spark, data_dir, "early_warning", "grades", "attendance", "logins")
+    _drain(fd.run(fd.warning_signals(*feeds, t["enrollments"]), table, ckpt))
+    return fd.early_warnings(t["students"], fd.read_keyed_table(spark, table, fd.SIGNAL_KEYS))
+
+
 # --- whole-system runs ---------------------------------------------------------------------------
 
 def migrate_source_tables(spark, data_dir) -> DataFrame:

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retainer.config import DEFAULT, RetentionConfig
-from retainer.session import is_folder
+from retainer.operators import features as fx
+from retainer.operators import rules
+from retainer.session import folder_names, is_folder, path_exists
 
 col = F.col
 
@@ -48,12 +50,29 @@ def table_feed(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return feed(spark, folder, name, schema, files_per_trigger)
 
 
-def version(table: DataFrame) -> str:
-    """Changes whenever a file of the table is added, removed or replaced."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    n, files = table.select(file.alias("file")).distinct().agg(
-        F.count(F.lit(1)), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
-    return f"{n}.{files & (1 << 64) - 1:016x}"
+def state_folder(tables: Sequence[DataFrame], root: str) -> str:
+    """The folder below ``root`` with the state of a stream over ``tables``.
+
+    State stays valid while files are only added. Once a file that it covers was replaced
+    or removed, a new folder starts from nothing.
+    """
+    spark, files = tables[0].sparkSession, None
+    for table in tables:
+        own = table.select(F.xxhash64("_metadata.file_path", "_metadata.file_size",
+                                      "_metadata.file_modification_time").alias("file")).distinct()
+        files = own if files is None else files.union(own)
+    known = folder_names(spark, root)
+    if known and path_exists(spark, f"{root}/{known[-1]}/files/_SUCCESS"):
+        newest = f"{root}/{known[-1]}"
+        covered = spark.read.parquet(f"{newest}/files")
+        if covered.join(files, "file", "left_anti").isEmpty():
+            added = files.join(covered, "file", "left_anti")
+            if not added.isEmpty():
+                added.write.mode("append").parquet(f"{newest}/files")
+            return newest
+    fresh = f"{root}/{len(known):08d}-{uuid.uuid4().hex}"
+    files.write.parquet(f"{fresh}/files")
+    return fresh
 
 
 def upsert_log(table_path: str):
@@ -136,3 +155,49 @@ def newest_current_scores(scores: DataFrame) -> DataFrame:
 
 
 SCORE_KEYS = ("student_id",)
+
+
+# --- early warning from grades, attendance and sessions -------------------------------------------
+
+def warning_signals(grades: DataFrame, attendance: DataFrame, logins: DataFrame, enrollments: DataFrame,
+                    cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """What the three feeds add up to per student, in one state; each event counts once.
+
+    Only sums, counts and maxima are kept, so neither the order of events nor how they are
+    batched matters.
+    """
+    events = (grades.select(F.lit("grade").alias("feed"), col("grade_event_id").alias("event_id"), "enrollment_id",
+                            "grade_percentage")
+              .unionByName(attendance.select(F.lit("attendance").alias("feed"), col("attendance_id").alias("event_id"),
+                                             "enrollment_id", "status"), allowMissingColumns=True)
+              .unionByName(logins.select(F.lit("login").alias("feed"), col("login_id").alias("event_id"),
+                                         "enrollment_id", col("student_id").alias("login_student"), "login_timestamp"),
+                           allowMissingColumns=True))
+    terms = enrollments.where(col("term_id").isin(cfg.term - 1, cfg.term)).select("enrollment_id", "student_id", "term_id")
+    now, percentage = col("term_id") == cfg.term, col("grade_percentage")
+    before, present = ~now, col("status") == "Present"
+    grade, attended, login = (now & (col("feed") == f) for f in ("grade", "attendance", "login"))
+    return (events.join(terms, "enrollment_id").where(now | (col("feed") == "grade"))
+            .dropDuplicates(["feed", "event_id"])
+            .groupBy(F.coalesce("login_student", "student_id").alias("student_id")).agg(
+                F.sum(F.when(grade, percentage)).alias("cur_pct_sum"), F.count(F.when(grade, percentage)).alias("cur_pct_n"),
+                F.count_if(grade & (percentage < 60)).alias("cur_fail"),
+                F.sum(F.when(before, percentage)).alias("prev_pct_sum"),
+                F.count(F.when(before, percentage)).alias("prev_pct_n"),
+                F.count_if(attended & present).alias("att_present"), F.count_if(attended).alias("att_rows"),
+                F.count_if(login).alias("login_rows"), F.max("login_timestamp").alias("last_login")))
+
+
+SIGNAL_KEYS = ("student_id",)
+
+
+def early_warnings(students: DataFrame, signals: DataFrame, cfg: RetentionConfig = DEFAULT) -> DataFrame:
+    """Academic and engagement risk of every student, also of those without any event."""
+    unused = ("cur_rows", "cur_on_time", "cur_on_time_n", "cur_mid_sum", "cur_mid_n", "login_dur_sum", "login_dur_n")
+    filled = students.select("student_id").join(signals, "student_id", "left").select(
+        "*", *[F.lit(None).cast("double").alias(c) for c in unused]).select(
+        "student_id", *fx.grade_columns(), *fx.attendance_columns(), *fx.login_columns(cfg))
+    risks = rules.domain_risk_columns()
+    return filled.select("student_id", "current_gpa", "attendance_rate", "total_logins",
+                         risks["computed_academic_risk"].alias("academic_risk"),
+                         risks["computed_engagement_risk"].alias("engagement_risk"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def test_stream_reads_a_table_of_many_files_and_notices_a_new_one(spark, small_d
 
 
 def test_snapshot_is_completed_after_a_stopped_write(spark):
-    root = scratch_path(spark, "tests", "snapshots")
+    root = scratch_path(spark, "tests", uuid.uuid4().hex)
     rows = spark.range(10)
     path = write_snapshot(rows, root, "a")
     assert write_snapshot(rows, root, "a") == path
