@@ -449,23 +449,44 @@ def train_dropout_model(spark, data_dir) -> DataFrame:
     return run(spark, _t(spark, data_dir), data_dir)
 
 
-def tree_shap_contributions(spark, data_dir) -> DataFrame:
-    from retainer.learning.explain import tree_shap
-    from retainer.plans.training import ensure_bundle, scaled_features, Trained
+def _explained(spark, data_dir):
+    """The tables, the folder of the newest forest and a function giving its inputs."""
+    from retainer.plans.training import Trained, ensure_bundle, scaled_features
     t = _t(spark, data_dir)
     model, meta, path = ensure_bundle(spark, t, data_dir)
-    fake = Trained("", None, None, meta["fill"], meta["means"], meta["stds"], None, model)
-    return tree_shap(spark, f"{path}/model/stages/2_*",
-                     scaled_features(fake, ft.build_feature_table(t)))
+    trained = Trained("", None, None, meta["fill"], meta["means"], meta["stds"], None, model)
+    return t, f"{path}/model/stages/2_*", lambda features: scaled_features(trained, features)
+
+
+def tree_shap_contributions(spark, data_dir) -> DataFrame:
+    from retainer.learning.explain import tree_shap
+    t, forest, scaled = _explained(spark, data_dir)
+    return tree_shap(spark, forest, scaled(ft.build_feature_table(t)))
+
+
+def forest_feature_importance(spark, data_dir) -> DataFrame:
+    """All features by mean absolute contribution, also written as the model's importance file."""
+    import uuid
+
+    from retainer.sources.csv_tables import write_csv_table
+    ranked = me.feature_importance(tree_shap_contributions(spark, data_dir), len(ft.FEATURE_COLUMNS))
+    path = f"{_folder(spark, data_dir)}/importance/{uuid.uuid4().hex}"
+    ranked.write.parquet(f"{path}/table")  # one row per feature
+    ranked = spark.read.parquet(f"{path}/table")
+    write_csv_table(ranked.coalesce(1), f"{path}/file")
+    return ranked
 
 
 def sampled_shap_contributions(spark, data_dir) -> DataFrame:
-    from retainer.learning.explain import sample_background, sampled_shap
-    from retainer.plans.training import ensure_bundle, labelled_splits
-    t = _t(spark, data_dir)
-    model, _, _ = ensure_bundle(spark, t, data_dir)
-    background = sample_background(labelled_splits(t).where(col("split") == "train"))
-    return sampled_shap(model, ft.build_feature_table(t), background)
+    import numpy as np
+
+    from retainer.learning import explain as ex
+    from retainer.plans.training import labelled_splits
+    t, forest, scaled = _explained(spark, data_dir)
+    background = ex.sample_background(labelled_splits(t).where(col("split") == "train"))
+    rows = np.array([r["z"] for r in scaled(background).collect()])  # a hundred rows
+    trees = ex.read_trees(spark, forest)
+    return ex.sampled_shap(lambda x: ex.forest_scores(trees, x), scaled(ft.build_feature_table(t)), rows)
 
 
 def model_bundle_roundtrip(spark, data_dir) -> DataFrame:

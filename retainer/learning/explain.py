@@ -7,18 +7,17 @@ model's Parquet node table: that is bounded by the model size (trees x
 nodes), so it is safe to broadcast. Each Arrow batch of students is then
 explained with NumPy, vectorised over the rows of the batch.
 
-``sampled_shap`` is model-agnostic: it walks sampled feature orderings from
+``sampled_shap`` works for any model: it walks sampled feature orderings from
 a background row to the student's row and averages the score changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.config import FEATURE_COLUMNS
@@ -192,60 +191,58 @@ def tree_shap(spark: SparkSession, model_path: str, scaled: DataFrame,
         explain, "student_id long, feature string, contribution double, base_value double")
 
 
-def forest_stage(model: PipelineModel) -> RandomForestClassificationModel:
-    return [s for s in model.stages if isinstance(s, RandomForestClassificationModel)][0]
+def forest_scores(trees: list[Tree], x: np.ndarray) -> np.ndarray:
+    """The forest's positive-class probability for every row of ``x``."""
+    every, total = np.arange(len(x)), np.zeros(len(x))
+    for tree in trees:
+        node = np.zeros(len(x), int)
+        while (tree.left[node] >= 0).any():
+            goes_left = x[every, tree.feature[node]] <= tree.threshold[node]
+            node = np.where(tree.left[node] < 0, node, np.where(goes_left, tree.left[node], tree.right[node]))
+        total += tree.value[node]
+    return total / len(trees)
 
 
-def sampled_shap(model: PipelineModel, rows: DataFrame, background: DataFrame,
-                 permutations: int = 8, seed: int = 42,
-                 feature_names=FEATURE_COLUMNS) -> DataFrame:
-    """Model-agnostic contributions from sampled feature orderings.
+def sampled_contributions(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, background: np.ndarray,
+                          orderings: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, float]:
+    """Contributions of one row's features, their standard errors and the mean starting score.
 
-    For each student and ordering, start from a background row, switch the
-    features to the student's values in that order and score every step;
-    a feature's contribution is the mean score change when it switches.
-    ``rows`` and ``background`` carry student_id and the raw feature columns.
+    Each ordering starts from a random background row and switches one feature after the
+    other to the row's value. All steps of all orderings are scored in one call.
+    """
+    width = len(row)
+    order = np.argsort(rng.random((orderings, width)), axis=1)
+    rank = np.argsort(order, axis=1)
+    start = background[rng.integers(len(background), size=orderings)]
+    switched = rank[:, None, :] < np.arange(width + 1)[None, :, None]
+    steps = np.where(switched, row, start[:, None, :])
+    scores = score(steps.reshape(-1, width)).reshape(orderings, width + 1)
+    change = np.take_along_axis(np.diff(scores, axis=1), rank, axis=1)
+    error = change.std(axis=0, ddof=1) / np.sqrt(orderings) if orderings > 1 else np.full(width, np.nan)
+    return change.mean(axis=0), error, float(scores[:, 0].mean())
+
+
+def sampled_shap(score: Callable[[np.ndarray], np.ndarray], scaled: DataFrame, background: np.ndarray,
+                 orderings: int = 8, seed: int = 42, feature_names=FEATURE_COLUMNS) -> DataFrame:
+    """Contributions for any model that scores a matrix, from sampled feature orderings.
+
+    ``scaled`` has student_id and ``z`` (array<double>), the model's input, ``background`` a
+    few rows of the same input. Returns student_id, feature, contribution, standard_error and
+    base_value; contributions and base value add up to the student's score.
     """
     names = list(feature_names)
-    width = len(names)
-    bg = background.select(F.array(*[col(c).cast("double") for c in names]).alias("_b"))
-    bg = bg.withColumn("_bi", F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-                       - 1)
-    n_bg = bg.agg(F.count(F.lit(1))).first()[0]
-    x = rows.select("student_id", F.array(*[col(c).cast("double") for c in names]).alias("_x"))
-    x = x.select("*", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("_p"))
-    x = x.withColumn("_bi", F.pmod(F.xxhash64(F.lit(seed), "student_id", "_p"), F.lit(n_bg)))
-    # The background table has a fixed number of rows (bounded broadcast).
-    x = x.join(F.broadcast(bg), "_bi")
-    keys = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.struct(
-        F.xxhash64(F.lit(seed), col("student_id"), col("_p"), i).alias("h"), i.alias("i")))
-    order = F.transform(F.sort_array(keys), lambda s: s["i"])
-    x = x.withColumn("_order", order)
-    rank = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda i: F.array_position(col("_order"), i) - 1)
-    x = x.withColumn("_rank", rank)
-    steps = x.select("student_id", "_p", "_x", "_b", "_order", "_rank",
-                     F.explode(F.sequence(F.lit(0), F.lit(width))).alias("_step"))
-    mixed = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(
-        col("_rank")[i] < col("_step"), col("_x")[i]).otherwise(col("_b")[i]))
-    steps = steps.withColumn("_v", mixed)
-    for i, c in enumerate(names):
-        steps = steps.withColumn(c, col("_v")[i])
-    scored = model.transform(steps.drop("_x", "_b", "_rank", "_v"))
-    from pyspark.ml.functions import vector_to_array
-    scored = scored.select("student_id", "_p", "_step", "_order",
-                           vector_to_array("probability")[1].alias("_s"))
-    w = Window.partitionBy("student_id", "_p").orderBy("_step")
-    deltas = scored.select("student_id", "_p", "_step", "_order", "_s",
-                           (col("_s") - F.lag("_s").over(w)).alias("_d"),
-                           F.first("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                           .alias("_start"))
-    deltas = deltas.where(col("_step") > 0).select(
-        "student_id", "_start", "_d", F.element_at("_order", col("_step")).alias("_f"))
-    names_arr = F.array(*[F.lit(n) for n in names])
-    return deltas.groupBy("student_id", "_f").agg(
-        F.avg("_d").alias("contribution"), F.avg("_start").alias("base_value")).select(
-        "student_id", names_arr[col("_f")].alias("feature"), "contribution", "base_value")
+
+    def explain(batches):
+        import pandas as pd
+        for pdf in batches:
+            for student, z in zip(pdf["student_id"], pdf["z"], strict=True):
+                rng = np.random.default_rng([seed, student])
+                change, error, base = sampled_contributions(score, np.asarray(z, float), background, orderings, rng)
+                yield pd.DataFrame({"student_id": student, "feature": names, "contribution": change,
+                                    "standard_error": error, "base_value": base})
+
+    return scaled.select("student_id", "z").mapInPandas(
+        explain, "student_id long, feature string, contribution double, standard_error double, base_value double")
 
 
 def sample_background(df: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:

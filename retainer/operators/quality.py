@@ -17,21 +17,26 @@ col = F.col
 
 
 def quality_profile(df: DataFrame, name: str) -> DataFrame:
-    """Rows, columns, NULL cells and whole-row repeats of one table in a single shuffle.
+    """One table's profile: rows, columns, NULL cells and whole-row repeats.
 
-    Rows are grouped on every column (NULLs group together); map-side partial
-    aggregation collapses a heavily repeated row before the shuffle.
+    Only a hash of each row is shuffled. Rows that share theirs with another are then
+    compared in full, so a repeat is never a mere collision.
     """
-    cols = df.columns
+    cols, row_hash = df.columns, F.xxhash64(*df.columns)
     nulls_in_row = reduce(lambda a, b: a + b,
                           [F.when(col(c).isNull(), 1).otherwise(0) for c in cols], F.lit(0))
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return grouped.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(col("_copies") * nulls_in_row), F.lit(0)).cast("long").alias("null_cells"),
-        F.coalesce(F.sum(col("_copies") - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-    ).select(F.lit(name).alias("table_name"), "row_count",
-             F.lit(len(cols)).cast("int").alias("column_count"), "null_cells", "repeated_rows")
+    hashes = df.select(row_hash.alias("_hash"), nulls_in_row.cast("long").alias("_nulls")).groupBy("_hash").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_nulls").alias("_nulls"))
+    shared = hashes.where(col("_rows") > 1).select("_hash")
+    copies = (df.withColumn("_hash", row_hash).join(shared, "_hash", "left_semi")
+              .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    none = F.lit(0).cast("long")
+    parts = hashes.select(col("_rows").alias("row_count"), col("_nulls").alias("null_cells"),
+                          none.alias("repeated_rows")).unionByName(
+        copies.select(none.alias("row_count"), none.alias("null_cells"), (col("_copies") - 1).alias("repeated_rows")))
+    return parts.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in parts.columns]).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(len(cols)).cast("int").alias("column_count"),
+        "null_cells", "repeated_rows")
 
 
 def table_quality_report(t: Mapping[str, DataFrame], names=TABLE_NAMES) -> DataFrame:
