@@ -75,7 +75,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
                     for c, lo, hi in CHECKS.get(name, ())]
         tagged = raw.withColumn("_reasons", F.array_compact(F.array(*reasons)))
         valid = tagged.where(F.size("_reasons") == 0).drop("_reasons")
-        target = _read_dest(spark, dest, name, raw)
+        target = _read_dest(spark, dest, name, raw.drop("_order"))
         candidates = valid
         if target is not None:
             for key in _keys(name):
@@ -90,7 +90,7 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
             rejected_rows = (rejected_rows.join(taken, list(key), "left").withColumn(
                 "_reasons", F.array_compact(F.array_append("_reasons", col("_taken")))).drop("_taken"))
         # Rows loaded or quarantined by an earlier run are rejected again but not written again.
-        quarantine = _read_dest(spark, dest, f"_rejected/{name}", raw)
+        quarantine = _read_dest(spark, dest, f"_rejected/{name}", raw.drop("_order"))
         for earlier in (target, quarantine):
             if earlier is not None:
                 same = F.xxhash64(*src[name].columns)
