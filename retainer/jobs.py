@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retainer.operators import alerts as al
 from retainer.operators import cohorts as co
+from retainer.operators import evaluation as ev
 from retainer.operators import features as fx
 from retainer.operators import interventions as iv
 from retainer.operators import metrics as me
@@ -538,6 +539,18 @@ def course_outcomes(spark, data_dir) -> DataFrame:
     return oc.course_outcomes(_t(spark, data_dir))
 
 
+def score_outcome_review(spark, data_dir) -> DataFrame:
+    return ev.score_outcome_review(_t(spark, data_dir))
+
+
+def intervention_retention_effect(spark, data_dir) -> DataFrame:
+    return ev.intervention_retention_effect(_t(spark, data_dir))
+
+
+def weekly_engagement(spark, data_dir) -> DataFrame:
+    return ev.weekly_engagement(_t(spark, data_dir))
+
+
 def intervention_catalog(spark, data_dir) -> DataFrame:
     return vw.intervention_catalog(_t(spark, data_dir))
 
