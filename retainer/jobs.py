@@ -551,6 +551,31 @@ def weekly_engagement(spark, data_dir) -> DataFrame:
     return ev.weekly_engagement(_t(spark, data_dir))
 
 
+def _upkeep_root(spark, data_dir, name: str) -> str:
+    import hashlib
+
+    from retainer.session import scratch_path
+    return scratch_path(spark, name, hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+
+
+def merge_duplicate_students(spark, data_dir) -> DataFrame:
+    """Students merged into an earlier record; the tables without them are written as snapshots."""
+    from retainer.plans import upkeep
+    return upkeep.merge_duplicate_students(_t(spark, data_dir), _upkeep_root(spark, data_dir, "merged_students"))[0]
+
+
+def assign_advisors(spark, data_dir) -> DataFrame:
+    """Students who get an advisor; the students table with them is written as a snapshot."""
+    from retainer.plans import upkeep
+    return upkeep.assign_advisors(_t(spark, data_dir), _upkeep_root(spark, data_dir, "assigned_advisors"))[0]
+
+
+def plan_outreach_meetings(spark, data_dir) -> DataFrame:
+    """First meetings; interventions, notifications and audit rows for them are written as snapshots."""
+    from retainer.plans import upkeep
+    return upkeep.plan_outreach_meetings(_t(spark, data_dir), _upkeep_root(spark, data_dir, "outreach_meetings"))[0]
+
+
 def intervention_catalog(spark, data_dir) -> DataFrame:
     return vw.intervention_catalog(_t(spark, data_dir))
 
