@@ -100,7 +100,12 @@ def mix_sources(docs: DataFrame, passes: int = 3, weight: Column | None = None,
               .select("size", F.lit(0).alias("queue"), place_in_queue(F.col("copy")).alias("at"),
                       F.least(slices, F.lit(32 * SLICES)).alias("slice")))
     budget = served.agg(F.sum("size")).first()[0] or 0
-    last = (running_total(copies, ["queue"], "slice", ["at"], "size", "total")
+    # Slices that begin beyond the budget hold no cut; they can be large, as all that the mix can't take is in the last.
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    final = (copies.groupBy("slice").agg(F.sum("size").alias("words"))
+             .select("slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
+             .filter(F.col("start") <= budget).agg(F.max("slice"))).first()[0]
+    last = (running_total(copies.filter(F.col("slice") <= F.lit(final)), ["queue"], "slice", ["at"], "size", "total")
             .filter(F.col("total") <= budget).agg(F.max("at"))).first()[0]
     taken = F.lit(0) if last is None else F.size(F.filter(
         F.sequence(F.lit(0), F.lit(passes - 1)),
@@ -118,7 +123,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Rows with the same doc_id and size count as one document here.
     """
     copies = (mix_sources(docs, **options).filter("copies > 0").groupBy("doc_id", "size")
-              .agg(F.max("copies").alias("_copies")).withColumnsRenamed({"doc_id": "_id", "size": "_size"}))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (word_count(F.col("text")) == F.col("_size"))
-    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+              .agg(F.max("copies").alias("copies")))
+    # All of docs is one column while joined, so its names can't clash with those of the mix.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), word_count(F.col("text")).alias("words"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("words") == F.col("size")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
