@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from retainer.config import FEATURE_COLUMNS
 from retainer.functions.ranking import global_row_number, seeded_uniform
+from retainer.learning.neighbours import nearest_neighbours
 from retainer.session import checkpoint_root
 
 col = F.col
@@ -65,100 +66,6 @@ def train_means(train: DataFrame, columns=("high_school_gpa",)) -> dict[str, flo
 
 # --- SMOTE -------------------------------------------------------------------------------------
 
-_NEIGHBOUR_SCHEMA = "query_id long, neighbour_id long, distance double"
-
-
-def _block_neighbours(k: int):
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-
-        q = pdf[pdf["_side"] == 0]
-        c = pdf[pdf["_side"] == 1]
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
-        qx = np.stack(q["features"].to_numpy())
-        cx = np.stack(c["features"].to_numpy())
-        qid = q["row_id"].to_numpy()
-        cid = c["row_id"].to_numpy()
-        # A few queries at a time: their differences to all candidates take about 64 MB.
-        step = max(1, 8_000_000 // cx.size)
-        d2 = np.concatenate([((qx[i:i + step, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
-                             for i in range(0, len(qx), step)])
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        kk = min(k, len(cid))
-        idx = np.argsort(d2, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(len(qid)), kk)
-        dist = d2[rows, idx.ravel()]
-        keep = np.isfinite(dist)
-        return pd.DataFrame({"query_id": qid[rows][keep], "neighbour_id": cid[idx.ravel()][keep],
-                             "distance": np.sqrt(dist[keep])})
-    return run
-
-
-def _pair_neighbours(points: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Best k candidates per query for each listed (query bucket, candidate bucket) pair."""
-    queries = points.join(pairs.withColumnRenamed("_qb", "_bucket"), "_bucket").select(
-        "row_id", "features", col("_bucket").alias("_qb"), "_cb", F.lit(0).alias("_side"))
-    cands = points.join(pairs.withColumnRenamed("_cb", "_bucket"), "_bucket").select(
-        "row_id", "features", "_qb", col("_bucket").alias("_cb"), F.lit(1).alias("_side"))
-    return (queries.unionByName(cands).groupBy("_qb", "_cb")
-            .applyInPandas(_block_neighbours(k), _NEIGHBOUR_SCHEMA))
-
-
-def _merge_best(per_pair: DataFrame, k: int) -> DataFrame:
-    return per_pair.groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))), 1, k)
-        .alias("nn"))
-
-
-def nearest_neighbours(points: DataFrame, k: int = 5, block_rows: int = 2048,
-                       seed: int = 42) -> DataFrame:
-    """Exact k nearest other points (Euclidean) for every point.
-
-    ``points`` has row_id and features (array<double>). Points are ordered by
-    their distance t to a seeded pivot and cut into buckets of ``block_rows``.
-    A first pass searches each point's own bucket, which bounds its k-th
-    neighbour distance by r. By the triangle inequality a closer point y has
-    |t(y) - t(x)| <= r, so the second pass compares a point only with buckets
-    whose t range meets [t - r, t + r]. Each task compares one pair of
-    buckets (at most ``block_rows`` queries by ``block_rows`` candidates), and
-    only the best k per query leave it. The result is exact; pruning keeps the
-    number of bucket pairs near linear when t spreads the points.
-    """
-    pivot = (points.orderBy(seeded_uniform(seed, "row_id"), "row_id").limit(1)
-             .select("features").scalar())
-    with_t = points.select("row_id", "features", pivot.alias("_p")).select(
-        "row_id", "features", F.sqrt(F.aggregate(
-            F.zip_with("features", "_p", lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0), lambda acc, v: acc + v)).alias("_t"))
-    top = with_t.agg(F.max("_t")).first()[0] or 0.0
-    ranked = global_row_number(with_t, "_t", "row_id", low=0.0, high=max(top, 1e-9), out="_r")
-    pts = ranked.select("row_id", "features", "_t",
-                        F.floor((col("_r") - 1) / block_rows).cast("int").alias("_bucket"))
-    pts = pts.checkpoint()
-    ranges = pts.groupBy("_bucket").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    own = pts.select(col("_bucket").alias("_qb"), col("_bucket").alias("_cb")).distinct()
-    first = _merge_best(_pair_neighbours(pts, own, k), k)
-    radius = first.select(col("query_id").alias("row_id"), F.when(
-        F.size("nn") >= k, F.element_at("nn", k)["distance"]).alias("_radius"))
-    bounds = ranges.agg(F.sort_array(F.collect_list(F.struct("_bucket", "_lo", "_hi")))).scalar()
-    q = (pts.join(radius, "row_id", "left")
-         .select("row_id", "_t", "_bucket", "_radius", bounds.alias("_bounds")))
-    # Buckets are numbered in order of t, so the buckets a point must search form one
-    # contiguous range; the bounds array has one entry per bucket.
-    below = F.size(F.filter("_bounds", lambda b: b["_hi"] < col("_t") - col("_radius")))
-    upto = F.size(F.filter("_bounds", lambda b: b["_lo"] <= col("_t") + col("_radius"))) - 1
-    first_b = F.when(col("_radius").isNull(), F.lit(0)).otherwise(below)
-    last_b = F.when(col("_radius").isNull(), F.size("_bounds") - 1).otherwise(upto)
-    pairs = q.select(col("_bucket").alias("_qb"),
-                     F.explode(F.sequence(first_b, last_b)).alias("_cb")).distinct()
-    second = _pair_neighbours(pts, pairs, k)
-    best = _merge_best(second, k)
-    return best.select(col("query_id").alias("row_id"),
-                       F.transform("nn", lambda s_: s_["neighbour_id"]).alias("neighbours"))
-
-
 def smote(train: DataFrame, seed: int = 42, k: int = 5, label: str = LABEL,
           key: str = "student_id") -> DataFrame:
     """Original train rows plus synthetic minority rows up to class parity.

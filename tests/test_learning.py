@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retainer import jobs
+from retainer.learning import neighbours
 from retainer.learning import prepare as pr
 from retainer.learning.train import prepare
 from retainer.plans.training import labelled_splits
@@ -101,3 +103,25 @@ def test_neighbours_are_exact_across_buckets(spark):
         want = np.sort(d[i])[:5]
         have = np.sort([d[i, j] for j in got[i]])
         assert np.allclose(have, want)
+
+
+def test_few_blocks_of_real_features_are_searched(spark, data_root):
+    table = jobs.build_feature_table(spark, f"{data_root}/sf0.1")
+    points = table.select(F.col("student_id").alias("row_id"), F.transform(
+        pr.feature_array(), lambda v: F.coalesce(v, F.lit(0.0))).alias("features"))
+    pts = neighbours.cut_into_blocks(points, 64, 42)
+    assert pts.groupBy("block").count().agg(F.max("count")).first()[0] < 150
+    own = pts.select("row_id", "features", "block", F.col("block").alias("other"))
+    radius = neighbours.radii(pts, neighbours.found_in_blocks(own, pts, 5), 5)
+    searched = neighbours.blocks_to_search(pts, radius).select("block", "other").distinct().count()
+    blocks = pts.select("block").distinct().count()
+    print("searched", searched, "of", blocks ** 2)
+    assert blocks > 40 and searched + blocks < blocks ** 2 / 3
+
+
+def test_neighbours_of_many_equal_points(spark):
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(300)] + [(300 + i, [float(i), 0.0]) for i in range(3)],
+                               "row_id long, features array<double>")
+    got = {r.row_id: set(r.neighbours) for r in pr.nearest_neighbours(df, k=3, block_rows=50).collect()}
+    assert len(got) == 303 and all(len(n) == 3 and i not in n for i, n in got.items())
+    assert all(max(got[i]) < 300 for i in range(300)) and {300, 302} < got[301]
