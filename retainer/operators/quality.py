@@ -125,7 +125,8 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
     round keeps the rows that come first for every key among the undecided
     ones (nothing earlier can block them) and drops rows blocked by a newly
     kept row; rounds repeat until no row is undecided. NULL key values never
-    conflict.
+    conflict. Every join sorts both sides: each holds about as many rows as the
+    table, so none may be sent whole to the driver, however small its files are.
     """
     checkpoint_root(rows.sparkSession)
     undecided = rows
@@ -141,12 +142,13 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
         need = undecided.select(order, reduce(lambda a, b: a + b, [
             reduce(lambda x, y: x & y, [col(k).isNotNull() for k in key]).cast("int")
             for key in keys]).alias("_need"))
-        winners = need.join(counts, order).where(col("_n") == col("_need")).select(order)
-        kept = undecided.join(winners, order, "left_semi").checkpoint()
+        winners = need.join(counts.hint("merge"), order).where(col("_n") == col("_need")).select(order)
+        kept = undecided.join(winners.hint("merge"), order, "left_semi").checkpoint()
         kept_parts.append(kept)
-        rest = undecided.join(winners, order, "left_anti")
+        rest = undecided.join(winners.hint("merge"), order, "left_anti")
         for key in keys:
-            rest = rest.join(kept.select(*key, col(order).alias("_k")), list(key), "left") \
+            taken = kept.select(*key, col(order).alias("_k")).hint("merge")
+            rest = rest.join(taken, list(key), "left") \
                 .where(col("_k").isNull() | (col("_k") > col(order))).drop("_k")
         undecided = rest.checkpoint()
     return reduce(DataFrame.unionByName, kept_parts) if kept_parts else rows.limit(0)
@@ -162,7 +164,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[tuple[str,
     """
     candidates = batch
     for key in keys:
-        candidates = candidates.join(target.select(*key), list(key), "left_anti")
+        candidates = candidates.join(target.select(*key).hint("merge"), list(key), "left_anti")
     added = first_inserted(candidates, keys, order_col)
     return target.unionByName(added.select(*target.columns))
 

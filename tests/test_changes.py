@@ -45,6 +45,18 @@ def test_insert_if_absent_is_idempotent(spark, small_dir):
     assert once.select("enrollment_id").distinct().count() == once.count()
 
 
+def test_loading_sends_no_table_to_the_driver(spark):
+    # Ids 0 to 9 are there already; 15 to 19 clash with earlier codes.
+    rows = spark.range(20).select("id", (F.col("id") % 15).alias("code"), F.col("id").alias("pos"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        once = qa.insert_if_absent(rows.limit(0), rows.where("id < 10"), [("id",), ("code",)], "pos")
+        loaded = qa.insert_if_absent(once, rows, [("id",), ("code",)], "pos")
+        assert sorted(r.id for r in loaded.collect()) == list(range(15))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_apply_changes_patches_inserts_and_can_set_null(spark):
     base = spark.createDataFrame([(1, "a", "x", None), (2, "b", "y", None)],
                                  "k long, v string, w string, updated_at timestamp_ntz")
