@@ -13,10 +13,12 @@ a background row to the student's row and averages the score changes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from retainer.functions.ranking import seeded_uniform
 
 col = F.col
 
+#: Students explained at a time. Each has a result row for every feature, so larger batches fill a task's memory.
+ROWS = 2500
+
 
 @dataclass
 class Tree:
@@ -161,6 +166,20 @@ def forest_contributions(trees: list[Tree], x: np.ndarray, width: int) -> np.nda
     return phi / len(trees)
 
 
+def _spread(scaled: DataFrame) -> DataFrame:
+    """The rows dealt out evenly: they are few and small, but each takes long to explain."""
+    tasks = int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return scaled.select("student_id", "z").repartition(tasks)
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and model inputs of up to ``ROWS`` students at a time."""
+    for pdf in batches:
+        for first in range(0, len(pdf), ROWS):
+            part = pdf.iloc[first:first + ROWS]
+            yield part["student_id"].to_numpy(), np.stack(part["z"].to_numpy()).astype(float)
+
+
 def tree_shap(spark: SparkSession, model_path: str, scaled: DataFrame,
               feature_names=FEATURE_COLUMNS) -> DataFrame:
     """(student_id, feature, contribution, base_value) for every row of ``scaled``.
@@ -203,20 +222,87 @@ def forest_scores(trees: list[Tree], x: np.ndarray) -> np.ndarray:
     return total / len(trees)
 
 
+def scored_steps(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, start: np.ndarray,
+                 order: np.ndarray) -> np.ndarray:
+    """Scores on the way from each start to ``row``, switching features in that start's order.
+
+    One more score than features for each start. Steps that change nothing, because both
+    rows have the same value, are not scored again.
+    """
+    rank = np.argsort(order, axis=1)
+    switched = rank[:, None, :] < np.arange(len(row) + 1)[None, :, None]
+    steps = np.where(switched, row, start[:, None, :])
+    new = np.ones(steps.shape[:2], bool)
+    new[:, 1:] = np.take_along_axis(start != row, order, axis=1)
+    return score(steps[new])[np.cumsum(new) - 1].reshape(new.shape)
+
+
+class Forest:
+    """A forest that scores rows, and all steps from one row to another at once.
+
+    Each feature value rules out some leaves of each tree; of those left, a row is in the
+    leftmost. ``open`` has them as bits, by feature, number of thresholds below the value
+    and tree. What several features leave open is the intersection, so all steps of an
+    ordering take one running intersection from each end.
+    """
+
+    def __init__(self, trees: list[Tree], width: int = len(FEATURE_COLUMNS)) -> None:
+        self.trees, self.small = trees, all((t.left < 0).sum() <= 64 for t in trees)
+        if not self.small:
+            return
+        tests, self.value = [], np.zeros((len(trees), 64))
+        for number, tree in enumerate(trees):
+            def leaves(node: int, first: int) -> int:
+                """Numbers the leaves below ``node`` from ``first``; returns the next number."""
+                if tree.left[node] < 0:
+                    self.value[number, first] = tree.value[node]
+                    return first + 1
+                middle = leaves(tree.left[node], first)
+                tests.append((tree.feature[node], tree.threshold[node], number, (1 << middle) - (1 << first)))
+                return leaves(tree.right[node], middle)
+            leaves(0, 0)
+        cuts = [sorted({t[1] for t in tests if t[0] == f}) for f in range(width)]
+        self.cuts = np.full((width, max(map(len, cuts))), np.inf)
+        self.open = np.full((width, self.cuts.shape[1] + 1, len(trees)), ~np.uint64(0))
+        for feature, own in enumerate(cuts):
+            self.cuts[feature, :len(own)] = own
+        for feature, threshold, number, left in tests:
+            above = np.searchsorted(self.cuts[feature], threshold) + 1
+            self.open[feature, above:, number] &= ~np.uint64(left)
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return forest_scores(self.trees, x)
+
+    def _open(self, x: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Leaves that each feature of ``x`` leaves open, features in the given order."""
+        below = (~(x[..., None] <= self.cuts)).sum(axis=-1)
+        return self.open[order, np.take_along_axis(np.broadcast_to(below, order.shape), order, axis=1)]
+
+    def scored_steps(self, row: np.ndarray, start: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """The same as ``scored_steps`` of this forest."""
+        if not self.small:
+            return scored_steps(self, row, start, order)
+        both = np.full((len(order), len(row) + 1, len(self.trees)), ~np.uint64(0))
+        np.bitwise_and.accumulate(self._open(row, order), axis=1, out=both[:, 1:])
+        both[:, :-1] &= np.bitwise_and.accumulate(self._open(start, order)[:, ::-1], axis=1)[:, ::-1]
+        leaf = np.bitwise_count(~both & (both - np.uint64(1)))  # zeros below the lowest one
+        return self.value.ravel().take(leaf + 64 * np.arange(len(self.trees))).mean(axis=-1)
+
+
 def sampled_contributions(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, background: np.ndarray,
                           orderings: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, float]:
     """Contributions of one row's features, their standard errors and the mean starting score.
 
     Each ordering starts from a random background row and switches one feature after the
-    other to the row's value. All steps of all orderings are scored in one call.
+    other to the row's value. All steps of all orderings are scored in one call; a model
+    with a ``scored_steps`` of its own does that faster.
     """
     width = len(row)
     order = np.argsort(rng.random((orderings, width)), axis=1)
     rank = np.argsort(order, axis=1)
     start = background[rng.integers(len(background), size=orderings)]
-    switched = rank[:, None, :] < np.arange(width + 1)[None, :, None]
-    steps = np.where(switched, row, start[:, None, :])
-    scores = score(steps.reshape(-1, width)).reshape(orderings, width + 1)
+    every_step = getattr(score, "scored_steps", None) or partial(scored_steps, score)
+    scores = every_step(row, start, order)
     change = np.take_along_axis(np.diff(scores, axis=1), rank, axis=1)
     error = change.std(axis=0, ddof=1) / np.sqrt(orderings) if orderings > 1 else np.full(width, np.nan)
     return change.mean(axis=0), error, float(scores[:, 0].mean())
@@ -230,18 +316,19 @@ def sampled_shap(score: Callable[[np.ndarray], np.ndarray], scaled: DataFrame, b
     few rows of the same input. Returns student_id, feature, contribution, standard_error and
     base_value; contributions and base value add up to the student's score.
     """
-    names = list(feature_names)
+    names = np.array(feature_names, dtype=object)
 
     def explain(batches):
-        import pandas as pd
-        for pdf in batches:
-            for student, z in zip(pdf["student_id"], pdf["z"], strict=True):
-                rng = np.random.default_rng([seed, student])
-                change, error, base = sampled_contributions(score, np.asarray(z, float), background, orderings, rng)
-                yield pd.DataFrame({"student_id": student, "feature": names, "contribution": change,
-                                    "standard_error": error, "base_value": base})
+        for students, x in _slices(batches):
+            found = [sampled_contributions(score, row, background, orderings, np.random.default_rng([seed, student]))
+                     for student, row in zip(students, x, strict=True)]
+            change, error, base = (np.array(part) for part in zip(*found, strict=True))
+            yield pd.DataFrame({
+                "student_id": np.repeat(students, len(names)), "feature": np.tile(names, len(x)),
+                "contribution": change.ravel(), "standard_error": error.ravel(),
+                "base_value": np.repeat(base, len(names))})
 
-    return scaled.select("student_id", "z").mapInPandas(
+    return _spread(scaled).mapInPandas(
         explain, "student_id long, feature string, contribution double, standard_error double, base_value double")
 
 

@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from retainer import jobs
@@ -46,6 +47,24 @@ def test_within_stated_error():
     assert close >= 0.9 * total
 
 
+def test_forest_scores_all_steps_at_once():
+    draw = np.random.default_rng(5)
+    forest = ex.Forest([random_tree(draw, WIDTH, depth) for depth in (0, 1, 4, 6)], WIDTH)
+    start, order = draw.normal(size=(50, WIDTH)), np.argsort(draw.random((50, WIDTH)), axis=1)
+    start[:, 2] = forest.cuts[2, 0]  # values that equal a threshold go left
+    row = np.append(start[0, :3], np.nan)
+    got = forest.scored_steps(row, start, order)
+    assert np.allclose(got, ex.scored_steps(lambda x: ex.forest_scores(forest.trees, x), row, start, order))
+    assert forest.small and np.ptp(got, axis=1).max() > 0
+
+
+def test_few_students_are_explained_at_a_time():
+    students = pd.DataFrame({"student_id": range(2 * ex.ROWS + 1), "z": [[0.0, 1.0]] * (2 * ex.ROWS + 1)})
+    ids, inputs = zip(*ex._slices(iter([students])))
+    assert list(map(len, ids)) == [ex.ROWS, ex.ROWS, 1] and np.concatenate(ids).tolist() == list(range(len(students)))
+    assert [x.shape for x in inputs] == [(ex.ROWS, 2), (ex.ROWS, 2), (1, 2)]
+
+
 def test_explains_every_student(spark, small_dir):
     got = jobs.sampled_shap_contributions(spark, small_dir).toPandas()
     students = spark.read.parquet(f"{small_dir}/students.parquet").count()
