@@ -190,23 +190,19 @@ def tree_shap(spark: SparkSession, model_path: str, scaled: DataFrame,
     base = float(np.mean([expected_value(t) for t in trees]))
     width = len(feature_names)
     shared = spark.sparkContext.broadcast(trees)
-    names = list(feature_names)
+    names = np.array(feature_names, dtype=object)
 
     def explain(batches):
-        import pandas as pd
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["z"].to_numpy()).astype(float)
+        for students, x in _slices(batches):
             phi = forest_contributions(shared.value, x, width)
             yield pd.DataFrame({
-                "student_id": np.repeat(pdf["student_id"].to_numpy(), width),
-                "feature": np.tile(names, len(pdf)),
+                "student_id": np.repeat(students, width),
+                "feature": np.tile(names, len(x)),
                 "contribution": phi.ravel(),
                 "base_value": base,
             })
 
-    return scaled.select("student_id", "z").mapInPandas(
+    return _spread(scaled).mapInPandas(
         explain, "student_id long, feature string, contribution double, base_value double")
 
 
