@@ -94,7 +94,8 @@ def orphan_references(spark: SparkSession, t, edges=REFERENCES) -> DataFrame:
     for child, column, parent, parent_col in edges:
         parents = (template_ids if parent == "intervention_types"
                    else t[parent].select(parent_col))
-        parents = parents.select(col(parent_col).alias("_parent_key")).distinct()
+        # Hashing the parents' keys leaves the child rows unsorted, so many rows of one parent take no memory.
+        parents = parents.select(col(parent_col).alias("_parent_key")).hint("shuffle_hash")
         rows = (t[child].select(col(ROW_ID[child]).alias("row_id"),
                                 col(column).cast("long").alias("missing_value"))
                 .where(col("missing_value").isNotNull()))

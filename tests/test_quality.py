@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from retainer.operators import quality as qa
 from retainer.sources.tables import CHECKS, NOT_NULL, ROW_ID, TABLE_NAMES, UNIQUE_KEYS, load_tables
@@ -58,3 +59,14 @@ def test_row_counts_report_missing_tables(spark, data_root, tmp_path):
     t = load_tables(spark, str(tmp_path))
     rows = {r.table_name: r for r in qa.table_row_counts(spark, t).collect()}
     assert all(r.row_count == 0 and r.required_empty for r in rows.values())
+
+
+def test_child_rows_are_not_sorted_by_their_parent(spark):
+    # Most child rows have parent 1; 7 has none.
+    tables = {"students": spark.range(1, 4).withColumnRenamed("id", "student_id"),
+              "logins": spark.range(100).select(F.col("id").alias("login_id"), F.when(F.col("id") == 5, 7).when(
+                  F.col("id") == 6, None).otherwise(1).alias("student_id"))}
+    found = qa.orphan_references(spark, tables, [("logins", "student_id", "students", "student_id")])
+    assert [tuple(r) for r in found.collect()] == [("logins", "student_id", 5, 7)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
