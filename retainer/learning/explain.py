@@ -282,7 +282,9 @@ class Forest:
         np.bitwise_and.accumulate(self._open(row, order), axis=1, out=both[:, 1:])
         both[:, :-1] &= np.bitwise_and.accumulate(self._open(start, order)[:, ::-1], axis=1)[:, ::-1]
         leaf = np.bitwise_count(~both & (both - np.uint64(1)))  # zeros below the lowest one
-        return self.value.ravel().take(leaf + 64 * np.arange(len(self.trees))).mean(axis=-1)
+        # Trees come first, so that their values add up in the same order as in ``forest_scores``.
+        leaf = np.ascontiguousarray(np.moveaxis(leaf, -1, 0)) + 64 * np.arange(len(self.trees))[:, None, None]
+        return self.value.ravel().take(leaf).mean(axis=0)
 
 
 def sampled_contributions(score: Callable[[np.ndarray], np.ndarray], row: np.ndarray, background: np.ndarray,
