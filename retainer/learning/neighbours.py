@@ -102,8 +102,8 @@ def _search(k: int):
             return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
         qx, cx = np.stack(q["features"].to_numpy()), np.stack(c["features"].to_numpy())
         qid, cid = q["row_id"].to_numpy(), c["row_id"].to_numpy()
-        # A few queries at a time: their differences to all candidates take about 64 MB.
-        step = max(1, 8_000_000 // max(1, cx.size))
+        # A few queries at a time: their differences to all candidates take about 8 MB.
+        step = max(1, 1_000_000 // max(1, cx.size))
         d2 = np.concatenate([((qx[i:i + step, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
                              for i in range(0, len(qx), step)])
         d2[qid[:, None] == cid[None, :]] = np.inf
