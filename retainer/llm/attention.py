@@ -1,9 +1,10 @@
-"""A small causal self-attention model that reads tokens and predicts their classes, in numpy.
+"""A small causal self-attention model that reads tokens and predicts the next one, in numpy.
 
 One layer: each position attends to itself and the positions before it in its
 window, and a tanh layer over the token and what it attends to predicts the next
-class. Windows overlap by ``CONTEXT`` positions that are only looked at, so every
-token is scored exactly once.
+token. Frequent tokens are predicted one by one, the others by their class, then
+their row and column in a square table. Windows overlap by ``CONTEXT`` positions that
+are only looked at, so every token is scored exactly once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ WIDTH, HIDDEN = 16, 32
 BOUND = np.float32(50)
 #: Token and class 0 ends a text and stands before its first token; PAD fills windows and is never attended to.
 END, PAD = 0, 1
+#: Class of all tokens without a class of their own.
+RARE = 2
+#: Logit of what never follows.
+NEVER = np.float32(-1e4)
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,22 +42,53 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return inputs, stream[start[:, None] + np.arange(CONTEXT + 1, WINDOW + 1)], owner
 
 
+def log_shares(logits: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """Natural log of each row's softmax at its goal. Changes ``logits``."""
+    chosen = logits[np.arange(len(logits)), goal]
+    np.exp(logits, out=logits)
+    return chosen - np.log(logits @ np.ones(logits.shape[1], np.float32))
+
+
+def misses(logits: np.ndarray, goal: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
+    """Weighted loss of each row's softmax at its goal, and its gradient by logit. Changes ``logits``."""
+    np.exp(logits, out=logits)
+    logits *= (1 / (logits @ np.ones(logits.shape[1], np.float32)))[:, None]
+    rows = np.arange(len(goal))
+    loss = float(-(np.log(logits[rows, goal] + np.float32(1e-30)) * weight).sum())
+    logits[rows, goal] -= 1
+    logits *= weight[:, None]
+    return loss, logits
+
+
 class Attention:
     """Parameters, forward pass and training.
 
     ``classes`` has the class of each token, END and PAD first. Every token has an
-    embedding of its own; only what is predicted are classes. Targets are classes.
+    embedding of its own. Tokens of the class RARE lie in a table whose row and column
+    are predicted from the context too, starting from ``within``: the log share of
+    each token in its class (by default equal shares).
     """
 
-    def __init__(self, classes: np.ndarray, seed: int = 1) -> None:
+    def __init__(self, classes: np.ndarray, seed: int = 1, within: np.ndarray | None = None) -> None:
         self.classes = classes
+        rare = np.flatnonzero(classes == RARE)
+        self.side = max(1, int(np.ceil(np.sqrt(len(rare)))))
+        self.nth = np.zeros(len(classes), np.int64)
+        self.nth[rare] = np.arange(len(rare))
+        cells = np.full(self.side * max(1, -(-len(rare) // self.side)), NEVER)
+        cells[:len(rare)] = 0 if within is None else within[rare]
+        self.cells = cells.reshape(-1, self.side)
+        self.rows = np.log(np.exp(self.cells).sum(axis=1) + np.float32(1e-30))
+        self.cells = np.maximum(self.cells - self.rows[:, None], NEVER)
         draw = np.random.default_rng(seed)
         shapes = {"token": (len(classes), WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
                   "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, HIDDEN),
-                  "out": (HIDDEN + 1, int(classes.max()) + 1)}
+                  "out": (HIDDEN + 1, int(classes.max()) + 1),
+                  "row": (HIDDEN + 1, len(self.rows)), "column": (HIDDEN + 1, self.side)}
         self.w = {name: (draw.normal(size=shape) / np.sqrt(shape[0] if name not in ("token", "place") else 4)
                          ).astype(np.float32) for name, shape in shapes.items()}
         self.w["mix_bias"] = np.zeros(HIDDEN, np.float32)
+        self.w["row"][:], self.w["column"][:] = 0, 0
         later = np.arange(WINDOW)[None] > np.arange(CONTEXT, WINDOW)[:, None]
         self.mask = np.where(later, np.float32(-1e4), np.float32(0))
 
@@ -73,32 +109,41 @@ class Attention:
         logits = hidden.reshape(-1, HIDDEN + 1) @ w["out"]
         return x, query, key, value, share, both, hidden, logits
 
+    def _in_table(self, hidden: np.ndarray, goal: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Which targets are rare, and by parameter the logits and goals of their rows and columns."""
+        rare = np.flatnonzero(self.classes[goal] == RARE)
+        row, column = np.divmod(self.nth[goal[rare]], self.side)
+        return rare, [("row", hidden[rare] @ self.w["row"] + self.rows, row),
+                      ("column", hidden[rare] @ self.w["column"] + self.cells[row], column)]
+
     def log_p(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; 0 where it is PAD."""
-        logits = self._forward(inputs)[-1]
-        logits[:, PAD] = -1e4  # never follows
-        chosen = logits[np.arange(len(logits)), targets.ravel()]
-        np.exp(logits, out=logits)
-        found = (chosen - np.log(logits @ np.ones(logits.shape[1], np.float32))).reshape(targets.shape)
-        return np.where(targets == PAD, 0, found)
+        hidden, logits = self._forward(inputs)[-2:]
+        goal = targets.ravel()
+        logits[:, PAD] = NEVER
+        found = log_shares(logits, self.classes[goal])
+        rare, table = self._in_table(hidden.reshape(-1, HIDDEN + 1), goal)
+        for _, logits, place in table:
+            found[rare] += log_shares(logits, place)
+        return np.where(targets == PAD, 0, found.reshape(targets.shape))
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss and its gradient by parameter."""
         w = self.w
         x, query, key, value, share, both, hidden, logits = self._forward(inputs)
         goal, n = targets.ravel(), max(1, int((targets != PAD).sum()))
-        logits[:, PAD] = -1e4
-        logits -= logits.max(axis=1, keepdims=True)
-        p = np.exp(logits)
-        p /= p.sum(axis=1, keepdims=True)
-        rows = np.arange(len(goal))
-        real = (goal != PAD).astype(np.float32)
-        loss = float(-(np.log(p[rows, goal] + 1e-30) * real).sum() / n)
-        p[rows, goal] -= 1
-        p *= (real / n)[:, None]
+        weight = (goal != PAD).astype(np.float32) / np.float32(n)
+        logits[:, PAD] = NEVER
+        loss, p = misses(logits, self.classes[goal], weight)
         flat = hidden.reshape(-1, HIDDEN + 1)
-        grad = {"out": flat.T @ p}
-        inner = ((p @ w["out"].T) * (1 - flat ** 2)).astype(np.float32)[:, :-1]
+        grad, d_hidden = {"out": flat.T @ p}, p @ w["out"].T
+        rare, table = self._in_table(flat, goal)
+        for name, logits, place in table:
+            more, p = misses(logits, place, weight[rare])
+            loss += more
+            grad[name] = flat[rare].T @ p
+            d_hidden[rare] += p @ w[name].T
+        inner = (d_hidden * (1 - flat ** 2))[:, :-1]
         grad |= {"mix": both.reshape(-1, 2 * WIDTH).T @ inner, "mix_bias": inner.sum(axis=0)}
         d_both = (inner @ w["mix"].T).reshape(both.shape)
         d_own, d_seen = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
@@ -113,16 +158,18 @@ class Attention:
         d_x = d_key @ w["key"].T + d_value @ w["value"].T
         d_x[:, CONTEXT:] += d_own + d_query @ w["query"].T
         grad["place"] = d_x.sum(axis=0)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        token = inputs.ravel()[order]
+        first = np.flatnonzero(np.diff(token, prepend=-1))
         grad["token"] = np.zeros_like(w["token"])
-        np.add.at(grad["token"], inputs.ravel(), d_x.reshape(-1, WIDTH))
+        grad["token"][token[first]] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first, axis=0)
         return loss, grad
 
     def train(self, texts: list[np.ndarray], steps: int, batch: int = 64, rate: float = 0.01,
               seed: int = 2) -> "Attention":
         """Adam over random windows of ``texts``, with a rate that falls to zero."""
         inputs, targets, _ = windows(texts)
-        targets = self.classes[targets]
-        seen = np.bincount(targets.ravel(), minlength=self.w["out"].shape[1]) + 0.5
+        seen = np.bincount(self.classes[targets].ravel(), minlength=self.w["out"].shape[1]) + 0.5
         self.w["out"][-1] = np.log(seen / seen.sum())
         adam, draw = Adam(self), np.random.default_rng(seed)
         for step in range(1, steps + 1):
@@ -149,4 +196,5 @@ class Adam:
             self.second[k][at] = second = second + np.float32(0.01) * (g * g - second)
             size = np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8
             w[k][at] -= (rate * first / (1 - 0.9 ** self.steps) / size).astype(np.float32)
-        np.clip(w["out"][:-1], -1, 1, out=w["out"][:-1])  # so that no power overflows
+        for k in ("out", "row", "column"):
+            np.clip(w[k][:-1], -1, 1, out=w[k][:-1])  # so that no power overflows

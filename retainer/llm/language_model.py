@@ -1,12 +1,10 @@
 """Log probability of texts under a self-attention model and under word counts.
 
-The attention model reads subword ids, each with its own embedding, and predicts
-classes: frequent ids are classes of their own, the others share one and are told
-apart by their frequency. It starts from a sample; then each task goes on training
-it on all texts of its part of the input, and the mean of these models is what scores
-texts. A word's probability mixes the product of its
-subwords' with the word's share of the corpus. The word counts are those of all training texts;
-the most frequent words are looked up in the tasks, the others joined.
+The attention model reads subword ids and predicts each from those before it. It
+starts from a sample; then each task goes on training it on all texts of its part of
+the input, and the mean of these models is what scores texts: a text's probability is
+the product of its subwords' and its end's. The word counts are those of all training
+texts; the most frequent words are looked up in the tasks, the others joined.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from retainer.llm.attention import END, PAD, Adam, Attention, windows
+from retainer.llm.attention import END, PAD, RARE, Adam, Attention, windows
 from retainer.llm.pieces import default_model
 from retainer.llm.storage import stored
 from retainer.llm.words import grouped_texts, hashed_words, signed
@@ -30,7 +28,7 @@ FIRST_TEXTS, STEPS = 2000, 1500
 #: Windows in each step on all texts, and the steps' rate.
 BATCH, RATE = 64, 0.003
 #: Classes: the end of a text, padding, all rare ids, and the frequent ids.
-CLASSES, RARE = 128, 2
+CLASSES = 128
 #: Token of subword id 0, after the end of a text and padding.
 FIRST = 2
 #: Most frequent words sent to each task.
@@ -38,8 +36,6 @@ FREQUENT = 150_000
 REMEMBERED = 400_000
 #: Windows scored at a time, few enough for a processor's cache.
 STEP = 48
-#: Share of the attention model in a word's probability; the rest is the word's share of the corpus.
-SPELT = 0.1
 
 
 class Subwords:
@@ -53,21 +49,19 @@ class Subwords:
     def __reduce__(self):
         return Subwords, (self.model,)
 
-    def ids(self, words: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Ids of each text, given as words, and where each word and end begins in all ids and ends."""
+    def ids(self, words: list[list[bytes]]) -> list[np.ndarray]:
+        """Ids of each text, given as words."""
         new = list({w for text in words for w in text if w not in self.known})
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list({w for text in words for w in text})
         found = self.processor.encode([w.decode() for w in new], num_threads=1)
         self.known.update((w, np.array(ids, np.uint16).tobytes()) for w, ids in zip(new, found, strict=True))
-        parts = [[self.known[w] for w in text] for text in words]
-        sizes = np.array([n for text in parts for n in (*map(len, text), 2)], np.int64) // 2
-        return [np.frombuffer(b"".join(text), np.uint16) for text in parts], np.cumsum(sizes) - sizes
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint16) for text in words]
 
     def counts(self, words: list[list[bytes]]) -> np.ndarray:
         """How often each subword id occurs in the texts."""
-        return np.bincount(np.concatenate([np.zeros(0, np.uint16), *self.ids(words)[0]]),
+        return np.bincount(np.concatenate([np.zeros(0, np.uint16), *self.ids(words)]),
                            minlength=self.processor.get_piece_size())
 
 
@@ -79,7 +73,7 @@ class TextModel:
     """
 
     def __init__(self, subwords: Subwords, n: np.ndarray, sample: list[str], steps: int) -> None:
-        texts, _ = subwords.ids([t.encode().lower().split() for t in sample])
+        texts = subwords.ids([t.encode().lower().split() for t in sample])
         size = len(n)
         frequent = np.argsort(-n, kind="stable")[:CLASSES - RARE - 1]
         classes = np.full(FIRST + size, RARE, np.int64)
@@ -87,9 +81,8 @@ class TextModel:
         classes[FIRST + frequent] = np.arange(RARE + 1, CLASSES)
         share = n + 0.05
         share[frequent] = 0
-        self.within = np.append(np.log(np.where(share > 0, share / share.sum(), 1)), 0)
-        self.end = size
-        self.attention = Attention(classes)
+        self.within = np.log(np.where(share > 0, share / share.sum(), 1))
+        self.attention = Attention(classes, within=np.append(np.zeros(FIRST), self.within))
         if sample:
             self.attention.train([self.tokens(t) for t in texts], steps)
 
@@ -102,12 +95,10 @@ class TextModel:
         out = []
         for first in range(0, len(texts), 20):
             inputs, targets, _ = windows([self.tokens(ids) for ids in texts[first:first + 20]])
-            targets = self.attention.classes[targets]
             for i in range(0, len(inputs), STEP):
                 found = self.attention.log_p(inputs[i:i + STEP], targets[i:i + STEP])
                 out.append(found[targets[i:i + STEP] != PAD])
-        return np.concatenate(out).astype(np.float64) + self.within[np.concatenate(
-            [np.append(ids, self.end) for ids in texts])]
+        return np.concatenate(out).astype(np.float64)
 
 
 def _counted(subwords: Subwords):
@@ -134,13 +125,13 @@ def _learned(model: TextModel, subwords: Subwords):
         adam, read = Adam(attention), np.zeros(len(attention.classes), np.int64)
         for batch in batches:
             for _, texts in grouped_texts(batch.column("text")):
-                ids, _ = subwords.ids([t.lower().split() for t in texts])
+                ids = subwords.ids([t.lower().split() for t in texts])
                 inputs, targets, _ = windows([model.tokens(t) for t in ids])
                 read += np.bincount(inputs.ravel(), minlength=len(read))
                 order = draw.permutation(len(inputs))
                 for first in range(0, len(order), BATCH):
                     rows = order[first:first + BATCH]
-                    adam.step(inputs[rows], attention.classes[targets[rows]], RATE)
+                    adam.step(inputs[rows], targets[rows], RATE)
         if read.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([read.tobytes()]),
@@ -171,33 +162,30 @@ def learn_from_all(model: TextModel, subwords: Subwords, training: DataFrame) ->
             v[:] = sums[k] / total.sum()
 
 
-def _scored(model: TextModel, subwords: Subwords, words: np.ndarray, counts: np.ndarray, ends: int,
-            total: float):
-    """Both scores of ends and frequent words, and the other words with the model's probability of each."""
+def _scored(model: TextModel, subwords: Subwords, words: np.ndarray, counts: np.ndarray, ends: int):
+    """The model's score, that of ends and frequent words by their counts, and the other words."""
     logs_of, words_of = np.log10(np.append(counts, ends) + 0.1), np.append(words, ~np.uint64(0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in grouped_texts(batch.column("text")):
-                ids, begin = subwords.ids([t.lower().split() for t in texts])
-                spelt = np.exp(np.add.reduceat(model.id_log_p(ids), begin))
+                ids = subwords.ids([t.lower().split() for t in texts])
+                sizes = np.array([len(i) + 1 for i in ids])
+                scores = np.add.reduceat(model.id_log_p(ids), np.cumsum(sizes) - sizes) / np.log(10)
                 hashes, bound = hashed_words(texts, lower=True)
                 place = np.insert(np.searchsorted(words, hashes), bound[1:], len(words))
                 tokens = np.insert(hashes, bound[1:], words_of[-1])  # an end follows each text's words
                 bound = bound + np.arange(len(bound))
                 hit = words_of[place] == tokens
                 logs = np.where(hit, logs_of[place], 0)
-                mixed = np.where(hit, np.log10(SPELT * spelt + (1 - SPELT) * 10 ** logs / total), 0)
                 known = np.add.reduceat(hit & (logs > -1), bound[:-1], dtype=np.int64)
                 rest = [slice(a, b) for a, b in zip(bound[:-1], bound[1:], strict=True)]
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), part.column("doc_id"), part.column("held_out"),
                      pa.array(np.diff(bound)), pa.array(known), pa.array(np.add.reduceat(logs, bound[:-1])),
-                     pa.array(np.add.reduceat(mixed, bound[:-1])),
-                     pa.array([signed(tokens[r][~hit[r]]) for r in rest], pa.list_(pa.int64())),
-                     pa.array([spelt[r][~hit[r]].astype(np.float32) for r in rest], pa.list_(pa.float32()))],
-                    ["id", "text_key", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "words", "spelt"])
+                     pa.array(scores), pa.array([signed(tokens[r][~hit[r]]) for r in rest], pa.list_(pa.int64()))],
+                    ["id", "text_key", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "words"])
     return score
 
 
@@ -210,7 +198,7 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, model_path: str
     doc_id, is held out. A text's tokens are its words with A-Z in lower case and one end;
     a null text has only the end. Returns one row per input row: doc_id, held_out,
     n_tokens, n_known (tokens seen in training), train_tokens, base_score (each
-    token by its count plus 0.1) and score (with the attention model).
+    token by its count plus 0.1) and score (by the attention model).
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0 if held_out is None else held_out
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -239,17 +227,15 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, model_path: str
     model = TextModel(subwords, times, sample, steps)
     learn_from_all(model, subwords, training)
     parts = stored(texts.select("id", "text_key", "doc_id", "held_out", "text").mapInArrow(
-        _scored(model, subwords, words[order], frequent["n"].to_numpy(np.int64)[order], ends, total),
+        _scored(model, subwords, words[order], frequent["n"].to_numpy(np.int64)[order], ends),
         "id long, text_key long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, "
-        "score double, words array<long>, spelt array<float>"), "scored-texts")
+        "score double, words array<long>"), "scored-texts")
 
     # Rows with one id and text add up to a multiple of what each has.
     count = F.coalesce("n", F.lit(0)) + 0.1
-    rare = (parts.select("id", "text_key", F.explode(F.arrays_zip("words", "spelt")).alias("x"))
-            .select("id", "text_key", F.col("x.words").alias("word"), "x.spelt").join(counts, "word", "left")
+    rare = (parts.select("id", "text_key", F.explode("words").alias("word")).join(counts, "word", "left")
             .groupBy("id", "text_key").agg(
-                F.count("n").alias("more_known"), F.sum(F.log10(count)).alias("more_logs"),
-                F.sum(F.log10(SPELT * F.col("spelt") + (1 - SPELT) * count / total)).alias("more_score")))
+                F.count("n").alias("more_known"), F.sum(F.log10(count)).alias("more_logs")))
     copies = parts.groupBy("id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
     sums = copies.join(rare, ["id", "text_key"], "left")
 
@@ -260,4 +246,4 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, model_path: str
         "doc_id", "held_out", "n_tokens", whole("n_known", "more_known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (whole("logs", "more_logs") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        whole("score", "more_score").alias("score")))
+        "score"))
