@@ -119,31 +119,32 @@ def _unwound_sum(path, k):
     return total
 
 
+def _descend(tree: Tree, x: np.ndarray, phi: np.ndarray, node: int, path, pz, po, pi) -> None:
+    """Adds what the leaves below ``node`` contribute to ``phi``."""
+    path = _extend(path, pz, po, pi)
+    if tree.left[node] < 0:
+        for i in range(1, len(path)):
+            w = _unwound_sum(path, i)
+            phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * tree.value[node]
+        return
+    d = tree.feature[node]
+    goes_left = x[:, d] <= tree.threshold[node]
+    iz, io = 1.0, np.ones(len(x))
+    k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
+    if k is not None:
+        iz, io = path[k][1], path[k][2]
+        path = _unwind(path, k)
+    lc, rc = tree.left[node], tree.right[node]
+    cover = tree.cover[node]
+    _descend(tree, x, phi, lc, path, iz * tree.cover[lc] / cover, io * goes_left, d)
+    _descend(tree, x, phi, rc, path, iz * tree.cover[rc] / cover, io * ~goes_left, d)
+
+
 def tree_contributions(tree: Tree, x: np.ndarray, width: int) -> np.ndarray:
     """Path-dependent Shapley values of one tree for every row of ``x``."""
-    rows = x.shape[0]
-    phi = np.zeros((rows, width))
-
-    def recurse(node, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if tree.left[node] < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * tree.value[node]
-            return
-        d = tree.feature[node]
-        goes_left = x[:, d] <= tree.threshold[node]
-        iz, io = 1.0, np.ones(rows)
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        lc, rc = tree.left[node], tree.right[node]
-        cover = tree.cover[node]
-        recurse(lc, path, iz * tree.cover[lc] / cover, io * goes_left, d)
-        recurse(rc, path, iz * tree.cover[rc] / cover, io * ~goes_left, d)
-
-    recurse(0, [], 1.0, np.ones(rows), -1)
+    # A nested function that calls itself would keep every tree's array until a garbage collection.
+    phi = np.zeros((x.shape[0], width))
+    _descend(tree, x, phi, 0, [], 1.0, np.ones(x.shape[0]), -1)
     return phi
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 
@@ -84,3 +86,17 @@ def test_forest_is_mean_of_trees_and_unused_features_get_zero():
     base = np.mean([expected_value(t) for t in trees])
     pred = np.array([np.mean([predict(t, row) for t in trees]) for row in x])
     assert np.allclose(phi.sum(axis=1) + base, pred, atol=1e-10)
+
+
+def test_memory_does_not_grow_with_the_trees():
+    rng = np.random.default_rng(4)
+    trees, x = [random_tree(rng, 60, 4) for _ in range(60)], rng.normal(size=(2000, 60))
+    gc.collect()
+    gc.disable()  # what waits for a collection stays in a task's memory
+    tracemalloc.start()
+    try:
+        forest_contributions(trees, x, 60)
+        assert tracemalloc.get_traced_memory()[1] < 8 * x.nbytes
+    finally:
+        tracemalloc.stop()
+        gc.enable()
