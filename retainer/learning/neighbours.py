@@ -95,6 +95,29 @@ def blocks_to_search(pts: DataFrame, radius: DataFrame) -> DataFrame:
         "row_id", "features", "block", "other")
 
 
+def nearest_rows(qx: np.ndarray, cx: np.ndarray, same: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, candidate row and squared distance of each query's ``k`` nearest, ties in candidates' order.
+
+    Distances from one matrix product, which are rounded differently, leave few pairs whose
+    differences are then added up. ``same`` marks pairs that are one point.
+    """
+    centre = cx.mean(axis=0)
+    q, c = qx - centre, cx - centre
+    qq, cc = (q * q).sum(axis=1), (c * c).sum(axis=1)
+    rough = np.nan_to_num(qq[:, None] + cc - 2 * (q @ c.T), nan=np.inf, posinf=np.inf)
+    rough[same] = np.inf
+    most = np.partition(rough, k - 1, axis=1)[:, k - 1] if k < len(cx) else np.full(len(qx), np.inf)
+    rounding = 16 * (cx.shape[1] + 4) * np.finfo(float).eps * (qq + cc.max())
+    row, other = np.nonzero((rough <= np.nan_to_num(most + rounding, nan=np.inf, posinf=np.inf)[:, None]) & ~same)
+    step = max(1, 1_000_000 // max(1, cx.shape[1]))
+    d2 = np.concatenate([np.zeros(0), *[((qx[row[i:i + step]] - cx[other[i:i + step]]) ** 2).sum(axis=1)
+                                        for i in range(0, len(row), step)]])
+    order = np.lexsort((d2, row))
+    row, other, d2 = row[order], other[order], d2[order]
+    keep = (np.arange(len(row)) - np.searchsorted(row, row) < k) & np.isfinite(d2)
+    return row[keep], other[keep], d2[keep]
+
+
 def _search(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         c, q = pdf[~pdf["asks"]].sort_values("row_id"), pdf[pdf["asks"]]
@@ -102,17 +125,12 @@ def _search(k: int):
             return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
         qx, cx = np.stack(q["features"].to_numpy()), np.stack(c["features"].to_numpy())
         qid, cid = q["row_id"].to_numpy(), c["row_id"].to_numpy()
-        # A few queries at a time: their differences to all candidates take about 8 MB.
-        step = max(1, 1_000_000 // max(1, cx.size))
-        d2 = np.concatenate([((qx[i:i + step, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
-                             for i in range(0, len(qx), step)])
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        nearest = np.argsort(d2, axis=1, kind="stable")[:, :k]
-        rows = np.repeat(np.arange(len(qid)), nearest.shape[1])
-        found = d2[rows, nearest.ravel()]
-        keep = np.isfinite(found)
-        return pd.DataFrame({"query_id": qid[rows][keep], "neighbour_id": cid[nearest.ravel()][keep],
-                             "distance": np.sqrt(found[keep])})
+        parts = []
+        step = max(1, 500_000 // len(cx))  # a few queries at a time: their distances to all candidates take 4 MB
+        for i in range(0, len(qx), step):
+            row, other, d2 = nearest_rows(qx[i:i + step], cx, qid[i:i + step, None] == cid, k)
+            parts.append(pd.DataFrame({"query_id": qid[i + row], "neighbour_id": cid[other], "distance": np.sqrt(d2)}))
+        return pd.concat(parts)
     return run
 
 

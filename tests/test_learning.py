@@ -125,3 +125,17 @@ def test_neighbours_of_many_equal_points(spark):
     got = {r.row_id: set(r.neighbours) for r in pr.nearest_neighbours(df, k=3, block_rows=50).collect()}
     assert len(got) == 303 and all(len(n) == 3 and i not in n for i, n in got.items())
     assert all(max(got[i]) < 300 for i in range(300)) and {300, 302} < got[301]
+
+
+def test_nearest_rows_are_exact():
+    from retainer.learning import neighbours
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 20)) + 1e6
+    x[100:140] = x[0]  # equal distances go by order
+    same = np.eye(len(x), dtype=bool)
+    every = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    every[same] = np.inf
+    wanted = np.argsort(every, axis=1, kind="stable")[:, :5]
+    row, other, d2 = neighbours.nearest_rows(x, x, same, 5)
+    assert (other.reshape(-1, 5) == wanted).all() and (row == np.repeat(np.arange(300), 5)).all()
+    assert (d2.reshape(-1, 5) == np.take_along_axis(every, wanted, axis=1)).all()
