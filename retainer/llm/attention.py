@@ -52,11 +52,11 @@ def log_shares(logits: np.ndarray, goal: np.ndarray) -> np.ndarray:
 def misses(logits: np.ndarray, goal: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
     """Weighted loss of each row's softmax at its goal, and its gradient by logit. Changes ``logits``."""
     np.exp(logits, out=logits)
-    logits *= (1 / (logits @ np.ones(logits.shape[1], np.float32)))[:, None]
-    rows = np.arange(len(goal))
-    loss = float(-(np.log(logits[rows, goal] + np.float32(1e-30)) * weight).sum())
-    logits[rows, goal] -= 1
-    logits *= weight[:, None]
+    share = 1 / (logits @ np.ones(logits.shape[1], np.float32))
+    chosen = np.arange(0, logits.size, logits.shape[1]) + goal
+    loss = -float(np.log(logits.take(chosen) * share + np.float32(1e-30)) @ weight)
+    logits *= (share * weight)[:, None]
+    logits.reshape(-1)[chosen] -= weight
     return loss, logits
 
 
@@ -93,77 +93,99 @@ class Attention:
         self.mask = np.where(later, np.float32(-1e4), np.float32(0))
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each step found; small matrices that follow each other are multiplied first."""
         w = self.w
-        x = w["token"][inputs] + w["place"]
+        x = w["token"].take(inputs, 0)
+        x += w["place"]
         own = x[:, CONTEXT:]
-        query, key, value = own @ w["query"] / np.float32(np.sqrt(WIDTH)), x @ w["key"], x @ w["value"]
-        share = query @ key.transpose(0, 2, 1)
+        asked = own @ (w["query"] @ w["key"].T / np.float32(np.sqrt(WIDTH)))
+        share = asked @ x.transpose(0, 2, 1)
         np.clip(share, -BOUND, BOUND, out=share)  # so that no power overflows
         share += self.mask
-        share += np.where(inputs == PAD, np.float32(-1e4), np.float32(0))[:, None]
+        share[inputs[:, 0] == PAD, :, :CONTEXT] = NEVER  # nothing comes before a text
         np.exp(share, out=share)
-        share /= share @ np.ones((WINDOW, 1), np.float32)
-        both = np.concatenate([own, share @ value], 2)
-        hidden = np.ones((*both.shape[:2], HIDDEN + 1), np.float32)  # the last one carries the bias
-        np.tanh(both @ w["mix"] + w["mix_bias"], out=hidden[..., :-1])
-        logits = hidden.reshape(-1, HIDDEN + 1) @ w["out"]
-        return x, query, key, value, share, both, hidden, logits
-
-    def _in_table(self, hidden: np.ndarray, goal: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """Which targets are rare, and by parameter the logits and goals of their rows and columns."""
-        rare = np.flatnonzero(self.classes[goal] == RARE)
-        row, column = np.divmod(self.nth[goal[rare]], self.side)
-        return rare, [("row", hidden[rare] @ self.w["row"] + self.rows, row),
-                      ("column", hidden[rare] @ self.w["column"] + self.cells[row], column)]
+        scale = 1 / (share @ np.ones((WINDOW, 1), np.float32))
+        both = np.concatenate([own, (share @ x) * scale], 2).reshape(-1, 2 * WIDTH)
+        inner = both @ np.concatenate([w["mix"][:WIDTH], w["value"] @ w["mix"][WIDTH:]])
+        inner += w["mix_bias"]
+        hidden = np.ones((len(both), HIDDEN + 1), np.float32)  # the last one carries the bias
+        np.tanh(inner, out=hidden[:, :-1])
+        return x, asked, share, scale, both, hidden
+
+    def _in_table(self, hidden: np.ndarray, goal: np.ndarray) -> list[tuple[str, np.ndarray, np.ndarray]]:
+        """By parameter, the logits and goals of the rows and columns of rare targets."""
+        row, column = np.divmod(self.nth[goal], self.side)
+        rows, columns = hidden @ self.w["row"], hidden @ self.w["column"]
+        rows += self.rows
+        columns += self.cells.take(row, 0)
+        return [("row", rows, row), ("column", columns, column)]
 
     def log_p(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; 0 where it is PAD."""
-        hidden, logits = self._forward(inputs)[-2:]
-        goal = targets.ravel()
+        hidden, goal = self._forward(inputs)[-1], targets.ravel()
+        classes, logits = self.classes[goal], hidden @ self.w["out"]
         logits[:, PAD] = NEVER
-        found = log_shares(logits, self.classes[goal])
-        rare, table = self._in_table(hidden.reshape(-1, HIDDEN + 1), goal)
-        for _, logits, place in table:
+        found = log_shares(logits, classes)
+        rare = np.flatnonzero(classes == RARE)
+        for _, logits, place in self._in_table(hidden.take(rare, 0), goal[rare]):
             found[rare] += log_shares(logits, place)
         return np.where(targets == PAD, 0, found.reshape(targets.shape))
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss and its gradient by parameter."""
+    def read_gradients(self, inputs: np.ndarray, targets: np.ndarray
+                       ) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+        """Mean loss, the tokens read, and the gradient by parameter: of the embeddings, only of those tokens'."""
         w = self.w
-        x, query, key, value, share, both, hidden, logits = self._forward(inputs)
-        goal, n = targets.ravel(), max(1, int((targets != PAD).sum()))
-        weight = (goal != PAD).astype(np.float32) / np.float32(n)
+        x, asked, share, scale, both, hidden = self._forward(inputs)
+        goal = targets.ravel()
+        weight = (goal != PAD).astype(np.float32)
+        weight /= max(1, np.count_nonzero(weight))
+        classes, logits = self.classes[goal], hidden @ w["out"]
         logits[:, PAD] = NEVER
-        loss, p = misses(logits, self.classes[goal], weight)
-        flat = hidden.reshape(-1, HIDDEN + 1)
-        grad, d_hidden = {"out": flat.T @ p}, p @ w["out"].T
-        rare, table = self._in_table(flat, goal)
-        for name, logits, place in table:
+        loss, p = misses(logits, classes, weight)
+        grad, d_hidden = {"out": hidden.T @ p}, p @ w["out"].T
+        rare = np.flatnonzero(classes == RARE)
+        seen, d_rare = hidden.take(rare, 0), d_hidden.take(rare, 0)
+        for name, logits, place in self._in_table(seen, goal[rare]):
             more, p = misses(logits, place, weight[rare])
             loss += more
-            grad[name] = flat[rare].T @ p
-            d_hidden[rare] += p @ w[name].T
-        inner = (d_hidden * (1 - flat ** 2))[:, :-1]
-        grad |= {"mix": both.reshape(-1, 2 * WIDTH).T @ inner, "mix_bias": inner.sum(axis=0)}
-        d_both = (inner @ w["mix"].T).reshape(both.shape)
-        d_own, d_seen = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
-        d_share = d_seen @ value.transpose(0, 2, 1)
-        d_score = share * (d_share - (share * d_share).sum(axis=2, keepdims=True))
-        d_query = d_score @ key / np.float32(np.sqrt(WIDTH))
-        d_key, d_value = d_score.transpose(0, 2, 1) @ query, share.transpose(0, 2, 1) @ d_seen
-        own = x[:, CONTEXT:]
-        grad["query"] = own.reshape(-1, WIDTH).T @ d_query.reshape(-1, WIDTH)
-        grad["key"] = x.reshape(-1, WIDTH).T @ d_key.reshape(-1, WIDTH)
-        grad["value"] = x.reshape(-1, WIDTH).T @ d_value.reshape(-1, WIDTH)
-        d_x = d_key @ w["key"].T + d_value @ w["value"].T
-        d_x[:, CONTEXT:] += d_own + d_query @ w["query"].T
+            grad[name] = seen.T @ p
+            d_rare += p @ w[name].T
+        d_hidden[rare] = d_rare
+        hidden *= hidden
+        np.subtract(1, hidden, out=hidden)
+        hidden *= d_hidden
+        inner = np.ascontiguousarray(hidden[:, :-1])
+        by_own, by_seen = np.split(both.T @ inner, 2)
+        late = w["mix"][WIDTH:]
+        grad |= {"mix": np.concatenate([by_own, w["value"].T @ by_seen]), "value": by_seen @ late.T,
+                 "mix_bias": np.ones(len(inner), np.float32) @ inner}
+        d_own = (inner @ w["mix"][:WIDTH].T).reshape(len(inputs), SCORED, WIDTH)
+        d_seen = (inner @ (w["value"] @ late).T).reshape(d_own.shape)
+        d_seen *= scale
+        d_score = d_seen @ x.transpose(0, 2, 1)
+        d_score -= (d_seen * both.reshape(*d_own.shape[:2], -1)[..., WIDTH:]) @ np.ones((WIDTH, 1), np.float32)
+        d_score *= share
+        d_asked = (d_score @ x).reshape(-1, WIDTH)
+        match = both[:, :WIDTH].T @ d_asked / np.float32(np.sqrt(WIDTH))
+        grad |= {"query": match @ w["key"], "key": match.T @ w["query"]}
+        d_own += (d_asked @ (w["key"] @ w["query"].T / np.float32(np.sqrt(WIDTH)))).reshape(d_own.shape)
+        d_x = share.transpose(0, 2, 1) @ d_seen
+        d_x += d_score.transpose(0, 2, 1) @ asked
+        d_x[:, CONTEXT:] += d_own
         grad["place"] = d_x.sum(axis=0)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        token = inputs.ravel()[order]
-        first = np.flatnonzero(np.diff(token, prepend=-1))
-        grad["token"] = np.zeros_like(w["token"])
-        grad["token"][token[first]] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first, axis=0)
-        return loss, grad
+        token = inputs.ravel().astype(np.min_scalar_type(len(w["token"])))  # short numbers are sorted faster
+        order = np.argsort(token, kind="stable")
+        token = token[order]
+        first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        grad["token"] = np.add.reduceat(d_x.reshape(-1, WIDTH).take(order, 0), first, axis=0)
+        return loss, token[first], grad
+
+    def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+        """Mean loss and its gradient by parameter."""
+        loss, read, grad = self.read_gradients(inputs, targets)
+        token = np.zeros_like(self.w["token"])
+        token[read] = grad["token"]
+        return loss, grad | {"token": token}
 
     def train(self, texts: list[np.ndarray], steps: int, batch: int = 64, rate: float = 0.01,
               seed: int = 2) -> "Attention":
@@ -179,22 +201,41 @@ class Attention:
 
 
 class Adam:
-    """Adam steps on a model; of the embeddings only those that were read move."""
+    """Adam steps on a model; of the embeddings only those that were read move.
+
+    The other parameters lie in one array from then on, so that one step moves them all.
+    """
 
     def __init__(self, model: Attention) -> None:
         self.model, self.steps = model, 0
-        self.first = {k: np.zeros_like(v) for k, v in model.w.items()}
-        self.second = {k: np.zeros_like(v) for k, v in model.w.items()}
+        self.names = [k for k in model.w if k != "token"]
+        self.rest = np.concatenate([model.w[k].ravel() for k in self.names])
+        self.most = np.full(len(self.rest), np.inf, np.float32)
+        at = 0
+        for k in self.names:
+            size, shape = model.w[k].size, model.w[k].shape
+            model.w[k] = self.rest[at:at + size].reshape(shape)
+            if k in ("out", "row", "column"):
+                self.most[at:at + size - shape[1]] = 1  # so that no power overflows
+            at += size
+        self.of_token = [np.zeros_like(model.w["token"]) for _ in range(2)]
+        self.of_rest = [np.zeros_like(self.rest) for _ in range(2)]
+
+    def _change(self, g: np.ndarray, first: np.ndarray, second: np.ndarray, rate: float) -> np.ndarray:
+        """What to take off parameters with gradient ``g``; brings their two moments up to date."""
+        first += np.float32(0.1) * (g - first)
+        second += np.float32(0.01) * (g * g - second)
+        size = np.sqrt(second * np.float32(1 / (1 - 0.99 ** self.steps)))
+        size += np.float32(1e-8)
+        np.divide(first, size, out=size)
+        size *= np.float32(rate / (1 - 0.9 ** self.steps))
+        return size
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
         self.steps += 1
-        w, read = self.model.w, np.unique(inputs)
-        for k, g in self.model.gradients(inputs, targets)[1].items():
-            at = read if k == "token" else slice(None)
-            g, first, second = g[at], self.first[k][at], self.second[k][at]
-            self.first[k][at] = first = first + np.float32(0.1) * (g - first)
-            self.second[k][at] = second = second + np.float32(0.01) * (g * g - second)
-            size = np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8
-            w[k][at] -= (rate * first / (1 - 0.9 ** self.steps) / size).astype(np.float32)
-        for k in ("out", "row", "column"):
-            np.clip(w[k][:-1], -1, 1, out=w[k][:-1])  # so that no power overflows
+        _, read, grad = self.model.read_gradients(inputs, targets)
+        first, second = (moment.take(read, 0) for moment in self.of_token)
+        self.model.w["token"][read] -= self._change(grad["token"], first, second, rate)
+        self.of_token[0][read], self.of_token[1][read] = first, second
+        self.rest -= self._change(np.concatenate([grad[k].ravel() for k in self.names]), *self.of_rest, rate)
+        np.clip(self.rest, -self.most, self.most, out=self.rest)

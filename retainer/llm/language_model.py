@@ -9,13 +9,15 @@ texts; the most frequent words are looked up in the tasks, the others joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from retainer.llm.attention import END, PAD, RARE, Adam, Attention, windows
@@ -56,8 +58,15 @@ class Subwords:
             self.known.clear()
             new = list({w for text in words for w in text})
         found = self.processor.encode([w.decode() for w in new], num_threads=1)
-        self.known.update((w, np.array(ids, np.uint16).tobytes()) for w, ids in zip(new, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint16) for text in words]
+        packed = np.fromiter(chain.from_iterable(found), np.uint16).tobytes()
+        ends = list(accumulate((2 * len(ids) for ids in found), initial=0))
+        self.known.update((w, packed[a:b]) for w, a, b in zip(new, ends[:-1], ends[1:], strict=True))
+        return self.unpacked([b"".join(map(self.known.__getitem__, text)) for text in words])
+
+    @staticmethod
+    def unpacked(texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text, given as their bytes."""
+        return [np.frombuffer(ids, np.uint16) for ids in texts]
 
     def counts(self, words: list[list[bytes]]) -> np.ndarray:
         """How often each subword id occurs in the texts."""
@@ -101,15 +110,28 @@ class TextModel:
         return np.concatenate(out).astype(np.float64)
 
 
-def _counted(subwords: Subwords):
-    """Counts of words by hash and, with a null word, of subword ids."""
+def _spelt(subwords: Subwords):
+    """Adds each text's subword ids, packed, to its row."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in grouped_texts(batch.column("text")):
+                ids = subwords.ids([t.lower().split() for t in texts])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(first, len(texts)).columns, pa.array([i.tobytes() for i in ids], pa.binary())],
+                    [*batch.schema.names, "ids"])
+    return spell
+
+
+def _counted(size: int):
+    """Counts of words by hash and, with a null word, of the ``size`` subword ids."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.zeros(subwords.processor.get_piece_size(), np.int64)
+        pieces = np.zeros(size, np.int64)
         names = ["word", "piece", "n"]
         for batch in batches:
+            for _, ids in grouped_texts(batch.column("ids")):
+                pieces += np.bincount(np.concatenate(Subwords.unpacked(ids)), minlength=size)
             for _, texts in grouped_texts(batch.column("text")):
                 word, n = np.unique(hashed_words(texts, lower=True)[0], return_counts=True)
-                pieces += subwords.counts([t.lower().split() for t in texts])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(signed(word)), pa.nulls(len(word), pa.int32()), pa.array(n)], names)
         found = np.flatnonzero(pieces)
@@ -118,15 +140,15 @@ def _counted(subwords: Subwords):
     return count
 
 
-def _learned(model: TextModel, subwords: Subwords):
+def _learned(model: TextModel, unpacked: Callable[[list[bytes]], list[np.ndarray]]):
     """The model's parameters after training on all texts of a task, and how often each token was read."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, draw = model.attention, np.random.default_rng(3)
         adam, read = Adam(attention), np.zeros(len(attention.classes), np.int64)
         for batch in batches:
-            for _, texts in grouped_texts(batch.column("text")):
-                ids = subwords.ids([t.lower().split() for t in texts])
-                inputs, targets, _ = windows([model.tokens(t) for t in ids])
+            for at, texts in grouped_texts(batch.column("text")):
+                packed = batch.column("ids").slice(at, len(texts)).to_pylist()
+                inputs, targets, _ = windows([model.tokens(ids) for ids in unpacked(packed)])
                 read += np.bincount(inputs.ravel(), minlength=len(read))
                 order = draw.permutation(len(inputs))
                 for first in range(0, len(order), BATCH):
@@ -140,15 +162,15 @@ def _learned(model: TextModel, subwords: Subwords):
 
 
 def learn_from_all(model: TextModel, subwords: Subwords, training: DataFrame) -> None:
-    """Trains the model on every text of ``training``, in parallel.
+    """Trains the model on every ``text`` of ``training``, spelt in packed ``ids``, in parallel.
 
     Each parameter becomes the mean over the tasks, weighted by the tokens they read;
     an embedding's, by how often they read that token.
     """
     w = model.attention.w
     sums, total = {k: np.zeros(v.shape) for k, v in w.items()}, np.zeros(len(model.attention.classes), np.int64)
-    parts = stored(training.select("text").mapInArrow(
-        _learned(model, subwords), "part int, read binary, weights binary"), "trained-models")
+    parts = stored(training.select("text", "ids").mapInArrow(
+        _learned(model, subwords.unpacked), "part int, read binary, weights binary"), "trained-models")
     for row in parts.orderBy("part").toLocalIterator():
         read, weights, at = np.frombuffer(row.read, np.int64), np.frombuffer(row.weights, np.float32), 0
         total += read
@@ -162,14 +184,15 @@ def learn_from_all(model: TextModel, subwords: Subwords, training: DataFrame) ->
             v[:] = sums[k] / total.sum()
 
 
-def _scored(model: TextModel, subwords: Subwords, words: np.ndarray, counts: np.ndarray, ends: int):
+def _scored(model: TextModel, words: np.ndarray, counts: np.ndarray, ends: int):
     """The model's score, that of ends and frequent words by their counts, and the other words."""
     logs_of, words_of = np.log10(np.append(counts, ends) + 0.1), np.append(words, ~np.uint64(0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in grouped_texts(batch.column("text")):
-                ids = subwords.ids([t.lower().split() for t in texts])
+                part = batch.slice(first, len(texts))
+                ids = Subwords.unpacked(part.column("ids").to_pylist())
                 sizes = np.array([len(i) + 1 for i in ids])
                 scores = np.add.reduceat(model.id_log_p(ids), np.cumsum(sizes) - sizes) / np.log(10)
                 hashes, bound = hashed_words(texts, lower=True)
@@ -180,7 +203,6 @@ def _scored(model: TextModel, subwords: Subwords, words: np.ndarray, counts: np.
                 logs = np.where(hit, logs_of[place], 0)
                 known = np.add.reduceat(hit & (logs > -1), bound[:-1], dtype=np.int64)
                 rest = [slice(a, b) for a, b in zip(bound[:-1], bound[1:], strict=True)]
-                part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), part.column("doc_id"), part.column("held_out"),
                      pa.array(np.diff(bound)), pa.array(known), pa.array(np.add.reduceat(logs, bound[:-1])),
@@ -204,14 +226,17 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, model_path: str
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("id"),
                         F.xxhash64("text").alias("text_key"))
-    training = texts.filter(~F.col("held_out"))
     with open(model_path or default_model(), "rb") as file:
         subwords = Subwords(file.read())
-    tallies = stored(training.select("text").mapInArrow(_counted(subwords), "word long, piece int, n long")
+    size = subwords.processor.get_piece_size()
+    texts = stored(texts.mapInArrow(_spelt(subwords), T.StructType([*texts.schema, T.StructField(
+        "ids", T.BinaryType())])), "spelt-texts", compression="zstd")
+    training = texts.filter(~F.col("held_out"))
+    tallies = stored(training.select("text", "ids").mapInArrow(_counted(size), "word long, piece int, n long")
                      .groupBy("word", "piece").agg(F.sum("n").alias("n")), "word-counts")
     counts = tallies.filter("piece is null").select("word", "n")
     pieces = tallies.filter("piece is not null").toPandas()  # at most a row for each subword id
-    times = np.zeros(subwords.processor.get_piece_size(), np.int64)
+    times = np.zeros(size, np.int64)
     times[pieces["piece"].to_numpy(np.int64)] = pieces["n"].to_numpy(np.int64)
     ends = training.select("id").count()
     row = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
@@ -226,8 +251,8 @@ def score_texts(docs: DataFrame, held_out: Column | None = None, model_path: str
               .orderBy("id", "text_key").select("text").toLocalIterator()]
     model = TextModel(subwords, times, sample, steps)
     learn_from_all(model, subwords, training)
-    parts = stored(texts.select("id", "text_key", "doc_id", "held_out", "text").mapInArrow(
-        _scored(model, subwords, words[order], frequent["n"].to_numpy(np.int64)[order], ends),
+    parts = stored(texts.select("id", "text_key", "doc_id", "held_out", "text", "ids").mapInArrow(
+        _scored(model, words[order], frequent["n"].to_numpy(np.int64)[order], ends),
         "id long, text_key long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, "
         "score double, words array<long>"), "scored-texts")
 

@@ -18,9 +18,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared folder, and read back."""
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """``df`` written as Parquet below the shared folder, and read back; by default with Spark's compression."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
