insert_if_absent_load: compare only rows that share a key

Symptom: Loading 4 MB of enrollments shuffled 258 MB, as whole rows were dealt out again for every key and every round.
Evidence: On 527,310 rows the job wrote 258 MB and read 298 MB of shuffle data in 30 sort-merge joins, though only about one row in twenty shares a key with another. Rows not yet in the table were also looked up anew by every query of a round.
Fix: Shared key values are found from the key columns alone. Rows that share none are kept at once, and only the others go through the rounds. Lookups in the target are stored once. A row whose keys are all null is now kept; before, the load never ended on one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 398 s, shuffle 3.03 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.16 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 2418 -> 932 s, shuffle 18.16 -> 4.61 GB, spill 1.42 -> 0.00 GB, read 2.91 -> 0.95 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1913 -> 470 MB; with hot keys, at 1 GB of input CPU 712 -> 454 s, shuffle 3.13 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -119,19 +119,47 @@ def with_file_order(df: DataFrame, out: str = "_file_order") -> DataFrame:
                                    col("_metadata.row_index")).alias(out))
 
 
+def _contested_ids(rows: DataFrame, keys: list[tuple[str, ...]]) -> DataFrame | None:
+    """Values of the first key, the row id, in rows that share a value of any key with another row; None if none do.
+
+    Only key columns are shuffled. Shared values are stored before they are joined, so that
+    a value of very many rows can be split over several tasks.
+    """
+    row_id, ids = keys[0], None
+    for key in keys:
+        shared = _duplicate_keys(rows, key).checkpoint()
+        if shared.isEmpty():
+            continue
+        if key != row_id:
+            own = rows.select(*dict.fromkeys(row_id + key))
+            shared = own.join(shared.hint("merge"), list(key), "left_semi").select(*row_id)
+        ids = shared if ids is None else ids.unionByName(shared)
+    return None if ids is None else ids.distinct().checkpoint()
+
+
 def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) -> DataFrame:
     """Rows that sequential insert-if-absent keeps, processing rows in ``order``.
 
-    A row is kept when no earlier kept row shares any of its key values. Each
-    round keeps the rows that come first for every key among the undecided
+    A row is kept when no earlier kept row shares any of its key values. Rows that
+    share none with any other row are kept at once; the others are decided in rounds.
+    Each round keeps the rows that come first for every key among the undecided
     ones (nothing earlier can block them) and drops rows blocked by a newly
     kept row; rounds repeat until no row is undecided. NULL key values never
-    conflict. Every join sorts both sides: each holds about as many rows as the
+    conflict. ``rows`` is read several times, so store it first if it is costly to
+    compute. Every join sorts both sides: each may hold about as many rows as the
     table, so none may be sent whole to the driver, however small its files are.
     """
     checkpoint_root(rows.sparkSession)
-    undecided = rows
-    kept_parts = []
+    contested = _contested_ids(rows, keys)
+    if contested is None:
+        return rows
+    row_id = list(keys[0])
+    marked = rows.join(contested.withColumn("_contested", F.lit(True)).hint("merge"), row_id, "left")
+    # A row without an id finds no match, but its other keys may be shared.
+    without_id = reduce(lambda a, b: a | b, [col(k).isNull() for k in row_id])
+    marked = marked.withColumn("_contested", col("_contested").isNotNull() | without_id).checkpoint()
+    kept_parts = [marked.where(~col("_contested")).select(*rows.columns)]
+    undecided = marked.where("_contested").select(*rows.columns)
     while undecided.limit(1).count():
         firsts = None
         for key in keys:
@@ -143,7 +171,8 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
         need = undecided.select(order, reduce(lambda a, b: a + b, [
             reduce(lambda x, y: x & y, [col(k).isNotNull() for k in key]).cast("int")
             for key in keys]).alias("_need"))
-        winners = need.join(counts.hint("merge"), order).where(col("_n") == col("_need")).select(order)
+        winners = need.join(counts.hint("merge"), order, "left").where(
+            F.coalesce("_n", F.lit(0)) == col("_need")).select(order)
         kept = undecided.join(winners.hint("merge"), order, "left_semi").checkpoint()
         kept_parts.append(kept)
         rest = undecided.join(winners.hint("merge"), order, "left_anti")
@@ -152,7 +181,7 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
             rest = rest.join(taken, list(key), "left") \
                 .where(col("_k").isNull() | (col("_k") > col(order))).drop("_k")
         undecided = rest.checkpoint()
-    return reduce(DataFrame.unionByName, kept_parts) if kept_parts else rows.limit(0)
+    return reduce(DataFrame.unionByName, kept_parts)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[tuple[str, ...]],
@@ -164,8 +193,11 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[tuple[str,
     Loading the same batch twice adds nothing the second time.
     """
     candidates = batch
-    for key in keys:
-        candidates = candidates.join(target.select(*key).hint("merge"), list(key), "left_anti")
+    if not target.isEmpty():
+        checkpoint_root(batch.sparkSession)
+        for key in keys:
+            candidates = candidates.join(target.select(*key).hint("merge"), list(key), "left_anti")
+        candidates = candidates.checkpoint()
     added = first_inserted(candidates, keys, order_col)
     return target.unionByName(added.select(*target.columns))
 

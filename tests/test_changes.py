@@ -36,6 +36,26 @@ def test_first_inserted_matches_sequential_inserts(spark):
     assert kept == expect
 
 
+def test_rows_that_share_no_key_stay_where_they_are(spark):
+    rows = spark.range(20).selectExpr("id", "if(id > 5, id, null) AS code", "id AS pos")
+    assert first_inserted(rows, [("id",), ("code",)], "pos").sameSemantics(rows)
+
+
+def test_only_contested_rows_are_compared(spark):
+    # Ids 0 and 10 share a code, 3 comes twice, 11 to 19 have no code.
+    rows = spark.range(20).selectExpr("id", "if(id < 11, id % 10, null) AS code", "id AS pos")
+    rows = rows.unionByName(rows.where("id = 3").withColumn("pos", F.lit(99)))
+    assert sorted(r.id for r in qa._contested_ids(rows, [("id",), ("code",)]).collect()) == [0, 3, 10]
+    kept = first_inserted(rows, [("id",), ("code",)], "pos").collect()
+    assert sorted(r.pos for r in kept) == [i for i in range(20) if i != 10]
+
+
+def test_rows_without_an_id_conflict_on_other_keys_only(spark):
+    rows = [(1, None, "a"), (2, None, "a"), (3, None, None), (4, None, None), (5, 7, "a"), (6, 7, "b"), (7, 7, "c")]
+    df = spark.createDataFrame(rows, "pos long, id long, code string")
+    assert sorted(r.pos for r in first_inserted(df, [("id",), ("code",)], "pos").collect()) == [1, 3, 4, 6]
+
+
 def test_insert_if_absent_is_idempotent(spark, small_dir):
     rows = qa.with_file_order(load_tables(spark, small_dir)["enrollments"])
     keys = [("enrollment_id",), ("student_id", "course_id", "term_id")]
