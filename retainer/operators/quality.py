migrate_source_tables: tell kept from rejected rows in one pass

Symptom: The migration shuffled many times what it read, and sent parent keys to the driver whole when their files looked small.
Evidence: On 527,310 enrollments it wrote 89 MB of shuffle data. 19 MB of that dealt all rows out again, just to find the 14,547 rejected ones. Rejected rows were computed twice, to see if there are any and to write them. Seven joins broadcast parent keys, chosen by compressed file size, which grows with the data.
Fix: The step that picks the rows to keep now also marks the others. Rejected rows are stored once, and their reasons are looked up only if there are any. Each distinct foreign key is looked up once, in a sort-merge join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 552 s, shuffle 1.96 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.26 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2536 -> 1352 s, shuffle 11.75 -> 4.01 GB, spill 1.92 -> 0.00 GB, read 2.77 -> 1.54 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 1611 -> 606 MB; with hot keys, at 1 GB of input CPU 781 -> 587 s, shuffle 2.00 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.27 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 470 -> 155 MB.

@@ -137,9 +137,10 @@ def _contested_ids(rows: DataFrame, keys: list[tuple[str, ...]]) -> DataFrame |
     return None if ids is None else ids.distinct().checkpoint()
 
 
-def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) -> DataFrame:
+def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str, verdict: str | None = None) -> DataFrame:
     """Rows that sequential insert-if-absent keeps, processing rows in ``order``.
 
+    With ``verdict`` all rows are returned, and that column tells which are kept.
     A row is kept when no earlier kept row shares any of its key values. Rows that
     share none with any other row are kept at once; the others are decided in rounds.
     Each round keeps the rows that come first for every key among the undecided
@@ -152,14 +153,14 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
     checkpoint_root(rows.sparkSession)
     contested = _contested_ids(rows, keys)
     if contested is None:
-        return rows
+        return rows if verdict is None else rows.withColumn(verdict, F.lit(True))
     row_id = list(keys[0])
     marked = rows.join(contested.withColumn("_contested", F.lit(True)).hint("merge"), row_id, "left")
     # A row without an id finds no match, but its other keys may be shared.
     without_id = reduce(lambda a, b: a | b, [col(k).isNull() for k in row_id])
     marked = marked.withColumn("_contested", col("_contested").isNotNull() | without_id).checkpoint()
     kept_parts = [marked.where(~col("_contested")).select(*rows.columns)]
-    undecided = marked.where("_contested").select(*rows.columns)
+    compared = undecided = marked.where("_contested").select(*rows.columns)
     while undecided.limit(1).count():
         firsts = None
         for key in keys:
@@ -181,7 +182,12 @@ def first_inserted(rows: DataFrame, keys: list[tuple[str, ...]], order: str) ->
             rest = rest.join(taken, list(key), "left") \
                 .where(col("_k").isNull() | (col("_k") > col(order))).drop("_k")
         undecided = rest.checkpoint()
-    return reduce(DataFrame.unionByName, kept_parts)
+    kept = reduce(DataFrame.unionByName, kept_parts)
+    if verdict is None:
+        return kept
+    winners = reduce(DataFrame.unionByName, kept_parts[1:], compared.limit(0)).select(order)
+    blocked = compared.join(winners.hint("merge"), order, "left_anti")
+    return kept.withColumn(verdict, F.lit(True)).unionByName(blocked.withColumn(verdict, F.lit(False)))
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[tuple[str, ...]],

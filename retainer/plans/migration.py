@@ -73,41 +73,47 @@ def migrate_tables(spark: SparkSession, src, dest: str) -> DataFrame:
         reasons = [F.when(col(c).isNull(), F.lit(f"null:{c}")) for c in NOT_NULL.get(name, ())]
         reasons += [F.when(~col(c).between(lo, hi), F.lit(f"check:{c}"))
                     for c, lo, hi in CHECKS.get(name, ())]
-        tagged = raw.withColumn("_reasons", F.array_compact(F.array(*reasons)))
-        valid = tagged.where(F.size("_reasons") == 0).drop("_reasons")
+        tagged = raw.withColumn("_reasons", F.array_compact(F.array(*reasons))).withColumn(
+            "_free", F.size("_reasons") == 0)
         target = _read_dest(spark, dest, name, raw.drop("_order"))
-        candidates = valid
         if target is not None:
             for key in _keys(name):
-                candidates = candidates.join(target.select(*key), list(key), "left_anti")
-        kept = first_inserted(candidates, _keys(name), "_order").select(
-            *src[name].columns, "_order")
+                held = target.select(*key).distinct().withColumn("_held", F.lit(True)).hint("merge")
+                tagged = tagged.join(held, list(key), "left").withColumn(
+                    "_free", col("_free") & col("_held").isNull()).drop("_held")
+            tagged = tagged.checkpoint()
+        decided = first_inserted(tagged.where("_free"), _keys(name), "_order", "_kept")
+        kept = decided.where("_kept").select(*src[name].columns, "_order")
         loaded = kept.count()
-        rejected_rows = tagged.join(kept.select("_order"), "_order", "left_anti")
-        loaded_rows = kept.drop("_order") if target is None else target.unionByName(kept.drop("_order"))
-        for key in _keys(name):
-            taken = loaded_rows.select(*key).distinct().withColumn("_taken", F.lit(f"duplicate:{'+'.join(key)}"))
-            rejected_rows = (rejected_rows.join(taken, list(key), "left").withColumn(
-                "_reasons", F.array_compact(F.array_append("_reasons", col("_taken")))).drop("_taken"))
+        rejected_rows = tagged.where("NOT _free").drop("_free").unionByName(
+            decided.where("NOT _kept").drop("_free", "_kept"))
         # Rows loaded or quarantined by an earlier run are rejected again but not written again.
         quarantine = _read_dest(spark, dest, f"_rejected/{name}", raw.drop("_order"))
         for earlier in (target, quarantine):
             if earlier is not None:
                 same = F.xxhash64(*src[name].columns)
                 rejected_rows = (rejected_rows.withColumn("_row", same)
-                                 .join(earlier.select(same.alias("_row")), "_row", "left_anti").drop("_row"))
+                                 .join(earlier.select(same.alias("_row")).hint("merge"), "_row", "left_anti").drop("_row"))
+        rejected_rows = rejected_rows.checkpoint()
         orphan = False
         for child, column, parent, parent_col in REFERENCES:
             if child != name:
                 continue
             parents = _read_dest(spark, dest, parent)
-            missing = kept.where(col(column).isNotNull())
+            # Each parent is looked up once, however many rows name it.
+            missing = kept.where(col(column).isNotNull()).select(column).distinct()
             if parents is not None:  # a parent without rows has no folder
-                missing = missing.join(parents.select(col(parent_col).alias(column)), column, "left_anti")
-            if missing.limit(1).count():
+                missing = missing.join(parents.select(col(parent_col).alias(column)).hint("merge"), column, "left_anti")
+            if not missing.isEmpty():
                 orphan = True
                 break
         if not rejected_rows.isEmpty():
+            loaded_rows = kept.drop("_order") if target is None else target.unionByName(kept.drop("_order"))
+            for key in _keys(name):
+                taken = loaded_rows.select(*key).distinct().withColumn(
+                    "_taken", F.lit(f"duplicate:{'+'.join(key)}")).hint("merge")
+                rejected_rows = (rejected_rows.join(taken, list(key), "left").withColumn(
+                    "_reasons", F.array_compact(F.array_append("_reasons", col("_taken")))).drop("_taken"))
             (rejected_rows.select("_order", col("_reasons").alias("reasons"), *src[name].columns)
              .write.mode("append").parquet(f"{dest}/_rejected/{name}"))
         if orphan:

@@ -53,3 +53,23 @@ def test_rerun_writes_nothing(spark, data_root):
     again = migrate_tables(spark, t, f"{work}/target").collect()
     assert all(r["rows_rejected"] == r["rows_read"] for r in again)
     assert files(spark, f"{work}/target") == before
+
+
+def test_rejected_rows_keep_their_reasons_and_no_table_is_broadcast(spark, data_root):
+    work = scratch_path(spark, "tests", uuid.uuid4().hex)
+    # Made up for the test: terms with repeated ids and codes, one without a name.
+    terms = spark.createDataFrame([(1, "A", "one"), (1, "B", "two"), (2, "B", "three"), (3, "A", None), (4, "B", "five")],
+                                  "term_id long, term_code string, term_name string")
+    terms.selectExpr("*", "2024 AS year", "date'2024-01-08' AS start_date", "date'2024-05-03' AS end_date",
+                     "cast(null AS date) AS midterm_date", "false AS is_current_term").coalesce(1).write.parquet(f"{work}/terms")
+    t = load_tables(spark, f"{data_root}/sf0.001").with_frames(terms=spark.read.parquet(f"{work}/terms"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        report = {r["table_name"]: r for r in migrate_tables(spark, t, f"{work}/target").collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert report["students"]["rows_loaded"] > 0 and report["enrollments"]["status"] == "failed"
+    assert sorted(r["term_name"] for r in spark.read.parquet(f"{work}/target/terms").collect()) == ["one", "three"]
+    rejected = {r["term_id"]: r["reasons"] for r in spark.read.parquet(f"{work}/target/_rejected/terms").collect()}
+    assert rejected == {1: ["duplicate:term_id", "duplicate:term_code"], 3: ["null:term_name", "duplicate:term_code"],
+                        4: ["duplicate:term_code"]}
