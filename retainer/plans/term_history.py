@@ -5,7 +5,7 @@ earlier. A (student, term) row only uses rows of that term and of earlier ones,
 logins and counseling visits only those up to the clock, so later data never changes it.
 
 Feeds are read and reduced once for all terms. Everything then meets in one aggregation
-by student and term; what adds up over terms is a running total per student.
+by student and term; what looks back at earlier terms is then read from the student's few rows.
 """
 
 from __future__ import annotations
@@ -42,10 +42,7 @@ def _period(when: Column, clocks: dict[int, dt.datetime]) -> Column:
 
 
 def _feed_rows(t, enrollments: DataFrame, clocks: dict[int, dt.datetime]) -> DataFrame:
-    """Grades, attendance and logins per enrollment, under the terms that they count for.
-
-    Grades also count as the previous ones of the next term.
-    """
+    """Grades, attendance and logins per enrollment, under its term."""
     logins = distinct_rows(t, "logins", "student_id", "enrollment_id", "login_timestamp",
                            "session_duration_minutes", where=col("enrollment_id").isNotNull())
     minutes = col("session_duration_minutes")
@@ -53,20 +50,18 @@ def _feed_rows(t, enrollments: DataFrame, clocks: dict[int, dt.datetime]) -> Dat
                             _period(col("login_timestamp"), clocks).alias("period")).agg(
         F.count(F.lit(1)).alias("login_rows"), F.sum(minutes).alias("login_dur_sum"),
         F.count(minutes).alias("login_dur_n"), F.max("login_timestamp").alias("last_login"))
-    grades = fx.grades_by_enrollment(t).withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    feeds = (grades.unionByName(fx.attendance_by_enrollment(t), allowMissingColumns=True)
-             .unionByName(logins, allowMissingColumns=True)
-             .join(enrollments.select("enrollment_id", "student_id", "term_id"), "enrollment_id"))
-    in_time = col("period").isNull() | (col("period") <= _period(_clock(clocks), clocks))
-    now, before = F.coalesce(col("ahead"), F.lit(0)) == 0, col("ahead") == 1
-    own = {"g_rows": "cur_rows", "g_pct_sum": "cur_pct_sum", "g_pct_n": "cur_pct_n", "g_on_time": "cur_on_time",
-           "g_on_time_n": "cur_on_time_n", "g_fail": "cur_fail", "g_mid_sum": "cur_mid_sum", "g_mid_n": "cur_mid_n"}
-    return feeds.where(in_time).select(
-        F.coalesce("login_student", "student_id").alias("student_id"),
-        (col("term_id") + F.coalesce(col("ahead"), F.lit(0))).alias("term_id"),
-        *[F.when(now, col(c)).alias(name) for c, name in own.items()],
-        F.when(now, (col("g_fail") > 0).cast("long")).alias("cur_failing_courses"),
-        F.when(before, col("g_pct_sum")).alias("prev_pct_sum"), F.when(before, col("g_pct_n")).alias("prev_pct_n"),
+    # Each feed is joined by itself: grades and attendance are already dealt by enrollment and are not shuffled again.
+    of_term = enrollments.select("enrollment_id", "student_id", "term_id")
+    logins = logins.join(of_term, "enrollment_id").where(col("period") <= _period(_clock(clocks), clocks))
+    feeds = (fx.grades_by_enrollment(t).join(of_term, "enrollment_id")
+             .unionByName(fx.attendance_by_enrollment(t).join(of_term, "enrollment_id"), allowMissingColumns=True)
+             .unionByName(logins, allowMissingColumns=True))
+    grades = {"g_rows": "cur_rows", "g_pct_sum": "cur_pct_sum", "g_pct_n": "cur_pct_n", "g_on_time": "cur_on_time",
+              "g_on_time_n": "cur_on_time_n", "g_fail": "cur_fail", "g_mid_sum": "cur_mid_sum", "g_mid_n": "cur_mid_n"}
+    return feeds.select(
+        F.coalesce("login_student", "student_id").alias("student_id"), "term_id",
+        *[col(c).alias(name) for c, name in grades.items()],
+        (col("g_fail") > 0).cast("long").alias("cur_failing_courses"),
         col("a_present").alias("att_present"), col("a_rows").alias("att_rows"),
         "login_rows", "login_dur_sum", "login_dur_n", "last_login")
 
@@ -113,9 +108,12 @@ def term_aggregates(t, clocks: dict[int, dt.datetime]) -> DataFrame:
     terms = rows.groupBy("student_id", "term_id").agg(
         *[F.sum(c).alias(c) for c in sums], *[F.sum(c).cast("double").alias(c) for c in money],
         *[F.max(c).alias(c) for c in highest])
-    earlier = Window.partitionBy("student_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_term = Window.partitionBy("student_id").orderBy("term_id")
+    earlier, previous = by_term.rowsBetween(Window.unboundedPreceding, -1), by_term.rangeBetween(-1, -1)
     withdrawn = F.coalesce(F.sum("current_withdrawals").over(earlier), F.lit(0))
-    terms = (terms.withColumn("total_withdrawals", withdrawn)
+    terms = (terms.withColumn("prev_pct_sum", F.sum("cur_pct_sum").over(previous))
+             .withColumn("prev_pct_n", F.sum("cur_pct_n").over(previous))
+             .withColumn("total_withdrawals", withdrawn)
              .withColumn("all_withdrawals", withdrawn + F.coalesce("current_withdrawals", F.lit(0)))
              .withColumn("clock", _clock(clocks)).where((col("num_courses") > 0) & col("clock").isNotNull()))
     people = t["students"].select("student_id", "gender", "classification", "first_generation_student",

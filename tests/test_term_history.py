@@ -57,3 +57,19 @@ def test_changes_between_terms(spark, small_dir):
             change = row["computed_overall_risk"] - before["computed_overall_risk"]
             assert row["overall_change"] == pytest.approx(change, abs=1e-12)
         before = row
+
+
+def test_grades_are_handled_once_and_serve_the_next_term(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    # Some enrollments lose their term for the test, which also leaves students with gaps between terms.
+    t = t.with_frames(enrollments=t["enrollments"].withColumn("term_id", F.expr("if(student_id % 3 = term_id % 5, null, term_id)")))
+    clocks = th.term_clocks(t)
+    feeds = th._feed_rows(t, t["enrollments"], clocks)
+    graded = t["grades"].join(t["enrollments"], "enrollment_id").select("enrollment_id").distinct().count()
+    assert feeds.where("login_rows IS NULL AND att_rows IS NULL").count() == graded
+    rows = {(r["student_id"], r["term_id"]): r for r in th.term_aggregates(t, clocks).select(
+        "student_id", "term_id", "cur_pct_sum", "prev_pct_sum").collect()}
+    assert any((s, term - 1) not in rows and (s, term - 2) in rows for s, term in rows)
+    for (student, term), row in rows.items():
+        before = rows.get((student, term - 1))
+        assert term is not None and row["prev_pct_sum"] == (before and before["cur_pct_sum"])
